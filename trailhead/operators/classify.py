@@ -7,7 +7,8 @@ so the whole mapping runs inside whole-stage code generation, with no Python per
 Payload fields come in two kinds, mirroring how the flat payload is written:
 
 * :func:`put` fields are left out when their value is NULL or the empty string;
-* :func:`always` fields are always written (NULL becomes the given default).
+* :func:`always` text fields are always written (NULL becomes ``""``);
+* :func:`fixed` fields (numbers, booleans, arrays) are always written, NULL becoming ``default`` when one is given.
 """
 
 from __future__ import annotations
@@ -42,11 +43,25 @@ def put_many(names: Sequence[str], value) -> list[Field]:
     return [put(n, value) for n in names]
 
 
-def always(name: str, value, default="") -> Field:
-    """A flat field that is always written; NULL becomes ``default``."""
+def always(name: str, value) -> Field:
+    """A text field that is always written; NULL becomes ``""``."""
+    return Field(name, value if isinstance(value, Column) else F.lit(value), True, "")
+
+
+def fixed(name: str, value, default=None) -> Field:
+    """A number, boolean or array field that is always written; NULL becomes ``default`` when given."""
     return Field(name, value if isinstance(value, Column) else F.lit(value), True, default)
 
 
+def vol(bytes_transferred, files_accessed, resource_count) -> list[Field]:
+    """The three data-volume counters, always written, 0 when a number is missing."""
+    return [
+        fixed("bytes_transferred", bytes_transferred, 0),
+        fixed("files_accessed", files_accessed, 0),
+        fixed("resource_count", resource_count, 0),
+    ]
+
+
 @dataclass(frozen=True)
 class Emit:
     """One event produced by a rule: its type and its flat payload fields."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailhead.functions import json as J
 from trailhead.functions.text import arn_account, first_bytes, last_segment, non_empty, or_empty
 from trailhead.functions.time import as_of_col, parse_rfc3339
-from trailhead.operators.classify import Emit, Rule, always, classify, put, put_many
+from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many, vol
 from trailhead.operators.envelope import fail_when, finish_events
 from trailhead.operators.redact import redact_column
 
@@ -143,13 +143,11 @@ def rules() -> list[Rule]:
             put("resource_name", q("bucketName")), put("new_value", first_bytes(q("bucketPolicy"), 512)),
             put("change_description", "S3 bucket policy updated")])]),
         Rule("A12", op == "GetObject", [Emit("object_get", [
-            always("action", "GetObject"), always("resource_count", F.lit(1)), always("files_accessed", F.lit(1)),
-            always("bytes_transferred", c("ct_content_length"), 0), put("destination", ip),
-            always("resources", F.array(bucket_key))])]),
+            always("action", "GetObject"), *vol(c("ct_content_length"), 1, 1), put("destination", ip),
+            fixed("resources", F.array(bucket_key))])]),
         Rule("A13", is_("ListObjects", "ListObjectsV2"), [Emit("list_objects", [
-            always("action", "ListObjects"), always("resource_count", F.lit(1)), always("files_accessed", F.lit(1)),
-            always("bytes_transferred", F.lit(0)), put("destination", ip),
-            always("resources", F.array(F.coalesce(q("bucketName"), F.lit(""))))])]),
+            always("action", "ListObjects"), *vol(0, 1, 1), put("destination", ip),
+            fixed("resources", F.array(F.coalesce(q("bucketName"), F.lit(""))))])]),
         Rule("A14", is_("GetSecretValue", "DescribeSecret"), [Emit("secret_access", [
             always("action", op), *put_many(["target", "resource", "resource_id"], q("secretId"))])]),
         Rule("A15", op == "CreateUser", [Emit("user_created", [
@@ -170,7 +168,7 @@ def rules() -> list[Rule]:
             always("action", op), always("config_key", "password-policy"),
             put("change_description", "account password policy updated")])]),
         Rule("A19", is_("LookupEvents", "GetTrailStatus"), [Emit("api_request", [
-            always("request_count", F.lit(1)), always("status_code", F.lit(200)), always("window_secs", F.lit(60)),
+            fixed("request_count", 1), fixed("status_code", 200), fixed("window_secs", 60),
             put("endpoint", F.concat(F.lit("cloudtrail/"), op))])]),
     ]
 
