@@ -154,7 +154,14 @@ def fan_out(df: DataFrame) -> DataFrame:
     A record yields zero, one or two events; the position in the result array is the ordinal that makes
     each event's id distinct.
     """
-    exploded = df.select("*", F.posexplode("results").alias("ordinal", "_r")).drop("results")
+    # The outer form keeps Spark from inferring a ``size(results) > 0`` filter and pushing it below the
+    # record parse, which would copy every rule expression into the scan; empty results are dropped above
+    # the generator instead.
+    exploded = (
+        df.select("*", F.posexplode_outer("results").alias("ordinal", "_r"))
+        .drop("results")
+        .where(F.col("ordinal").isNotNull())
+    )
     return (
         exploded.withColumn("ordinal", F.col("ordinal").cast("int"))
         .withColumn("type", F.col("_r.type"))

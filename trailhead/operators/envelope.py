@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.functions.text import event_id
+
+__all__ = ["event_id", "finish_events", "envelope", "fail_when", "redact_and_parse", "seed_or", "seed_text"]
 from trailhead.operators.classify import build_payload, fan_out
 
 EVENT_COLUMNS = ("id", "source", "type", "actor", "timestamp", "org", "payload")
@@ -84,3 +86,31 @@ def envelope(events: DataFrame) -> DataFrame:
 def fail_when(bad: Column, message: str, value: Column) -> Column:
     """``value``, but abort the job when ``bad`` holds for a row that reaches this expression."""
     return F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit(message))).otherwise(value)
+
+
+def redact_and_parse(df: DataFrame, text_col: str, embedded: tuple[str, ...] | None = None) -> DataFrame:
+    """Adds ``_raw`` (the record's JSON text with credentials redacted) and ``_rec`` (that text parsed).
+
+    Redaction runs before anything reads the record, so no mapped field can carry a credential. ``_rec`` is
+    NULL unless the text is one JSON object.
+    """
+    from trailhead.functions.json import parse_object
+    from trailhead.operators.redact import EMBEDDED_KEYS, redact_column
+
+    red = redact_column(F.col(text_col), embedded=embedded or EMBEDDED_KEYS)
+    staged = df.withColumn("_red", red)
+    return staged.withColumn("_raw", F.col("_red.text")).drop("_red").withColumn(
+        "_rec", parse_object(F.col("_raw"))
+    )
+
+
+def seed_or(prefix: str, vendor_id: Column, fallback: Column) -> Column:
+    """Id seed ``prefix + vendor_id``, or ``fallback`` when the vendor id is missing or empty."""
+    return F.when(F.coalesce(vendor_id, F.lit("")) != F.lit(""), F.concat(F.lit(prefix), vendor_id)).otherwise(
+        fallback
+    )
+
+
+def seed_text(*parts) -> Column:
+    """Concatenation of text parts where a missing part counts as ``""``."""
+    return F.concat(*[F.coalesce(p if isinstance(p, Column) else F.lit(p), F.lit("")) for p in parts])

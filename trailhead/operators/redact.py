@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
@@ -22,6 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+try:
+    from pyspark import cloudpickle
+
+    # Ship this module's code with the UDF, so Python workers need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 # Object keys whose values are live credentials, compared in lower case.
 CREDENTIAL_KEYS = ("sessiontoken", "secretaccesskey")
 # Keys whose string values hold a whole record as JSON text.

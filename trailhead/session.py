@@ -20,11 +20,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "trailhead", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "trailhead", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for development and tests, with the UI off and UTC as the session zone."""
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
