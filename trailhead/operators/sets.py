@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailhead.session import shared_dir
+
 
 def union_sources(*events: DataFrame) -> DataFrame:
     """Bag union by column name; columns missing from a side become NULL."""
@@ -48,10 +50,9 @@ def dedupe_events(
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     present = [c for c in order if c in events.columns]
-    out = keep_one(events, "id", [F.col(c) for c in present], last=(keep == "last"))
     if seen is not None:
-        out = out.join(seen.select("id").distinct(), "id", "left_anti")
-    return out
+        events = events.join(seen.select("id"), "id", "left_anti")
+    return keep_one(events, "id", [F.col(c) for c in present], last=(keep == "last"))
 
 
 def order_events(events: DataFrame, descending: bool = False) -> DataFrame:
@@ -65,19 +66,20 @@ def order_events(events: DataFrame, descending: bool = False) -> DataFrame:
 
 
 def with_rank(events: DataFrame, descending: bool = False) -> DataFrame:
-    """Adds ``rank``, the 1-based position in time order (ties by id).
+    """Adds ``rank``, the 1-based position in time order (ties by id); ``descending`` reverses time only.
 
-    Uses a global sort then ``zipWithIndex``-free numbering: a range-partitioned sort followed by per-partition
-    counts, so no single task holds the whole table.
+    A range-partitioned sort is materialized once (a reliable checkpoint in the session's checkpoint folder),
+    so partition layout and row order are fixed; each partition's row count is then summed into an offset.
+    Only the per-partition counts (one row per partition) are broadcast; no task ever holds the whole table.
     """
+    from pyspark.sql import Window
+
     ts = F.col("timestamp").desc() if descending else F.col("timestamp").asc()
     ordered = events.orderBy(ts, F.col("id").asc())
-    part = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
-    )
+    shared_dir(events.sparkSession)
+    fixed = ordered.checkpoint(eager=True)
+    part = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_local", F.monotonically_increasing_id())
     counts = part.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_start"))
-    from pyspark.sql import Window
-
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return (
@@ -85,3 +87,6 @@ def with_rank(events: DataFrame, descending: bool = False) -> DataFrame:
         .withColumn("rank", F.col("_offset") + (F.col("_local") - F.col("_start")) + F.lit(1))
         .drop("_pid", "_local", "_offset", "_start")
     )
+
+
+one_per_key = keep_one

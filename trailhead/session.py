@@ -8,8 +8,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Duplicate keys in a record keep the last value, as the vendors' own JSON decoders do.
-REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Duplicate keys in a record keep the last value, as the vendors' own JSON decoders do; times are UTC instants,
+# so day boundaries and zone-less times never depend on the cluster's zone.
+REQUIRED_CONF = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.session.timeZone": "UTC"}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -29,6 +30,7 @@ def local_session(
         .appName(app)
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
