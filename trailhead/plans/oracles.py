@@ -1,6 +1,166 @@
 """DuckDB statements that state what some jobs return, over the landed tables registered as views by name.
 
-They are independent restatements used by the tests; each is named for the job whose result it states.
+Each is an independent restatement of a job's result (named for what it computes) that the tests compare with
+the Spark job at small scale. A string field counts only when the JSON value is a string, as in the jobs.
 """
 
-ORACLES: dict[str, str] = {}
+# A JSON text field, only when it is a JSON string.
+_S = "(CASE WHEN json_valid({t}) AND json_type({t}, '{p}') = 'VARCHAR' THEN json_extract_string({t}, '{p}') END)"
+
+
+def s(text: str, path: str) -> str:
+    return _S.format(t=text, p=path)
+
+
+TRAIL_LOG_REGEX = r"^AWSLogs/(o-[^/]+/)?([0-9]{12})/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+\.json\.gz$"
+
+ALARM_ENRICHMENT_SQL = f"""
+WITH defs AS (
+  SELECT region, {s('alarm', '$.AlarmName')} AS alarm_name, pos,
+         {s('alarm', '$.Namespace')} AS namespace, {s('alarm', '$.MetricName')} AS metric_name
+  FROM alarm_defs
+), best AS (
+  SELECT region, alarm_name, arg_max(namespace, pos) AS namespace, arg_max(metric_name, pos) AS metric_name
+  FROM defs WHERE coalesce(alarm_name, '') <> '' GROUP BY region, alarm_name
+), items AS (
+  SELECT region, {s('item', '$.AlarmName')} AS alarm_name FROM alarm_history
+)
+SELECT i.region, i.alarm_name, b.namespace, b.metric_name, count(*) AS n
+FROM items i LEFT JOIN best b ON i.region = b.region AND i.alarm_name = b.alarm_name
+GROUP BY ALL
+"""
+
+LISTED_ACCOUNTS_SQL = f"""
+SELECT account_id, source,
+       CASE WHEN source = 'mercury' THEN 'USD'
+            ELSE coalesce({s('record', '$.currency')}, {s('record', '$.currency.code')}) END AS currency,
+       {s('record', '$.balance.amount')} AS balance
+FROM ledger_accounts
+WHERE source <> 'coinbase' OR coalesce({s('record', '$.id')}, '') <> ''
+"""
+
+ACCOUNT_TRANSACTIONS_SQL = f"""
+WITH accounts AS ({LISTED_ACCOUNTS_SQL})
+SELECT a.account_id, a.source, a.currency, count(*) AS transactions
+FROM ledger_txns t JOIN accounts a ON t.source = a.source AND t.account_id = a.account_id
+GROUP BY ALL
+"""
+
+FUNDED_WALLETS_SQL = f"""
+WITH accounts AS ({LISTED_ACCOUNTS_SQL})
+SELECT account_id, currency FROM accounts
+WHERE source = 'coinbase' AND TRY_CAST(balance AS DOUBLE) IS NOT NULL AND TRY_CAST(balance AS DOUBLE) <> 0
+"""
+
+TRAIL_ACTORS_SQL = f"""
+WITH e AS (
+  SELECT path, pos, arg_min(record, file_modified) AS record FROM trail_records
+  WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}') GROUP BY path, pos
+), f AS (
+  SELECT path, pos,
+         nullif({s('record', '$.userIdentity.userName')}, '') AS u,
+         nullif(regexp_extract({s('record', '$.userIdentity.arn')}, '[^/]*$'), '') AS a,
+         nullif({s('record', '$.userIdentity.principalId')}, '') AS p,
+         nullif({s('record', '$.userIdentity.type')}, '') AS t,
+         nullif({s('record', '$.recipientAccountId')}, '') AS r,
+         regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account
+  FROM e
+)
+SELECT path, pos, coalesce(u, a, p, t, '') AS actor, coalesce(r, account) AS org FROM f
+"""
+
+TRAIL_FILES_SQL = f"""
+SELECT path,
+       regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account,
+       regexp_extract(path, '{TRAIL_LOG_REGEX}', 3) AS region,
+       CAST(regexp_extract(path, '{TRAIL_LOG_REGEX}', 4) || '-' || regexp_extract(path, '{TRAIL_LOG_REGEX}', 5)
+            || '-' || regexp_extract(path, '{TRAIL_LOG_REGEX}', 6) AS DATE) AS day,
+       max(file_modified) AS file_modified
+FROM trail_records WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}')
+GROUP BY path
+"""
+
+TRAIL_ENTRIES_SQL = f"""
+SELECT path, pos, regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account,
+       {s('record', '$.eventID')} AS event_id, {s('record', '$.eventTime')} AS event_time, record
+FROM (SELECT path, pos, arg_min(record, file_modified) AS record FROM trail_records
+      WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}') GROUP BY path, pos)
+"""
+
+_BLOB_WINDOW = """
+SELECT * FROM m365_blobs
+WHERE content_type IN ('Audit.AzureActiveDirectory', 'Audit.Exchange', 'Audit.SharePoint', 'Audit.General')
+  AND created >= (SELECT max(created) FROM m365_blobs) - INTERVAL 24 HOURS
+  AND created <= (SELECT max(created) FROM m365_blobs)
+"""
+
+NEW_BLOBS_SQL = f"SELECT seq, tenant_id, content_type, content_id FROM ({_BLOB_WINDOW})"
+
+BLOB_RECORDS_SQL = f"""
+SELECT DISTINCT r.tenant_id, r.content_id, r.pos FROM m365_records r
+WHERE EXISTS (SELECT 1 FROM ({_BLOB_WINDOW}) b WHERE b.tenant_id = r.tenant_id AND b.content_id = r.content_id)
+"""
+
+NEXT_BLOB_MARKS_SQL = f"""
+SELECT tenant_id, content_type, arg_max(content_id, seq) AS content_id FROM ({_BLOB_WINDOW}) GROUP BY ALL
+"""
+
+_RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+
+def _ts(expr: str) -> str:
+    """RFC 3339 text to a UTC timestamp, fractions cut to microseconds; NULL for any other shape."""
+    cut = f"regexp_replace({expr}, '(\\.\\d{{6}})\\d+', '\\1')"
+    return (f"(CASE WHEN regexp_matches({expr}, '{_RFC3339}') "
+            f"THEN timezone('UTC', TRY_CAST({cut} AS TIMESTAMPTZ)) END)")
+
+
+FINDING_VERSIONS_SQL = f"""
+SELECT
+  sha256('aws:guardduty:' || coalesce(nullif({s('finding', '$.Id')}, ''), finding)) AS id,
+  landed_at,
+  coalesce({s('finding', '$.AccountId')}, '') AS org,
+  coalesce({s('finding', '$.Resource.AccessKeyDetails.UserName')}, '') AS actor,
+  coalesce({_ts(s('finding', '$.UpdatedAt'))},
+           timezone('UTC', (SELECT max(landed_at) FROM guardduty_findings))) AS timestamp,
+  {_ts(s('finding', '$.UpdatedAt'))} AS updated_at,
+  {s('finding', '$.Type')} AS finding_type,
+  CASE WHEN json_type(finding, '$.Severity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(finding, '$.Severity') AS DOUBLE) END AS severity,
+  CASE WHEN json_type(finding, '$.Service.Archived') = 'BOOLEAN'
+       THEN CAST(json_extract(finding, '$.Service.Archived') AS BOOLEAN) END AS archived,
+  CASE WHEN json_type(finding, '$.Service.Count') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+       THEN CAST(trunc(CAST(json_extract(finding, '$.Service.Count') AS DOUBLE)) AS BIGINT) END AS count
+FROM guardduty_findings WHERE json_valid(finding) AND starts_with(ltrim(finding), '{{')
+"""
+
+FINDING_EVENTS_SQL = f"""
+SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.finding_type AS finding_type,
+       v.severity AS severity,
+       CASE WHEN v.severity >= 7 THEN 'high' WHEN v.severity >= 4 THEN 'medium'
+            WHEN v.severity IS NOT NULL THEN 'low' END AS severity_label,
+       v.archived AS archived, v.count AS count
+FROM (SELECT id, arg_min(v, (landed_at, timestamp)) AS v FROM ({FINDING_VERSIONS_SQL}) v GROUP BY id)
+"""
+
+LATEST_FINDING_STATE_SQL = f"""
+SELECT id, v.org AS org, v.finding_type AS finding_type, v.updated_at AS updated_at, v.count AS count,
+       v.archived AS archived,
+       CASE WHEN v.severity >= 7 THEN 'high' WHEN v.severity >= 4 THEN 'medium'
+            WHEN v.severity IS NOT NULL THEN 'low' END AS severity_label
+FROM (SELECT id, arg_max(v, (landed_at, updated_at)) AS v FROM ({FINDING_VERSIONS_SQL}) v GROUP BY id)
+"""
+
+ORACLES: dict[str, str] = {
+    "enrich_alarms": ALARM_ENRICHMENT_SQL,
+    "attach_accounts": ACCOUNT_TRANSACTIONS_SQL,
+    "select_wallets": FUNDED_WALLETS_SQL,
+    "resolve_actors": TRAIL_ACTORS_SQL,
+    "list_trail_files": TRAIL_FILES_SQL,
+    "read_trail_archive": TRAIL_ENTRIES_SQL,
+    "select_new_blobs": NEW_BLOBS_SQL,
+    "join_blob_records": BLOB_RECORDS_SQL,
+    "blob_high_water": NEXT_BLOB_MARKS_SQL,
+    "latest_finding_state": LATEST_FINDING_STATE_SQL,
+    "guardduty_finding_ingest": FINDING_EVENTS_SQL,
+}
