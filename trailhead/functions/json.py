@@ -42,7 +42,7 @@ def parse_object(text: Column) -> Column:
     ``try_parse_json`` accepts trailing junk after a value; a record is only taken when it starts with ``{``
     and ends with ``}``, which rejects junk and truncation.
     """
-    shaped = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    shaped = F.startswith(F.ltrim(text), F.lit("{")) & F.endswith(F.rtrim(text), F.lit("}"))
     return F.when(shaped, F.try_parse_json(text))
 
 

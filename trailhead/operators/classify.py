@@ -118,6 +118,34 @@ def rule_index(rules: Sequence[Rule]) -> Column:
     return F.lit(-1) if expr is None else expr.otherwise(F.lit(-1))
 
 
+_COMPILED: dict = {}
+
+
+def _compiled(rules: Sequence[Rule], default: Sequence[Emit]) -> tuple[Column, Column, Column]:
+    """(rule index, rule id, results) expressions of a rule set, built once per rule-set object and context."""
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = (id(rules), id(default), id(sc))
+    hit = _COMPILED.get(key)
+    if hit is not None and hit[0] is rules and hit[1] is default and hit[2] is sc:
+        return hit[3]
+    rid = None
+    res = None
+    for i, r in enumerate(rules):
+        cond = F.col("_rule") == F.lit(i)
+        rid = F.when(cond, F.lit(r.rule_id)) if rid is None else rid.when(cond, F.lit(r.rule_id))
+        arr = _emit_array(r.emits)
+        res = F.when(cond, arr) if res is None else res.when(cond, arr)
+    default_arr = _emit_array(default)
+    rid = F.lit("default") if rid is None else rid.otherwise(F.lit("default"))
+    res = default_arr if res is None else res.otherwise(default_arr)
+    out = (rule_index(rules), rid, res)
+    # The rule set objects are kept with the entry so their ids cannot be reused while it lives.
+    _COMPILED[key] = (rules, default, sc, out)
+    return out
+
+
 def classify(
     df: DataFrame,
     rules: Sequence[Rule],
@@ -132,17 +160,8 @@ def classify(
     """
     if default is None:
         default = [Emit(CATCH_ALL, [])]
-    indexed = df.withColumn("_rule", rule_index(rules))
-    rid = None
-    res = None
-    for i, r in enumerate(rules):
-        hit = F.col("_rule") == F.lit(i)
-        rid = F.when(hit, F.lit(r.rule_id)) if rid is None else rid.when(hit, F.lit(r.rule_id))
-        arr = _emit_array(r.emits)
-        res = F.when(hit, arr) if res is None else res.when(hit, arr)
-    default_arr = _emit_array(default)
-    rid = F.lit("default") if rid is None else rid.otherwise(F.lit("default"))
-    res = default_arr if res is None else res.otherwise(default_arr)
+    index, rid, res = _compiled(rules, default)
+    indexed = df.withColumn("_rule", index)
     if keep is not None:
         res = F.when(F.coalesce(keep, F.lit(False)), res).otherwise(F.array().cast(RESULT_TYPE))
     return indexed.withColumn("rule_id", rid).withColumn("results", res).drop("_rule")

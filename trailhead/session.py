@@ -70,3 +70,26 @@ def ensure_local_parent(p: str) -> None:
         p = p[5:]
     if p.startswith("/"):
         os.makedirs(p, exist_ok=True)
+
+
+def session_cached(fn):
+    """Memoize a builder of Column expressions for the life of the active SparkContext.
+
+    Column expressions are unresolved trees of names, so one built tree serves every DataFrame of the session.
+    Building a feed's rule set takes thousands of round trips to the JVM; caching it keeps repeated jobs cheap.
+    """
+    import functools
+
+    from pyspark import SparkContext
+
+    cache: dict = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args):
+        sc = SparkContext._active_spark_context
+        key = (id(sc), args)
+        if key not in cache or cache[key][0] is not sc:
+            cache[key] = (sc, fn(*args))
+        return cache[key][1]
+
+    return wrapper

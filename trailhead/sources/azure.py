@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trailhead.functions import json as J
 from trailhead.functions.text import last_segment, non_empty, or_empty
 from trailhead.functions.time import as_of_col, parse_rfc3339, stamp
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
 
@@ -24,12 +25,19 @@ DNS_RECORD_TYPES = ("a", "aaaa", "cname", "mx", "txt", "ns", "ptr", "srv", "caa"
 def extract_fields(df: DataFrame) -> DataFrame:
     """Every field the rules read, from the parsed entry ``_rec``."""
     v = F.col("_rec")
-    p = J.jobj(v, "properties")
+    p = J.node(v, "properties")
     body_text = J.jstr(p, "requestbody")
     staged = df.withColumn("_p", p).withColumn("_body", J.parse_object(body_text))
     body = F.col("_body")
     b = F.coalesce(J.jobj(body, "properties"), J.jobj(body, "Properties"))
     staged = staged.withColumn("_b", b)
+    return staged.select("*", *_field_columns()).drop("_p", "_body", "_b")
+
+
+@session_cached
+def _field_columns() -> list[Column]:
+    """The extracted fields as aliased columns (built once per session)."""
+    v = F.col("_rec")
     pc, bc = F.col("_p"), F.col("_b")
     op = J.jstr(v, ["operationName", "value"])
     cols = {
@@ -52,13 +60,14 @@ def extract_fields(df: DataFrame) -> DataFrame:
         "objectId", "userPrincipalName", "domainName", "clientIP", "storageUri", "repository", "tag",
     ):
         cols["p_" + key] = J.jstr(pc, key)
-    return staged.select("*", *[c.alias(n) for n, c in cols.items()]).drop("_p", "_body", "_b")
+    return [c.alias(n) for n, c in cols.items()]
 
 
 def _shorten(op: Column) -> Column:
     return F.regexp_replace(op, r"^Microsoft\.", "")
 
 
+@session_cached
 def rules() -> list[Rule]:
     """Rules Z01-Z35, in order."""
     c = F.col
@@ -202,6 +211,7 @@ def rules() -> list[Rule]:
     ]
 
 
+@session_cached
 def default_emit() -> list[Emit]:
     return [Emit("cloud_other", [always("action", F.col("az_op"))])]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trailhead.functions import json as J
 from trailhead.functions.text import arn_account, first_bytes, last_segment, non_empty, or_empty
 from trailhead.functions.time import as_of_col, parse_rfc3339
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many, vol
 from trailhead.operators.envelope import fail_when, finish_events
 from trailhead.operators.redact import redact_column
@@ -44,10 +45,16 @@ def is_log_path(p: Column) -> Column:
 def extract_fields(df: DataFrame, inner: str = "_inner") -> DataFrame:
     """Pull every field the AWS rules read out of the inner record (a VARIANT column)."""
     v = F.col(inner)
-    q = J.jobj(v, "requestParameters")
-    r = J.jobj(v, "responseElements")
-    ui = J.jobj(v, "userIdentity")
+    q = J.node(v, "requestParameters")
+    r = J.node(v, "responseElements")
+    ui = J.node(v, "userIdentity")
     staged = df.withColumn("_q", q).withColumn("_r", r).withColumn("_ui", ui)
+    return staged.select("*", *_field_columns()).drop("_q", "_r", "_ui")
+
+@session_cached
+def _field_columns() -> list[Column]:
+    """The extracted fields as aliased columns (built once per session)."""
+    v = F.col("_inner")
     qc, rc, uic = F.col("_q"), F.col("_r"), F.col("_ui")
     cols = {
         "ct_op": J.jstr(v, "eventName"),
@@ -55,10 +62,10 @@ def extract_fields(df: DataFrame, inner: str = "_inner") -> DataFrame:
         "ct_region": J.jstr(v, "awsRegion"),
         "ct_err": J.jstr(v, "errorMessage"),
         "ct_recip": J.jstr(v, "recipientAccountId"),
-        "ct_mfa": J.jstr(J.jobj(v, "additionalEventData"), "MFAUsed"),
+        "ct_mfa": J.jstr(v, ["additionalEventData", "MFAUsed"]),
         "ct_console": J.jstr(rc, "ConsoleLogin"),
         "ct_content_length": J.jlong(rc, "contentLength"),
-        "ct_policy_arn_resp": J.jstr(J.jobj(rc, "policy"), "arn"),
+        "ct_policy_arn_resp": J.jstr(rc, ["policy", "arn"]),
         "ct_ui_arn": J.jstr(uic, "arn"),
         "ct_ui_pid": J.jstr(uic, "principalId"),
         "ct_ui_user": J.jstr(uic, "userName"),
@@ -69,7 +76,8 @@ def extract_fields(df: DataFrame, inner: str = "_inner") -> DataFrame:
         "name", "bucketName", "key", "bucketPolicy", "serialNumber", "secretId", "sAMLProviderArn",
     ):
         cols["q_" + key] = J.jstr(qc, key)
-    return staged.select("*", *[c.alias(n) for n, c in cols.items()]).drop("_q", "_r", "_ui")
+    return [c.alias(n) for n, c in cols.items()]
+
 
 
 def actor_of(user: Column, arn: Column, pid: Column, typ: Column) -> Column:
@@ -77,6 +85,7 @@ def actor_of(user: Column, arn: Column, pid: Column, typ: Column) -> Column:
     return or_empty(user, last_segment(arn, "/"), pid, typ)
 
 
+@session_cached
 def rules() -> list[Rule]:
     """Rules A01-A19, in order."""
     c = F.col
@@ -173,6 +182,7 @@ def rules() -> list[Rule]:
     ]
 
 
+@session_cached
 def default_emit() -> list[Emit]:
     return [Emit("cloud_other", [always("action", F.col("ct_op"))])]
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trailhead.functions import json as J
 from trailhead.functions.text import last_segment, non_empty, or_empty
 from trailhead.functions.time import as_of_col, parse_rfc3339, stamp
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many, vol
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
 
@@ -29,13 +30,20 @@ def in_scope(log_name: Column) -> Column:
 
 def extract_fields(df: DataFrame) -> DataFrame:
     v = F.col("_rec")
-    pp = J.jobj(v, "protoPayload")
+    pp = J.node(v, "protoPayload")
     staged = df.withColumn("_pp", pp)
     ppc = F.col("_pp")
-    q = J.jobj(ppc, "request")
+    q = J.node(ppc, "request")
     staged = staged.withColumn("_q", q)
-    qc = F.col("_q")
-    bindings = J.jarr(J.jobj(qc, "policy"), "bindings")
+    return staged.select("*", *_field_columns()).drop("_pp", "_q")
+
+
+@session_cached
+def _field_columns() -> list[Column]:
+    """The extracted fields as aliased columns (built once per session)."""
+    v = F.col("_rec")
+    ppc, qc = F.col("_pp"), F.col("_q")
+    bindings = J.jarr(qc, ["policy", "bindings"])
     cols = {
         "g_insert": J.jstr(v, "insertId"),
         "g_log": J.jstr(v, "logName"),
@@ -47,12 +55,12 @@ def extract_fields(df: DataFrame) -> DataFrame:
         "g_req_size": J.jlong(ppc, ["requestMetadata", "requestSize"]),
         "g_status_msg": J.jstr(ppc, ["status", "message"]),
         "g_resp_email": J.jstr(ppc, ["response", "email"]),
-        "g_pp_json": F.coalesce(F.to_json(ppc), F.lit("{}")),
+        "g_pp_json": _object_json(ppc),
         "g_q_json": J.jtext(qc),
         "g_role_json": J.jtext(J.node(qc, "role")),
         "g_policy_json": J.jtext(J.node(qc, "policy")),
         "g_bindings": bindings,
-        "g_bindings_json": J.jtext(J.node(J.jobj(qc, "policy"), "bindings")),
+        "g_bindings_json": J.jtext(J.node(qc, ["policy", "bindings"])),
         "q_role": J.jstr(qc, "role"),
         "q_role_name": J.jstr(qc, ["role", "name"]),
         "q_member": J.jstr(qc, "member"),
@@ -67,7 +75,13 @@ def extract_fields(df: DataFrame) -> DataFrame:
         "q_domainName": J.jstr(qc, "domainName"),
         "q_export_uri": J.jstr(qc, ["exportContext", "uri"]),
     }
-    return staged.select("*", *[c.alias(n) for n, c in cols.items()]).drop("_pp", "_q")
+    return [c.alias(n) for n, c in cols.items()]
+
+
+def _object_json(x: Column) -> Column:
+    """Compact JSON of a value that is an object; ``{}`` otherwise."""
+    text = F.to_json(x)
+    return F.when(F.startswith(text, F.lit("{")), text).otherwise(F.lit("{}"))
 
 
 def _binding_roles(bindings: Column) -> Column:
@@ -87,6 +101,7 @@ def _strip_member(m: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(m, r"^user:", ""), r"^serviceAccount:", "")
 
 
+@session_cached
 def rules() -> list[Rule]:
     """Rules G01-G24, in order."""
     c = F.col
@@ -182,6 +197,7 @@ def rules() -> list[Rule]:
     ]
 
 
+@session_cached
 def default_emit() -> list[Emit]:
     op = F.coalesce(non_empty(F.col("g_method")), F.col("g_log"), F.lit(""))
     return [Emit("cloud_other", [always("action", op)])]

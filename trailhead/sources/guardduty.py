@@ -31,9 +31,9 @@ def stage_findings(findings: DataFrame) -> DataFrame:
     """Parsed findings with the alert fields as columns, one row per landed finding."""
     staged = redact_and_parse(findings, "finding")
     v = F.col("_rec")
-    res = J.jobj(v, "Resource")
-    key = J.jobj(res, "AccessKeyDetails")
-    svc = J.jobj(v, "Service")
+    res = J.node(v, "Resource")
+    key = J.node(res, "AccessKeyDetails")
+    svc = J.node(v, "Service")
     sev = J.jnum(v, "Severity")
     return staged.select(
         "*",

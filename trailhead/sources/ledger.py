@@ -119,8 +119,8 @@ def stage_coinbase(txns: DataFrame) -> DataFrame:
     """Wallet transactions parsed, with ``_ts`` from ``created_at`` (NULL when missing or bad)."""
     staged = redact_and_parse(txns.where(F.col("source") == WALLET), "record")
     v = F.col("_rec")
-    amount = J.jobj(v, "amount")
-    native = J.jobj(v, "native_amount")
+    amount = J.node(v, "amount")
+    native = J.node(v, "native_amount")
     created = J.jstr(v, "created_at")
     return staged.select(
         "*",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trailhead.functions import json as J
 from trailhead.functions.text import non_empty, or_empty
 from trailhead.functions.time import parse_rfc3339_or_zoneless, stamp
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many, vol
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
 
@@ -47,6 +48,13 @@ def extract_fields(df: DataFrame) -> DataFrame:
     v = F.col("_rec")
     props = J.jarr(v, "ModifiedProperties")
     staged = df.withColumn("_props", props)
+    return staged.select("*", *_field_columns()).drop("_props")
+
+
+@session_cached
+def _field_columns() -> list[Column]:
+    """The extracted fields as aliased columns (built once per session)."""
+    v = F.col("_rec")
     opcount = J.node(v, "OperationCount")
     recipients = J.jarr(v, "Recipients")
     strings = F.filter(recipients, lambda x: J.is_string(x))
@@ -76,7 +84,7 @@ def extract_fields(df: DataFrame) -> DataFrame:
     }
     for n in MODIFIED_NAMES:
         cols[_mod_col(n)] = _mod(F.col("_props"), n)
-    return staged.select("*", *[c.alias(n) for n, c in cols.items()]).drop("_props")
+    return [c.alias(n) for n, c in cols.items()]
 
 
 def operation_key(workload: Column, op: Column) -> Column:
@@ -85,6 +93,7 @@ def operation_key(workload: Column, op: Column) -> Column:
     return F.when((w != "") & (o != ""), F.concat(w, F.lit("."), o)).otherwise(F.concat(w, o))
 
 
+@session_cached
 def rules() -> list[Rule]:
     """Rules M01-M21, in order."""
     c = F.col
@@ -163,6 +172,7 @@ def rules() -> list[Rule]:
     ]
 
 
+@session_cached
 def default_emit() -> list[Emit]:
     op = F.coalesce(F.col("m_op"), F.lit(""))
     return [Emit("cloud_other", [

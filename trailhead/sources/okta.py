@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trailhead.functions import json as J
 from trailhead.functions.text import non_empty, or_empty
 from trailhead.functions.time import as_of_col, parse_rfc3339, stamp
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
 
@@ -29,8 +30,15 @@ def extract_fields(df: DataFrame) -> DataFrame:
     v = F.col("_rec")
     targets = J.jarr(v, "target")
     staged = df.withColumn("_targets", targets)
+    return staged.select("*", *_field_columns()).drop("_targets")
+
+
+@session_cached
+def _field_columns() -> list[Column]:
+    """The extracted fields as aliased columns (built once per session)."""
+    v = F.col("_rec")
     tc = F.col("_targets")
-    geo = J.jobj(v, ["client", "geographicalContext"])
+    geo = J.node(v, ["client", "geographicalContext"])
     cols = {
         "o_uuid": J.jstr(v, "uuid"),
         "o_time": J.jstr(v, "published"),
@@ -48,9 +56,10 @@ def extract_fields(df: DataFrame) -> DataFrame:
     }
     for t in TARGET_TYPES:
         cols["o_T_" + t] = J.jstr(_first_of_type(tc, t), "displayName")
-    return staged.select("*", *[c.alias(n) for n, c in cols.items()]).drop("_targets")
+    return [c.alias(n) for n, c in cols.items()]
 
 
+@session_cached
 def rules() -> list[Rule]:
     """Rules O01-O24, in order."""
     c = F.col
@@ -132,6 +141,7 @@ def rules() -> list[Rule]:
     ]
 
 
+@session_cached
 def default_emit() -> list[Emit]:
     return [Emit("cloud_other", [always("action", F.col("o_op"))])]
 

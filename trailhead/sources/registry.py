@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.functions.time import as_of_col, parse_rfc3339
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many
 from trailhead.operators.envelope import finish_events
 from trailhead.operators.redact import redact_column
@@ -27,6 +28,7 @@ def in_scope(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("OperationName").isin(*REGISTRY_OPERATIONS))
 
 
+@session_cached
 def rules() -> list[Rule]:
     c = F.col
     op = c("OperationName")
@@ -39,6 +41,7 @@ def rules() -> list[Rule]:
     ]
 
 
+@session_cached
 def default_emit() -> list[Emit]:
     return [Emit("cloud_other", [always("action", F.concat(F.lit("acr:"), F.col("OperationName")))])]
 

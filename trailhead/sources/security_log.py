@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailhead.functions import json as J
 from trailhead.functions.time import as_of_col, parse_rfc3339
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, put, put_many
 from trailhead.operators.envelope import finish_events
 from trailhead.operators.redact import redact_column
@@ -59,6 +60,7 @@ def extract_security_lines(rows: DataFrame, app: str = DEFAULT_APP) -> DataFrame
     )
 
 
+@session_cached
 def rules(service: str = DEFAULT_SERVICE) -> list[Rule]:
     """Rules L1-L3, in order."""
     c = F.col
@@ -79,6 +81,7 @@ def rules(service: str = DEFAULT_SERVICE) -> list[Rule]:
     ]
 
 
+@session_cached
 def default_emit() -> list[Emit]:
     return [Emit("cloud_other", [always("action", F.concat(F.lit(SECURITY_MARKER + ":"), F.col("decision")))])]
 
