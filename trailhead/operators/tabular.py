@@ -26,13 +26,13 @@ def read_query_tables(
     cell that is not a JSON string, reads as ``""``. Pages with no tables or no rows give no rows. The other
     columns of ``pages`` are kept.
     """
-    doc = J.parse_object(F.col(page_col))
-    first = F.try_element_at(J.jarr(doc, "tables"), F.lit(1))
-    names = F.transform(J.jarr(first, "columns"), lambda c: J.jstr(c, "name"))
-    rows = J.jarr(first, "rows")
-    staged = pages.withColumn("_names", names).withColumn("_rows", rows)
+    # The page is parsed once and its first table kept as a column, so each lookup below reuses them.
+    staged = pages.withColumn("_doc", J.parse_object(F.col(page_col)))
+    staged = staged.withColumn("_first", F.try_element_at(J.jarr(F.col("_doc"), "tables"), F.lit(1)))
+    names = F.transform(J.jarr(F.col("_first"), "columns"), lambda c: J.jstr(c, "name"))
+    staged = staged.withColumn("_names", names).withColumn("_rows", J.jarr(F.col("_first"), "rows"))
     exploded = staged.select(
-        *[F.col(c) for c in pages.columns if c != page_col],
+        *[F.col(c) for c in pages.columns if c != page_col and c != "_doc"],
         F.col("_names"),
         F.posexplode_outer("_rows").alias("row", "_cells"),
     ).where(F.col("row").isNotNull())
@@ -44,7 +44,8 @@ def read_query_tables(
         cell = F.try_element_at(F.col("_cells"), F.nullif(idx, F.lit(0)))
         value = F.coalesce(J.as_str(cell), F.lit(""))
         if name in required:
-            missing = F.coalesce(idx, F.lit(0)) == 0
+            # Tied to the generated row, so the check can never run for a page that yields no rows.
+            missing = (F.coalesce(idx, F.lit(0)) == 0) & F.col("row").isNotNull()
             value = F.when(
                 missing, F.raise_error(F.lit(f"result page lacks required column {name}"))
             ).otherwise(value)
