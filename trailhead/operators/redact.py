@@ -40,55 +40,14 @@ REDACTED = "[REDACTED]"
 _SCREEN = r"(?i)sessiontoken|secretaccesskey|cloudtrailevent|\\u"
 
 
-def _go_number(x: float) -> str:
-    """Format a float the way a JSON encoder that decodes every number as float64 writes it."""
-    if math.isnan(x) or math.isinf(x):
-        return json.dumps(x)
-    if x == int(x) and abs(x) < 1e21:
-        return str(int(x))
-    a = abs(x)
-    if 1e-6 <= a < 1e21:
-        r = repr(x)
-        if "e" in r:
-            r = format(x, "f")
-        return r
-    r = repr(x)
-    mant, _, exp = r.partition("e")
-    sign = exp[0] if exp[:1] in "+-" else "+"
-    digits = exp.lstrip("+-").lstrip("0") or "0"
-    if len(digits) < 2 and sign == "+":
-        digits = digits.zfill(2)
-    return f"{mant}e{sign}{digits}" if sign == "-" else f"{mant}e+{digits}"
-
-
 def dumps_compact(v) -> str:
-    """Compact JSON with sorted keys, HTML characters escaped and non-ASCII text kept as is."""
-    if isinstance(v, dict):
-        return "{" + ",".join(_str(k) + ":" + dumps_compact(v[k]) for k in sorted(v)) + "}"
-    if isinstance(v, list):
-        return "[" + ",".join(dumps_compact(x) for x in v) + "]"
-    if isinstance(v, str):
-        return _str(v)
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if v is None:
-        return "null"
-    return _go_number(float(v))
-
-
-def _str(s: str) -> str:
-    out = json.dumps(s, ensure_ascii=False)
-    return (
-        out.replace("<", "\\u003c").replace(">", "\\u003e").replace("&", "\\u0026")
-        .replace("\u2028", "\\u2028").replace("\u2029", "\\u2029")
-    )
+    """Compact JSON text (no spaces, keys in their original order, non-ASCII text kept as is)."""
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
 def _loads(text: str):
-    # Duplicate keys keep the last value; every number decodes as a float.
-    return json.loads(text, parse_int=float)
+    # Duplicate keys keep the last value, as the vendors' decoders do.
+    return json.loads(text)
 
 
 def redact_value(v, keys: frozenset[str], embedded: frozenset[str]) -> tuple[object, int, bool]:

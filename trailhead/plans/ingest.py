@@ -16,7 +16,7 @@ from trailhead.operators.sets import union_sources
 from trailhead.plans.common import one_per_id, run_folder, run_time, table
 from trailhead.sources.archive import list_trail_files, read_trail_archive
 from trailhead.sources.azure import normalize_azure
-from trailhead.sources.cloudtrail import normalize_cloudtrail
+from trailhead.sources.cloudtrail import normalize_cloudtrail, trail_log_entries
 from trailhead.sources.cloudwatch import normalize_cloudwatch
 from trailhead.sources.gcp import normalize_gcp
 from trailhead.sources.guardduty import normalize_guardduty
@@ -37,8 +37,12 @@ def all_log_files(trail: DataFrame) -> DataFrame:
 def cloudtrail_events(spark: SparkSession, folder: str, since=None, as_of=None, manifest=None) -> DataFrame:
     """Deduplicated archive events (with bookkeeping columns) of the manifest's files (all log files by default)."""
     trail = table(spark, folder, "trail_records")
-    files = all_log_files(trail) if manifest is None else manifest
-    entries = read_trail_archive(trail, files)
+    if manifest is None:
+        # A full backfill needs no manifest join: the path filter reaches the scan, and copies of a file landed
+        # twice collapse in the dedupe by event id, so the archive is shuffled once, not twice.
+        entries = trail_log_entries(trail, dedupe=False)
+    else:
+        entries = read_trail_archive(trail, manifest)
     return one_per_id(normalize_cloudtrail(entries, since=since, as_of=as_of))
 
 
@@ -65,9 +69,8 @@ def cloudtrail_archive_ingest(spark: SparkSession, folder: str, since=None, as_o
     before anything is written; the next file mark per account is published after the write.
     """
     trail = table(spark, folder, "trail_records")
-    files = all_log_files(trail)
-    events = cloudtrail_events(spark, folder, since=since, as_of=as_of, manifest=files)
-    marks = file_high_water(files, previous_marks)
+    events = cloudtrail_events(spark, folder, since=since, as_of=as_of)
+    marks = file_high_water(all_log_files(trail), previous_marks)
     written, _ = publish_run(spark, "cloudtrail_archive", events.select(*EVENT_COLUMNS), marks)
     return written.select(*EVENT_COLUMNS)
 

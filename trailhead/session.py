@@ -93,3 +93,4 @@ def session_cached(fn):
         return cache[key][1]
 
     return wrapper
+

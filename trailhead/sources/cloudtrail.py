@@ -187,13 +187,16 @@ def default_emit() -> list[Emit]:
     return [Emit("cloud_other", [always("action", F.col("ct_op"))])]
 
 
-def trail_log_entries(trail: DataFrame) -> DataFrame:
+def trail_log_entries(trail: DataFrame, dedupe: bool = True) -> DataFrame:
     """Entries of log files only (digest and insight folders are never parsed), with the path's account.
 
-    A file landed twice gives each of its entries once.
+    With ``dedupe`` a file landed twice gives each of its entries once; without it the copies stay, for callers
+    that deduplicate by event id anyway.
     """
     logs = trail.where(is_log_path(F.col("path")))
-    return logs.dropDuplicates(["path", "pos"]).withColumn("account", path_account(F.col("path")))
+    if dedupe:
+        logs = logs.dropDuplicates(["path", "pos"])
+    return logs.withColumn("account", path_account(F.col("path")))
 
 
 def normalize_cloudtrail(raw: DataFrame, since=None, as_of=None, fail_on_bad: bool = True) -> DataFrame:

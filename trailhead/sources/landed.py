@@ -30,12 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def latest_landing(spark: SparkSession, folder: str, *names: str):
     """The latest landing time over the given tables: the natural run time of a job that runs right after.
 
-    One scalar aggregate per table; nothing but the maximum reaches the driver.
+    One job computes every table's maximum (a union of one-row aggregates); only that one value reaches the
+    driver.
     """
-    best = None
-    for n in names:
-        col = LANDING_COLUMN[n]
-        v = read_table(spark, folder, n).agg(F.max(col).alias("m")).first()["m"]
-        if v is not None and (best is None or v > best):
-            best = v
-    return best
+    frames = [read_table(spark, folder, n).agg(F.max(LANDING_COLUMN[n]).alias("m")) for n in names]
+    if not frames:
+        return None
+    both = frames[0]
+    for f in frames[1:]:
+        both = both.unionByName(f)
+    return both.agg(F.max("m").alias("m")).first()["m"]
