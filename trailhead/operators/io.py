@@ -63,13 +63,15 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_event_table(events: DataFrame, path: str, mode: str = "append", salt_buckets: int = 16) -> None:
-    """Write events as Parquet partitioned by source and UTC event day, sorted by time within each file."""
+def write_event_table(events: DataFrame, path: str, mode: str = "append") -> None:
+    """Write events as Parquet partitioned by source and UTC event day, sorted by time within each file.
+
+    The rebalance hint shuffles by source and day and lets adaptive execution split a busy source-day over
+    several writers and merge quiet ones, so file sizes follow the data rather than a fixed salt.
+    """
     out = events.select(*EVENT_FIELDS).withColumn("day", utc_day(F.col("timestamp")))
-    # A salt spreads one busy source-day over several writers instead of one task.
-    salt = F.pmod(F.xxhash64("id"), F.lit(salt_buckets))
     (
-        out.repartition("source", "day", salt)
+        out.hint("rebalance", "source", "day")
         .sortWithinPartitions("source", "day", "timestamp", "id")
         .write.mode(mode)
         .partitionBy("source", "day")

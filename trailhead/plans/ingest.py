@@ -34,8 +34,10 @@ def all_log_files(trail: DataFrame) -> DataFrame:
     return list_trail_files(trail, as_of="9999-12-31T00:00:00Z", since="0001-01-01T00:00:00Z")
 
 
-def cloudtrail_events(spark: SparkSession, folder: str, since=None, as_of=None, manifest=None) -> DataFrame:
-    """Deduplicated archive events (with bookkeeping columns) of the manifest's files (all log files by default)."""
+def cloudtrail_events(spark: SparkSession, folder: str, since=None, as_of=None, manifest=None,
+                      dedupe: bool = True) -> DataFrame:
+    """Archive events (with bookkeeping columns) of the manifest's files (all log files by default), one per id
+    unless ``dedupe`` is off."""
     trail = table(spark, folder, "trail_records")
     if manifest is None:
         # A full backfill needs no manifest join: the path filter reaches the scan, and copies of a file landed
@@ -43,7 +45,11 @@ def cloudtrail_events(spark: SparkSession, folder: str, since=None, as_of=None,
         entries = trail_log_entries(trail, dedupe=False)
     else:
         entries = read_trail_archive(trail, manifest)
-    return one_per_id(normalize_cloudtrail(entries, since=since, as_of=as_of))
+    return _maybe_one(normalize_cloudtrail(entries, since=since, as_of=as_of), dedupe)
+
+
+def _maybe_one(events: DataFrame, dedupe: bool) -> DataFrame:
+    return one_per_id(events) if dedupe else events
 
 
 def publish_run(spark: SparkSession, job: str, events: DataFrame, marks: DataFrame | None = None,
@@ -75,9 +81,9 @@ def cloudtrail_archive_ingest(spark: SparkSession, folder: str, since=None, as_o
     return written.select(*EVENT_COLUMNS)
 
 
-def azure_events(spark: SparkSession, folder: str, since=None, as_of=None) -> DataFrame:
+def azure_events(spark: SparkSession, folder: str, since=None, as_of=None, dedupe: bool = True) -> DataFrame:
     as_of = run_time(spark, folder, as_of, "azure_activity")
-    return one_per_id(normalize_azure(table(spark, folder, "azure_activity"), as_of=as_of, since=since))
+    return _maybe_one(normalize_azure(table(spark, folder, "azure_activity"), as_of=as_of, since=since), dedupe)
 
 
 def azure_activity_ingest(spark: SparkSession, folder: str, since=None, as_of=None) -> DataFrame:
@@ -89,9 +95,9 @@ def azure_activity_ingest(spark: SparkSession, folder: str, since=None, as_of=No
     return written.select(*EVENT_COLUMNS, "ordinal")
 
 
-def gcp_events(spark: SparkSession, folder: str, since=None, as_of=None) -> DataFrame:
+def gcp_events(spark: SparkSession, folder: str, since=None, as_of=None, dedupe: bool = True) -> DataFrame:
     as_of = run_time(spark, folder, as_of, "gcp_entries")
-    return one_per_id(normalize_gcp(table(spark, folder, "gcp_entries"), as_of=as_of, since=since))
+    return _maybe_one(normalize_gcp(table(spark, folder, "gcp_entries"), as_of=as_of, since=since), dedupe)
 
 
 def gcp_audit_ingest(spark: SparkSession, folder: str, since=None, as_of=None) -> DataFrame:
@@ -109,12 +115,13 @@ def m365_records_of(spark: SparkSession, folder: str, selected: DataFrame) -> Da
     return records.join(blobs, ["tenant_id", "content_id"], "inner")
 
 
-def m365_events(spark: SparkSession, folder: str, since=None, as_of=None, marks: DataFrame | None = None):
+def m365_events(spark: SparkSession, folder: str, since=None, as_of=None, marks: DataFrame | None = None,
+                dedupe: bool = True):
     """(events, selected blobs) of one office-audit run."""
     as_of = run_time(spark, folder, as_of, "m365_blobs")
     listing = table(spark, folder, "m365_blobs")
     selected = select_new_blobs(listing, marks, as_of=as_of, since=since, content_types=AUDIT_CONTENT_TYPES)
-    events = one_per_id(normalize_m365(m365_records_of(spark, folder, selected), as_of=as_of))
+    events = _maybe_one(normalize_m365(m365_records_of(spark, folder, selected), as_of=as_of), dedupe)
     return events, selected
 
 
@@ -127,9 +134,9 @@ def m365_audit_ingest(spark: SparkSession, folder: str, since=None, as_of=None,
     return written.select(*EVENT_COLUMNS)
 
 
-def okta_events(spark: SparkSession, folder: str, since=None, as_of=None) -> DataFrame:
+def okta_events(spark: SparkSession, folder: str, since=None, as_of=None, dedupe: bool = True) -> DataFrame:
     as_of = run_time(spark, folder, as_of, "okta_logs")
-    return one_per_id(normalize_okta(table(spark, folder, "okta_logs"), as_of=as_of, since=since))
+    return _maybe_one(normalize_okta(table(spark, folder, "okta_logs"), as_of=as_of, since=since), dedupe)
 
 
 def okta_log_ingest(spark: SparkSession, folder: str, since=None, as_of=None) -> DataFrame:
@@ -137,11 +144,11 @@ def okta_log_ingest(spark: SparkSession, folder: str, since=None, as_of=None) ->
     return okta_events(spark, folder, since, as_of).select(*EVENT_COLUMNS)
 
 
-def cloudwatch_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def cloudwatch_events(spark: SparkSession, folder: str, as_of=None, dedupe: bool = True) -> DataFrame:
     as_of = run_time(spark, folder, as_of, "alarm_history")
     history = table(spark, folder, "alarm_history")
     alarms = table(spark, folder, "alarm_defs")
-    return one_per_id(normalize_cloudwatch(history, alarms, as_of=as_of))
+    return _maybe_one(normalize_cloudwatch(history, alarms, as_of=as_of), dedupe)
 
 
 def cloudwatch_alarm_ingest(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -152,9 +159,10 @@ def cloudwatch_alarm_ingest(spark: SparkSession, folder: str, as_of=None) -> Dat
     )
 
 
-def guardduty_events(spark: SparkSession, folder: str, as_of=None, keep: str = "first") -> DataFrame:
+def guardduty_events(spark: SparkSession, folder: str, as_of=None, keep: str = "first", dedupe: bool = True) -> DataFrame:
     as_of = run_time(spark, folder, as_of, "guardduty_findings")
-    return one_per_id(normalize_guardduty(table(spark, folder, "guardduty_findings"), as_of=as_of), keep=keep)
+    events = normalize_guardduty(table(spark, folder, "guardduty_findings"), as_of=as_of)
+    return one_per_id(events, keep=keep) if dedupe else events
 
 
 def guardduty_finding_ingest(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -164,8 +172,8 @@ def guardduty_finding_ingest(spark: SparkSession, folder: str, as_of=None) -> Da
     )
 
 
-def security_events(spark: SparkSession, folder: str, since=None) -> DataFrame:
-    return one_per_id(normalize_security_log(table(spark, folder, "workspace_pages"), since=since))
+def security_events(spark: SparkSession, folder: str, since=None, dedupe: bool = True) -> DataFrame:
+    return _maybe_one(normalize_security_log(table(spark, folder, "workspace_pages"), since=since), dedupe)
 
 
 def security_log_ingest(spark: SparkSession, folder: str, since=None) -> DataFrame:
@@ -175,8 +183,8 @@ def security_log_ingest(spark: SparkSession, folder: str, since=None) -> DataFra
     )
 
 
-def registry_events(spark: SparkSession, folder: str, since=None) -> DataFrame:
-    return one_per_id(normalize_registry(table(spark, folder, "workspace_pages"), since=since))
+def registry_events(spark: SparkSession, folder: str, since=None, dedupe: bool = True) -> DataFrame:
+    return _maybe_one(normalize_registry(table(spark, folder, "workspace_pages"), since=since), dedupe)
 
 
 def registry_ingest(spark: SparkSession, folder: str, since=None) -> DataFrame:
@@ -186,18 +194,20 @@ def registry_ingest(spark: SparkSession, folder: str, since=None) -> DataFrame:
     )
 
 
-def mercury_events(spark: SparkSession, folder: str, keep: str = "first") -> DataFrame:
+def mercury_events(spark: SparkSession, folder: str, keep: str = "first", dedupe: bool = True) -> DataFrame:
     txns = table(spark, folder, "ledger_txns")
     accounts = table(spark, folder, "ledger_accounts")
-    return one_per_id(normalize_mercury(txns, accounts), keep=keep)
+    events = normalize_mercury(txns, accounts)
+    return one_per_id(events, keep=keep) if dedupe else events
 
 
-def coinbase_events(spark: SparkSession, folder: str, wallets: DataFrame | None = None) -> DataFrame:
+def coinbase_events(spark: SparkSession, folder: str, wallets: DataFrame | None = None,
+                    dedupe: bool = True) -> DataFrame:
     """Wallet events of ``wallets`` (every listed wallet by default)."""
     txns = table(spark, folder, "ledger_txns")
     if wallets is None:
         wallets = select_wallets(table(spark, folder, "ledger_accounts"), has_floor=True)
-    return one_per_id(normalize_coinbase(txns, wallets))
+    return _maybe_one(normalize_coinbase(txns, wallets), dedupe)
 
 
 def mercury_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,30 +233,36 @@ def coinbase_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def feed_events(spark: SparkSession, folder: str, as_of=None) -> list[DataFrame]:
-    """Every feed's deduplicated events (envelope plus bookkeeping), one DataFrame per feed."""
+def feed_events(spark: SparkSession, folder: str, as_of=None, dedupe: bool = True) -> list[DataFrame]:
+    """Every feed's events (envelope plus bookkeeping), one DataFrame per feed, each one per id unless ``dedupe``
+    is off."""
     as_of = run_time(
         spark, folder, as_of, "trail_records", "azure_activity", "gcp_entries", "m365_blobs", "okta_logs",
         "guardduty_findings", "alarm_history", "workspace_pages", "ledger_txns",
     )
+    d = dedupe
     return [
-        cloudtrail_events(spark, folder, as_of=as_of),
-        azure_events(spark, folder, as_of=as_of),
-        gcp_events(spark, folder, as_of=as_of),
-        m365_events(spark, folder, as_of=as_of)[0],
-        okta_events(spark, folder, as_of=as_of),
-        guardduty_events(spark, folder, as_of=as_of),
-        cloudwatch_events(spark, folder, as_of=as_of),
-        security_events(spark, folder),
-        registry_events(spark, folder),
-        mercury_events(spark, folder),
-        coinbase_events(spark, folder),
+        cloudtrail_events(spark, folder, as_of=as_of, dedupe=d),
+        azure_events(spark, folder, as_of=as_of, dedupe=d),
+        gcp_events(spark, folder, as_of=as_of, dedupe=d),
+        m365_events(spark, folder, as_of=as_of, dedupe=d)[0],
+        okta_events(spark, folder, as_of=as_of, dedupe=d),
+        guardduty_events(spark, folder, as_of=as_of, dedupe=d),
+        cloudwatch_events(spark, folder, as_of=as_of, dedupe=d),
+        security_events(spark, folder, dedupe=d),
+        registry_events(spark, folder, dedupe=d),
+        mercury_events(spark, folder, dedupe=d),
+        coinbase_events(spark, folder, dedupe=d),
     ]
 
 
 def unified_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Bag union of every feed's events by column name, then one row per id (the first arrival)."""
-    frames = [f.select(*EVENT_COLUMNS, "ingested_at") for f in feed_events(spark, folder, as_of)]
+    """Bag union of every feed's events by column name, then one row per id (the first arrival).
+
+    Ids carry their feed's prefix in the hashed seed, so one dedupe over the union picks the same rows as a
+    dedupe per feed followed by one over the union, with one shuffle instead of twelve.
+    """
+    frames = [f.select(*EVENT_COLUMNS, "ingested_at") for f in feed_events(spark, folder, as_of, dedupe=False)]
     return one_per_id(union_sources(*frames)).select(*EVENT_COLUMNS)
 
 

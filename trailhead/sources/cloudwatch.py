@@ -11,11 +11,23 @@ from pyspark.sql import functions as F
 
 from trailhead.functions import json as J
 from trailhead.functions.time import epoch_nanos_text, parse_rfc3339, stamp
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, always, classify, put
 from trailhead.operators.envelope import finish_events, redact_and_parse
 
 UNKNOWN_STATE = "unknown"
 
+@session_cached
+def alarm_emit() -> list[Emit]:
+    """The feed's one event shape (built once per session)."""
+    c = F.col
+    return [Emit("cloudwatch_alarm", [
+        always("signal_class", "alert"), put("alarm_name", c("alarm_name")), put("namespace", c("namespace")),
+        put("metric_name", c("metric_name")), always("old_state", c("old_state")),
+        always("new_state", c("new_state")), put("reason", c("reason")), always("severity", c("severity")),
+    ])]
+
+
 
 def alarm_dimension(alarms: DataFrame) -> DataFrame:
     """One row per (region, alarm name): the definition listed last wins; nameless definitions are ignored.
@@ -110,12 +122,8 @@ def normalize_cloudwatch(history: DataFrame, alarms: DataFrame, as_of) -> DataFr
         "metric_name", F.coalesce("metric_name", F.lit(""))
     )
     c = F.col
-    emit = Emit("cloudwatch_alarm", [
-        always("signal_class", "alert"), put("alarm_name", c("alarm_name")), put("namespace", c("namespace")),
-        put("metric_name", c("metric_name")), always("old_state", c("old_state")),
-        always("new_state", c("new_state")), put("reason", c("reason")), always("severity", c("severity")),
-    ])
-    classified = classify(staged, [], [emit])
+    emit = alarm_emit()
+    classified = classify(staged, [], emit)
     ts, reliable = stamp(c("_ts"), as_of)
     org = c("region")
     ns = F.when(c("_ts").isNotNull(), epoch_nanos_text(c("_ts"), c("cw_time"))).otherwise(c("item"))

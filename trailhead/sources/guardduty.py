@@ -11,12 +11,30 @@ from pyspark.sql import functions as F
 
 from trailhead.functions import json as J
 from trailhead.functions.time import parse_rfc3339, stamp
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, always, classify, fixed, put
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
 
 # Lower bounds of the severity bands, highest first.
 SEVERITY_BANDS = (("high", 7.0), ("medium", 4.0), ("low", float("-inf")))
 
+@session_cached
+def finding_emit() -> list[Emit]:
+    """The feed's one event shape (built once per session)."""
+    c = F.col
+    return [Emit("guardduty_finding", [
+        always("signal_class", "alert"), always("finding_type", c("finding_type")), put("finding_id", c("gd_id")),
+        put("title", c("gd_title")), put("description", c("gd_description")), put("account_id", c("gd_account")),
+        put("region", c("gd_region")), put("arn", c("gd_arn")), put("created_at", c("gd_created")),
+        put("updated_at", c("gd_updated")), fixed("severity", c("severity")), fixed("confidence", c("confidence")),
+        put("resource_type", c("gd_resource_type")), put("principal", c("gd_user")),
+        put("principal_id", c("gd_principal_id")), put("access_key_id", c("gd_access_key")),
+        put("detector_id", c("gd_detector")), put("resource_role", c("gd_resource_role")),
+        put("event_first_seen", c("gd_first_seen")), put("event_last_seen", c("gd_last_seen")),
+        fixed("archived", c("archived")), fixed("count", c("count")), fixed("severity_label", c("severity_label")),
+    ])]
+
+
 
 def severity_label(severity: Column) -> Column:
     """``high`` from 7, ``medium`` from 4, ``low`` below; NULL without a severity."""
@@ -71,18 +89,8 @@ def normalize_guardduty(findings: DataFrame, as_of) -> DataFrame:
     """
     staged = stage_findings(findings).where(F.col("_rec").isNotNull())
     c = F.col
-    emit = Emit("guardduty_finding", [
-        always("signal_class", "alert"), always("finding_type", c("finding_type")), put("finding_id", c("gd_id")),
-        put("title", c("gd_title")), put("description", c("gd_description")), put("account_id", c("gd_account")),
-        put("region", c("gd_region")), put("arn", c("gd_arn")), put("created_at", c("gd_created")),
-        put("updated_at", c("gd_updated")), fixed("severity", c("severity")), fixed("confidence", c("confidence")),
-        put("resource_type", c("gd_resource_type")), put("principal", c("gd_user")),
-        put("principal_id", c("gd_principal_id")), put("access_key_id", c("gd_access_key")),
-        put("detector_id", c("gd_detector")), put("resource_role", c("gd_resource_role")),
-        put("event_first_seen", c("gd_first_seen")), put("event_last_seen", c("gd_last_seen")),
-        fixed("archived", c("archived")), fixed("count", c("count")), fixed("severity_label", c("severity_label")),
-    ])
-    classified = classify(staged, [], [emit])
+    emit = finding_emit()
+    classified = classify(staged, [], emit)
     ts, reliable = stamp(c("updated_at"), as_of)
     seed = seed_or("aws:guardduty:", c("gd_id"), seed_text("aws:guardduty:", c("finding")))
     return finish_events(

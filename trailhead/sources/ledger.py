@@ -13,12 +13,43 @@ from pyspark.sql import functions as F
 from trailhead.functions import json as J
 from trailhead.functions.text import non_empty
 from trailhead.functions.time import parse_rfc3339
+from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, always, classify, fixed, put
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
 
 BANK = "mercury"
 WALLET = "coinbase"
 
+@session_cached
+def bank_emit() -> list[Emit]:
+    """The feed's one event shape (built once per session)."""
+    c = F.col
+    v = F.col("_rec")
+    return [Emit("cloud_other", [
+        fixed("amount", c("amount")), always("currency", "USD"), put("kind", c("kind")),
+        always("direction", c("direction")), put("counterparty", c("counterparty")),
+        put("status_reason", J.jstr(v, "reasonForFailure")),
+        put("merchant_category", J.jstr(v, ["merchant", "category"])),
+        put("merchant_category_code", J.jstr(v, ["merchant", "categoryCode"])),
+        put("status", c("status")), put("note", J.jstr(v, "note")), put("external_memo", J.jstr(v, "externalMemo")),
+        put("bank_description", J.jstr(v, "bankDescription")), put("dashboard_link", J.jstr(v, "dashboardLink")),
+        put("check_number", J.jstr(v, "checkNumber")), put("tracking_number", J.jstr(v, "trackingNumber")),
+    ])]
+
+
+@session_cached
+def wallet_emit() -> list[Emit]:
+    """The feed's one event shape (built once per session)."""
+    c = F.col
+    return [Emit("cloud_other", [
+        put("tx_type", c("tx_type")), put("amount", c("amount")), put("currency", c("tx_currency")),
+        put("native_amount", c("native_amount")), put("native_currency", c("native_currency")),
+        put("status", c("status")), put("to_address", non_empty(c("to_address"), c("to_resource"))),
+        put("from", non_empty(c("from_id"), c("from_resource"))), put("network_hash", c("network_hash")),
+        put("title", c("details_title")), put("subtitle", c("details_subtitle")),
+    ])]
+
+
 
 def account_table(accounts: DataFrame) -> DataFrame:
     """Listed accounts: ``source``, ``account_id``, ``currency`` and ``balance`` (text).
@@ -86,17 +117,8 @@ def normalize_mercury(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     c = F.col
     direction = F.when(c("amount") < 0, F.lit("outgoing")).otherwise(F.lit("incoming"))
     staged = staged.withColumn("direction", direction)
-    emit = Emit("cloud_other", [
-        fixed("amount", c("amount")), always("currency", "USD"), put("kind", c("kind")),
-        always("direction", c("direction")), put("counterparty", c("counterparty")),
-        put("status_reason", J.jstr(v, "reasonForFailure")),
-        put("merchant_category", J.jstr(v, ["merchant", "category"])),
-        put("merchant_category_code", J.jstr(v, ["merchant", "categoryCode"])),
-        put("status", c("status")), put("note", J.jstr(v, "note")), put("external_memo", J.jstr(v, "externalMemo")),
-        put("bank_description", J.jstr(v, "bankDescription")), put("dashboard_link", J.jstr(v, "dashboardLink")),
-        put("check_number", J.jstr(v, "checkNumber")), put("tracking_number", J.jstr(v, "trackingNumber")),
-    ])
-    classified = classify(staged, [], [emit])
+    emit = bank_emit()
+    classified = classify(staged, [], emit)
     org = c("account_id")
     seed = seed_or("mercury:", c("tx_id"), seed_text("mercury:", org, ":", c("record")))
     return finish_events(
@@ -159,14 +181,8 @@ def normalize_coinbase(txns: DataFrame, wallets: DataFrame) -> DataFrame:
         non_empty(c("details_subtitle"), c("from_id"), c("from_resource")),
         F.concat(F.lit("coinbase:"), F.coalesce(c("wallet_currency"), F.lit(""))),
     )
-    emit = Emit("cloud_other", [
-        put("tx_type", c("tx_type")), put("amount", c("amount")), put("currency", c("tx_currency")),
-        put("native_amount", c("native_amount")), put("native_currency", c("native_currency")),
-        put("status", c("status")), put("to_address", non_empty(c("to_address"), c("to_resource"))),
-        put("from", non_empty(c("from_id"), c("from_resource"))), put("network_hash", c("network_hash")),
-        put("title", c("details_title")), put("subtitle", c("details_subtitle")),
-    ])
-    classified = classify(staged, [], [emit])
+    emit = wallet_emit()
+    classified = classify(staged, [], emit)
     org = c("account_id")
     seed = seed_or("coinbase:", c("tx_id"), seed_text("coinbase:", org, ":", c("tx_type"), ":", c("record")))
     return finish_events(
