@@ -151,6 +151,61 @@ SELECT id, v.org AS org, v.finding_type AS finding_type, v.updated_at AS updated
 FROM (SELECT id, arg_max(v, (landed_at, updated_at)) AS v FROM ({FINDING_VERSIONS_SQL}) v GROUP BY id)
 """
 
+# The audit-trail event type of an archive entry, by the ordered AWS rules (names compared exactly).
+_AWS_TYPE = """
+CASE
+  WHEN op = 'ConsoleLogin' THEN CASE lower(console) WHEN 'failure' THEN 'login_failure'
+                                                    WHEN 'success' THEN 'login_success' ELSE 'login' END
+  WHEN op IN ('AddUserToGroup', 'AddRoleToInstanceProfile', 'AttachRolePolicy') THEN 'role_assignment'
+  WHEN op IN ('AttachUserPolicy', 'AttachGroupPolicy', 'PutUserPolicy', 'PutGroupPolicy', 'PutRolePolicy')
+    THEN 'iam_policy_attach'
+  WHEN op IN ('CreatePolicy', 'CreatePolicyVersion') THEN 'iam_policy_create'
+  WHEN op IN ('UpdateRole', 'PutRolePermissionsBoundary', 'CreateRole') THEN 'iam_role_modify'
+  WHEN op = 'CreateAccessKey' THEN 'admin_action'
+  WHEN op IN ('DeleteTrail', 'StopLogging') THEN 'cloudtrail_stop'
+  WHEN op IN ('DeleteBucket', 'PutBucketLogging') THEN 'log_bucket_delete'
+  WHEN op IN ('AuthorizeSecurityGroupIngress', 'AuthorizeSecurityGroupEgress', 'RevokeSecurityGroupIngress',
+              'RevokeSecurityGroupEgress', 'CreateSecurityGroup', 'DeleteSecurityGroup',
+              'ModifyNetworkInterfaceAttribute') THEN 'security_group_modify'
+  WHEN op IN ('DeactivateMFADevice', 'DeleteVirtualMFADevice') THEN 'mfa_disabled'
+  WHEN op IN ('PutBucketPolicy', 'PutBucketAcl') THEN 'config_change'
+  WHEN op = 'GetObject' THEN 'object_get'
+  WHEN op IN ('ListObjects', 'ListObjectsV2') THEN 'list_objects'
+  WHEN op IN ('GetSecretValue', 'DescribeSecret') THEN 'secret_access'
+  WHEN op = 'CreateUser' THEN 'user_created'
+  WHEN op IN ('AssumeRole', 'AssumeRoleWithSAML', 'AssumeRoleWithWebIdentity') THEN
+    CASE WHEN role_account <> '' AND coalesce(recipient, '') <> '' AND role_account <> recipient
+         THEN 'trust_added' ELSE 'role_assignment' END
+  WHEN op IN ('UpdateSAMLProvider', 'CreateSAMLProvider') THEN 'federation_settings_update'
+  WHEN op = 'UpdateAccountPasswordPolicy' THEN 'setting_update'
+  WHEN op IN ('LookupEvents', 'GetTrailStatus') THEN 'api_request'
+  ELSE 'cloud_other'
+END
+"""
+
+ARCHIVE_TYPE_COUNTS_SQL = f"""
+WITH entries AS (
+  SELECT file_modified, record, regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account FROM trail_records
+  WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}')
+), fields AS (
+  SELECT file_modified, account,
+         {s('record', '$.eventID')} AS event_id,
+         {_ts(s('record', '$.eventTime'))} AS ts,
+         coalesce({s('record', '$.eventName')}, '') AS op,
+         {s('record', '$.responseElements.ConsoleLogin')} AS console,
+         {s('record', '$.recipientAccountId')} AS recipient,
+         coalesce(split_part({s('record', '$.requestParameters.roleArn')}, ':', 5), '') AS role_account
+  FROM entries
+), typed AS (
+  SELECT event_id, file_modified, ts, coalesce(nullif(recipient, ''), account) AS org, {_AWS_TYPE} AS type
+  FROM fields
+), firsts AS (
+  SELECT event_id, arg_min(struct_pack(org := org, type := type, ts := ts), (file_modified, ts)) AS e
+  FROM typed GROUP BY event_id
+)
+SELECT e.org AS org, e.type AS type, count(*) AS n, max(e.ts) AS last_ts FROM firsts GROUP BY ALL
+"""
+
 ORACLES: dict[str, str] = {
     "enrich_alarms": ALARM_ENRICHMENT_SQL,
     "attach_accounts": ACCOUNT_TRANSACTIONS_SQL,
@@ -163,4 +218,5 @@ ORACLES: dict[str, str] = {
     "blob_high_water": NEXT_BLOB_MARKS_SQL,
     "latest_finding_state": LATEST_FINDING_STATE_SQL,
     "guardduty_finding_ingest": FINDING_EVENTS_SQL,
+    "account_type_summary": ARCHIVE_TYPE_COUNTS_SQL,
 }

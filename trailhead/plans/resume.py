@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -79,12 +80,16 @@ def run_incremental(spark: SparkSession, source: str, landed: DataFrame, out: st
     floors = resolve_floors(scopes, mine, since)
     secs = int(overlap.total_seconds())
     floors = floors.withColumn("floor", F.col("floor") - F.expr(f"make_dt_interval(0, 0, 0, {secs})"))
-    batch = filter_since(events, floors)
-    stored = stored_events(spark, out)
-    seen = None if stored is None else stored.where(F.col("source") == source).select("id")
-    appended = dedupe_events(batch, seen=seen)
-    next_marks = event_high_water(batch, mine)
-    return _publish(spark, out, run_id, appended, next_marks)
+    # The batch feeds both the appended rows and the next marks; keeping it for the run parses it once.
+    batch = filter_since(events, floors).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = stored_events(spark, out)
+        seen = None if stored is None else stored.where(F.col("source") == source).select("id")
+        appended = dedupe_events(batch, seen=seen)
+        next_marks = event_high_water(batch, mine)
+        return _publish(spark, out, run_id, appended, next_marks)
+    finally:
+        batch.unpersist()
 
 
 def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=None, late_days: int = 7,
