@@ -206,6 +206,114 @@ WITH entries AS (
 SELECT e.org AS org, e.type AS type, count(*) AS n, max(e.ts) AS last_ts FROM firsts GROUP BY ALL
 """
 
+CROSS_ACCOUNT_TRUST_SQL = f"""
+WITH entries AS (
+  SELECT file_modified, record, regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account FROM trail_records
+  WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}')
+), fields AS (
+  SELECT file_modified, account, {s('record', '$.eventID')} AS event_id, {_ts(s('record', '$.eventTime'))} AS ts,
+         coalesce({s('record', '$.eventName')}, '') AS op, {s('record', '$.recipientAccountId')} AS recipient,
+         coalesce(split_part({s('record', '$.requestParameters.roleArn')}, ':', 5), '') AS role_account
+  FROM entries
+), firsts AS (
+  SELECT event_id, arg_min(struct_pack(org := coalesce(nullif(recipient, ''), account), op := op,
+                                       recipient := recipient, role_account := role_account, ts := ts),
+                           (file_modified, ts)) AS e
+  FROM fields GROUP BY event_id
+)
+SELECT e.org AS org, e.role_account AS target_account, count(*) AS n, min(e.ts) AS first_ts, max(e.ts) AS last_ts
+FROM firsts
+WHERE e.op IN ('AssumeRole', 'AssumeRoleWithSAML', 'AssumeRoleWithWebIdentity')
+  AND e.role_account <> '' AND coalesce(e.recipient, '') <> '' AND e.role_account <> e.recipient
+GROUP BY ALL
+"""
+
+FINDING_ORDER_SQL = f"""
+SELECT row_number() OVER (ORDER BY timestamp, id) AS rank, id, timestamp FROM ({FINDING_EVENTS_SQL})
+"""
+
+FIRST_FINDING_ARRIVALS_SQL = f"""
+SELECT id, v.landed_at AS landed_at, v.timestamp AS timestamp
+FROM (SELECT id, arg_min(struct_pack(landed_at := landed_at, timestamp := timestamp), (landed_at, timestamp)) AS v
+      FROM ({FINDING_VERSIONS_SQL}) GROUP BY id)
+"""
+
+BANK_EVENTS_SQL = f"""
+WITH accounts AS (SELECT account_id FROM ledger_accounts WHERE source = 'mercury'),
+txns AS (
+  SELECT t.account_id, t.landed_at, t.record,
+         {s('t.record', '$.id')} AS tx_id,
+         coalesce({_ts(s('t.record', '$.postedAt'))}, {_ts(s('t.record', '$.createdAt'))}) AS ts,
+         CASE WHEN json_type(t.record, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(t.record, '$.amount') AS DOUBLE) ELSE 0.0 END AS amount,
+         coalesce({s('t.record', '$.counterpartyName')}, '') AS actor,
+         {s('t.record', '$.status')} AS status, {s('t.record', '$.kind')} AS kind
+  FROM ledger_txns t JOIN accounts a ON t.account_id = a.account_id
+  WHERE t.source = 'mercury' AND json_valid(t.record) AND starts_with(ltrim(t.record), '{{')
+), ided AS (
+  SELECT *, sha256(CASE WHEN coalesce(tx_id, '') <> '' THEN 'mercury:' || tx_id
+                        ELSE 'mercury:' || account_id || ':' || record END) AS id
+  FROM txns WHERE ts IS NOT NULL
+)
+SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.amount AS amount,
+       CASE WHEN v.amount < 0 THEN 'outgoing' ELSE 'incoming' END AS direction, v.status AS status, v.kind AS kind
+FROM (SELECT id, arg_min(struct_pack(org := account_id, actor := actor, timestamp := ts, amount := amount,
+                                     status := status, kind := kind), (landed_at, ts, actor, account_id)) AS v
+      FROM ided GROUP BY id)
+"""
+
+WALLET_EVENTS_SQL = f"""
+WITH wallets AS (
+  SELECT account_id, coalesce({s('record', '$.currency')}, {s('record', '$.currency.code')}) AS currency
+  FROM ledger_accounts WHERE source = 'coinbase' AND coalesce({s('record', '$.id')}, '') <> ''
+), txns AS (
+  SELECT t.account_id, t.landed_at, t.record, w.currency AS wallet_currency,
+         {s('t.record', '$.id')} AS tx_id, {s('t.record', '$.type')} AS tx_type,
+         {s('t.record', '$.status')} AS status,
+         {s('t.record', '$.amount.amount')} AS amount, {s('t.record', '$.amount.currency')} AS currency,
+         {s('t.record', '$.native_amount.amount')} AS native_amount,
+         {_ts(s('t.record', '$.created_at'))} AS ts,
+         nullif({s('t.record', '$.to.address')}, '') AS to_address,
+         nullif({s('t.record', '$.to.resource')}, '') AS to_resource,
+         nullif({s('t.record', '$.details.subtitle')}, '') AS subtitle,
+         nullif({s('t.record', '$.from.id')}, '') AS from_id,
+         nullif({s('t.record', '$.from.resource')}, '') AS from_resource
+  FROM ledger_txns t JOIN wallets w ON t.account_id = w.account_id
+  WHERE t.source = 'coinbase' AND json_valid(t.record) AND starts_with(ltrim(t.record), '{{')
+), ided AS (
+  SELECT *,
+         sha256(CASE WHEN coalesce(tx_id, '') <> '' THEN 'coinbase:' || tx_id
+                     ELSE 'coinbase:' || account_id || ':' || coalesce(tx_type, '') || ':' || record END) AS id,
+         coalesce(CASE WHEN tx_type = 'send' THEN coalesce(to_address, to_resource) END,
+                  subtitle, from_id, from_resource, 'coinbase:' || coalesce(wallet_currency, '')) AS actor
+  FROM txns WHERE ts IS NOT NULL
+)
+SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.tx_type AS tx_type, v.amount AS amount,
+       v.currency AS currency, v.native_amount AS native_amount, v.status AS status
+FROM (SELECT id, arg_min(struct_pack(org := account_id, actor := actor, timestamp := ts, tx_type := tx_type,
+                                     amount := amount, currency := currency, native_amount := native_amount,
+                                     status := status), (landed_at, ts, actor, account_id)) AS v
+      FROM ided GROUP BY id)
+"""
+
+_ZONELESS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+
+
+def _stamp(feed: str, table: str, scope: str, text: str, path: str, zoneless: bool = False) -> str:
+    t = s(text, path)
+    if zoneless:
+        t = f"(CASE WHEN regexp_matches({t}, '{_ZONELESS}') THEN {t} || 'Z' ELSE {t} END)"
+    return (f"SELECT '{feed}' AS feed, {scope} AS scope, count({_ts(t)}) AS reliable, "
+            f"count(*) - count({_ts(t)}) AS unreliable, max({_ts(t)}) AS max_ts FROM {table} GROUP BY ALL")
+
+
+EVENT_TIME_STAMPS_SQL = " UNION ALL ".join([
+    _stamp("okta", "okta_logs", "org_domain", "record", "$.published"),
+    _stamp("m365", "m365_records", "tenant_id", "record", "$.CreationTime", zoneless=True),
+    _stamp("azure", "azure_activity", "subscription_id", "record", "$.eventTimestamp"),
+    _stamp("gcp", "gcp_entries", "project_id", "entry", "$.timestamp"),
+])
+
 ORACLES: dict[str, str] = {
     "enrich_alarms": ALARM_ENRICHMENT_SQL,
     "attach_accounts": ACCOUNT_TRANSACTIONS_SQL,
@@ -219,4 +327,10 @@ ORACLES: dict[str, str] = {
     "latest_finding_state": LATEST_FINDING_STATE_SQL,
     "guardduty_finding_ingest": FINDING_EVENTS_SQL,
     "account_type_summary": ARCHIVE_TYPE_COUNTS_SQL,
+    "cross_account_trust": CROSS_ACCOUNT_TRUST_SQL,
+    "order_events": FINDING_ORDER_SQL,
+    "dedupe_events": FIRST_FINDING_ARRIVALS_SQL,
+    "mercury_ingest": BANK_EVENTS_SQL,
+    "coinbase_ingest": WALLET_EVENTS_SQL,
+    "stamp_event_time": EVENT_TIME_STAMPS_SQL,
 }
