@@ -147,3 +147,30 @@ def test_unnest_pages(spark):
          ("c", json.dumps({"value": "nope"})), ("d", json.dumps({"x": 3}))], "scope string, page string")
     out = sorted((r["scope"], r["pos"], json.loads(r["record"])["x"]) for r in read_api_pages(df, "azure").collect())
     assert out == [("a", 0, 1), ("a", 1, 2), ("d", 0, 3)]
+
+
+def test_daily_volume_matches_brute_force(spark, data_dir):
+    import collections
+    import os
+
+    from trailhead.plans import ingest, reports
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {(r["source"], r["day"]): (r["events"], r["actors"]) for r in reports.events_by_source_day(spark, folder).collect()}
+    counts = collections.Counter()
+    actors = collections.defaultdict(set)
+    for r in ingest.unified_events(spark, folder).collect():
+        key = (r["source"], r["timestamp"].date())
+        counts[key] += 1
+        actors[key].add(r["actor"])
+    assert got == {k: (counts[k], len(actors[k])) for k in counts}
+
+
+def test_landing_lag_covers_every_timed_feed(spark, data_dir):
+    import os
+
+    from trailhead.plans import reports
+
+    rows = reports.landing_lag_by_scope(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert {r["source"] for r in rows} >= {"aws", "azure", "gcp", "okta", "guardduty", "cloudwatch"}
+    assert all(r["events"] >= r["unreliable"] for r in rows)
