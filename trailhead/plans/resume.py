@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from trailhead.functions.time import as_of_col
 from trailhead.operators.marks import event_high_water, file_high_water, filter_since, resolve_floors
 from trailhead.operators.sets import dedupe_events
-from trailhead.sources.archive import list_trail_files, read_trail_archive
+from trailhead.sources.archive import list_trail_files, read_trail_archive, select_trail_entries
 from trailhead.sources.azure import normalize_azure
 from trailhead.sources.cloudtrail import normalize_cloudtrail
 from trailhead.sources.gcp import normalize_gcp
@@ -110,9 +110,10 @@ def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=No
         first = file_marks.agg(F.min("mark_ts")).first()[0]
         if first is not None:
             first = first - dt.timedelta(days=late_days)
-    manifest = list_trail_files(trail, as_of=as_of, since=first if first is not None else "0001-01-01T00:00:00Z",
-                                mark=file_marks)
-    entries = read_trail_archive(trail, manifest)
+    days_from = first if first is not None else "0001-01-01T00:00:00Z"
+    manifest = list_trail_files(trail, as_of=as_of, since=days_from, mark=file_marks)
+    entries = read_trail_archive(trail, selected=select_trail_entries(trail, as_of=as_of, since=days_from,
+                                                                      mark=file_marks))
     events = normalize_cloudtrail(entries, since=since, as_of=as_of)
     stored = stored_events(spark, out)
     seen = None if stored is None else stored.where(F.col("source") == "aws").select("id")

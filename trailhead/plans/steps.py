@@ -24,6 +24,7 @@ from trailhead.sources import okta as OK
 from trailhead.sources import security_log as SL
 from trailhead.sources.archive import list_trail_files as list_files
 from trailhead.sources.archive import read_trail_archive as read_archive
+from trailhead.sources.archive import select_trail_entries
 from trailhead.sources.cloudtrail import actor_of, path_account, trail_log_entries
 from trailhead.sources.ledger import select_wallets as pick_wallets
 from trailhead.sources.ledger import stage_coinbase, stage_mercury
@@ -57,8 +58,8 @@ def read_trail_archive(spark: SparkSession, folder: str, since=None, mark=None,
     trail = table(spark, folder, "trail_records")
     as_of = run_time(spark, folder, as_of, "trail_records")
     days_from = BACKFILL_SINCE if backfill and since is None and mark is None else since
-    manifest = list_files(trail, as_of=as_of, since=days_from, mark=mark)
-    return read_archive(trail, manifest, since=since).select(
+    selected = select_trail_entries(trail, as_of=as_of, since=days_from, mark=mark)
+    return read_archive(trail, since=since, selected=selected).select(
         "path", "pos", "account", "event_id", "event_time", "record"
     )
 

@@ -15,50 +15,68 @@ from trailhead.functions.time import as_of_col, parse_rfc3339, utc_day
 from trailhead.sources.cloudtrail import is_log_path, path_account, path_day, path_region
 
 
-def list_trail_files(trail: DataFrame, as_of, since=None, mark=None) -> DataFrame:
-    """Manifest of log files to read: ``path``, ``account``, ``region``, ``day``, ``file_modified``.
+def _select_files(frame: DataFrame, as_of, since=None, mark=None) -> DataFrame:
+    """Rows of ``frame`` (with ``account``, ``day`` and ``file_modified``) whose file the listing rule keeps.
 
     Days run from ``since``'s day, else the mark's day, else ``as_of``'s day, through ``as_of``'s day. With a
     mark, only files modified strictly after it are kept. ``mark`` is one time for every account, or a DataFrame
-    of ``(account, mark_ts)`` for per-account marks.
+    of ``(account, mark_ts)``: one row per account, joined by Spark's size-checked broadcast when small.
     """
-    files = (
-        trail.where(is_log_path(F.col("path")))
-        .groupBy("path")
-        .agg(F.max("file_modified").alias("file_modified"))
-        .select(
-            "path",
-            path_account(F.col("path")).alias("account"),
-            path_region(F.col("path")).alias("region"),
-            path_day(F.col("path")).alias("day"),
-            "file_modified",
-        )
-    )
     last_day = utc_day(as_of_col(as_of))
     if isinstance(mark, DataFrame):
-        files = files.join(mark.select("account", F.col("mark_ts").alias("_mark")), "account", "left")
+        frame = frame.join(mark.select("account", F.col("mark_ts").alias("_mark")), "account", "left")
         mark_col = F.col("_mark")
     else:
         mark_col = F.lit(None).cast("timestamp") if mark is None else as_of_col(mark)
-    if since is not None:
-        first_day = utc_day(as_of_col(since))
-    else:
-        first_day = F.coalesce(utc_day(mark_col), last_day)
+    first_day = utc_day(as_of_col(since)) if since is not None else F.coalesce(utc_day(mark_col), last_day)
     keep = (F.col("day") >= first_day) & (F.col("day") <= last_day)
     keep = keep & (mark_col.isNull() | (F.col("file_modified") > mark_col))
-    out = files.where(keep)
+    out = frame.where(keep)
     return out.drop("_mark") if "_mark" in out.columns else out
 
 
-def read_trail_archive(trail: DataFrame, manifest: DataFrame, since=None, fail_on_bad: bool = True) -> DataFrame:
-    """One row per entry of each manifest file: ``path``, ``pos``, ``account``, ``event_id``, ``event_time``,
+def _with_path_parts(df: DataFrame) -> DataFrame:
+    return df.withColumn("account", path_account(F.col("path"))).withColumn("region", path_region(F.col("path"))) \
+        .withColumn("day", path_day(F.col("path")))
+
+
+def list_trail_files(trail: DataFrame, as_of, since=None, mark=None) -> DataFrame:
+    """Manifest of log files to read: ``path``, ``account``, ``region``, ``day``, ``file_modified``.
+
+    Only the path and modification time are read, and each file's rows collapse on the map side.
+    """
+    files = (
+        trail.where(is_log_path(F.col("path")))
+        .groupBy("path")
+        .agg(F.max("file_modified").alias("file_modified"))
+    )
+    return _select_files(_with_path_parts(files), as_of, since, mark).select(
+        "path", "account", "region", "day", "file_modified"
+    )
+
+
+def select_trail_entries(trail: DataFrame, as_of, since=None, mark=None) -> DataFrame:
+    """Entries of the files :func:`list_trail_files` would list, selected row by row.
+
+    The listing rule is applied as predicates on each entry's path and modification time (and a join with the
+    small per-account mark table), so reading never joins the archive with its own file manifest.
+    """
+    logs = _with_path_parts(trail.where(is_log_path(F.col("path"))))
+    return _select_files(logs, as_of, since, mark).drop("region", "day")
+
+
+def read_trail_archive(trail: DataFrame, manifest: DataFrame | None = None, since=None, fail_on_bad: bool = True,
+                       selected: DataFrame | None = None) -> DataFrame:
+    """One row per entry of each selected file: ``path``, ``pos``, ``account``, ``event_id``, ``event_time``,
     ``record`` and ``file_modified``.
 
-    A file landed twice gives its entries once. Entries whose ``eventTime`` is before ``since`` are dropped;
-    entries without a time are kept. An entry that is not a JSON object fails the job.
+    Files are those of ``manifest`` (a semi join), or the entries come already ``selected`` by
+    :func:`select_trail_entries`. A file landed twice gives its entries once. Entries whose ``eventTime`` is
+    before ``since`` are dropped; entries without a time are kept. An entry that is not a JSON object fails the
+    job.
     """
-    files = manifest.select("path")
-    entries = trail.join(files, "path", "left_semi").groupBy("path", "pos").agg(
+    rows = selected if selected is not None else trail.join(manifest.select("path"), "path", "left_semi")
+    entries = rows.groupBy("path", "pos").agg(
         F.min_by(F.struct("record", "file_modified"), F.col("file_modified")).alias("_e")
     ).select("path", "pos", "_e.record", "_e.file_modified")
     v = J.parse_object(F.col("record"))
