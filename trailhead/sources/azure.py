@@ -48,7 +48,8 @@ def _field_columns() -> list[Column]:
         "az_R": J.jstr(v, "resourceId"),
         "b_exists": bc.isNotNull(),
         "b_workspace": J.jstr(bc, "workspaceId"),
-        "b_logs": J.jarr(bc, "logs"),
+        "b_logs_n": F.size(J.jarr(bc, "logs")),
+        "b_any_enabled": F.exists(J.jarr(bc, "logs"), lambda x: F.coalesce(J.jbool(x, "enabled"), F.lit(False))),
         "b_local_auth": J.jbool(bc, "disableLocalAuth"),
         "b_role_name": J.jstr(bc, "roleDefinitionName"),
         "b_role_id": J.jstr(bc, "roleDefinitionId"),
@@ -94,10 +95,11 @@ def rules() -> list[Rule]:
     def desc(text):
         return put("change_description", text)
 
-    logs = c("b_logs")
-    any_enabled = F.exists(logs, lambda x: F.coalesce(J.jbool(x, "enabled"), F.lit(False)))
+    # Array tests are computed with the fields, so the rule projection stays free of higher-order functions
+    # and runs inside whole-stage code generation.
     blinded = c("b_exists") & (
-        (F.coalesce(c("b_workspace"), F.lit("")) == "") | ((F.size(logs) > 0) & ~F.coalesce(any_enabled, F.lit(False)))
+        (F.coalesce(c("b_workspace"), F.lit("")) == "")
+        | ((F.coalesce(c("b_logs_n"), F.lit(0)) > 0) & ~F.coalesce(c("b_any_enabled"), F.lit(False)))
     )
     z13_type = F.when(F.coalesce(blinded, F.lit(False)), "audit_log_disabled").otherwise("config_change")
     z13_desc = F.when(

@@ -59,7 +59,11 @@ def _field_columns() -> list[Column]:
         "g_q_json": J.jtext(qc),
         "g_role_json": J.jtext(J.node(qc, "role")),
         "g_policy_json": J.jtext(J.node(qc, "policy")),
-        "g_bindings": bindings,
+        "g_role_list": F.array_join(
+            F.filter(_binding_roles(bindings), lambda r: F.coalesce(r, F.lit("")) != ""), ","
+        ),
+        "g_priv_n": F.size(F.filter(bindings, lambda b: _privileged(J.jstr(b, "role")))),
+        "g_priv_first": F.try_element_at(F.filter(bindings, lambda b: _privileged(J.jstr(b, "role"))), F.lit(1)),
         "g_bindings_json": J.jtext(J.node(qc, ["policy", "bindings"])),
         "q_role": J.jstr(qc, "role"),
         "q_role_name": J.jstr(qc, ["role", "name"]),
@@ -111,14 +115,13 @@ def rules() -> list[Rule]:
     res3 = put_many(["target", "resource", "resource_id"], R)
     name = put("resource_name", R)
 
-    bindings = c("g_bindings")
-    roles = _binding_roles(bindings)
-    role_list = F.array_join(F.filter(roles, lambda r: F.coalesce(r, F.lit("")) != ""), ",")
-    priv = F.filter(bindings, lambda b: _privileged(J.jstr(b, "role")))
-    first_priv = F.try_element_at(priv, F.lit(1))
+    # Binding lists are reduced with the fields, so the rule projection stays free of higher-order functions
+    # and runs inside whole-stage code generation.
+    role_list = c("g_role_list")
+    first_priv = c("g_priv_first")
     priv_role = J.jstr(first_priv, "role")
     priv_member = _strip_member(J.jstr(first_priv, ["members", 0]))
-    has_priv = F.coalesce(F.size(priv) > 0, F.lit(False))
+    has_priv = F.coalesce(c("g_priv_n") > 0, F.lit(False))
 
     def desc(t):
         return put("change_description", t)
