@@ -67,3 +67,23 @@ def test_blob_window_with_current_and_stale_marks(spark):
     assert sorted(r["seq"] for r in picked.collect()) == [5, 6]
     nxt = {r["content_type"]: r["content_id"] for r in blob_high_water(picked, marks).collect()}
     assert nxt == {"Audit.Exchange": "x5", "Audit.General": "g1"}
+
+
+def test_findings_resume_strictly_after_their_mark(spark, tmp_path):
+    import json
+
+    from trailhead.plans.resume import run_incremental
+
+    def finding(i, updated):
+        return ("d1", T(2024, 3, 5, i), json.dumps({"Id": f"f{i}", "AccountId": "1", "UpdatedAt": updated}))
+
+    schema = "detector_id string, landed_at timestamp, finding string"
+    first = spark.createDataFrame([finding(1, "2024-03-05T01:00:00Z")], schema)
+    out = str(tmp_path)
+    a = run_incremental(spark, "guardduty", first, out, as_of="2024-03-06T00:00:00Z")
+    assert a.count() == 1
+    again = spark.createDataFrame([finding(1, "2024-03-05T01:00:00Z"), finding(2, "2024-03-05T01:00:00Z"),
+                                   finding(3, "2024-03-05T02:00:00Z")], schema)
+    b = run_incremental(spark, "guardduty", again, out, as_of="2024-03-06T00:00:00Z")
+    # f2 sits exactly at the stored mark and is dropped; f1 is already stored; only f3 is new.
+    assert [r["timestamp"] for r in b.collect()] == [T(2024, 3, 5, 2)]

@@ -23,6 +23,7 @@ from trailhead.sources.archive import list_trail_files, read_trail_archive, sele
 from trailhead.sources.azure import normalize_azure
 from trailhead.sources.cloudtrail import normalize_cloudtrail
 from trailhead.sources.gcp import normalize_gcp
+from trailhead.sources.guardduty import normalize_guardduty
 from trailhead.sources.ledger import normalize_coinbase, normalize_mercury, select_wallets
 from trailhead.sources.okta import normalize_okta
 
@@ -56,21 +57,24 @@ def _publish(spark: SparkSession, out: str, run_id: str, appended: DataFrame, ma
     return written
 
 
+# Feeds with one landed table, their normalization job and the landed column that names a record's scope.
 NORMALIZERS = {
     "okta": lambda df, as_of: normalize_okta(df, as_of=as_of),
     "azure": lambda df, as_of: normalize_azure(df, as_of=as_of),
     "gcp": lambda df, as_of: normalize_gcp(df, as_of=as_of),
+    "guardduty": lambda df, as_of: normalize_guardduty(df, as_of=as_of),
 }
-SCOPE_COLUMN = {"okta": "org_domain", "azure": "subscription_id", "gcp": "project_id"}
+SCOPE_COLUMN = {"okta": "org_domain", "azure": "subscription_id", "gcp": "project_id", "guardduty": "detector_id"}
 
 
 def run_incremental(spark: SparkSession, source: str, landed: DataFrame, out: str, as_of, since=None,
                     overlap: dt.timedelta = dt.timedelta(0), run_id: str | None = None) -> DataFrame:
-    """One resumable batch of an audit feed; returns the rows it appended.
+    """One resumable batch of a single-table feed; returns the rows it appended.
 
-    The floor per scope is the later of ``since`` and the published mark (inclusive), less ``overlap``. Rows at or
-    after the floor, or with an unreliable time, are normalized; ids already stored or earlier in the batch are
-    dropped. The next mark per scope is the latest reliable time of the batch's rows, kept when there is none.
+    The floor per scope follows the feed's resume rule (the later of ``since`` and the published mark, inclusive,
+    for the audit feeds; strictly after the mark for findings), less ``overlap``. Rows past the floor, or with an
+    unreliable time, are normalized; ids already stored or earlier in the batch are dropped. The next mark per
+    scope is the latest reliable time of the batch's rows, kept when there is none.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     events = NORMALIZERS[source](landed, as_of)
