@@ -38,3 +38,24 @@ def test_unreadable_log_file_fails(spark, tmp_path):
     put(root, "AWSLogs/123456789012/CloudTrail/us-east-1/2024/03/05/bad.json.gz", '{"Records": "truncated')
     with pytest.raises(Exception):
         read_archive_files(spark, root).collect()
+
+
+def test_file_stream_takes_late_files_once(spark, tmp_path):
+    from trailhead.streaming.archive import stream_archive_files, streamed_events
+
+    land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def log(day, name, ids):
+        recs = [{"eventID": i, "eventTime": f"2024-03-{day:02d}T10:00:00Z", "eventName": "ListObjects"} for i in ids]
+        put(land, f"AWSLogs/123456789012/CloudTrail/us-east-1/2024/03/{day:02d}/{name}.json.gz",
+            json.dumps({"Records": recs}))
+
+    log(5, "a", ["e1", "e2"])
+    log(6, "b", ["e3"])
+    stream_archive_files(spark, land, out, ck).awaitTermination()
+    # A late file in an old day folder, re-delivering e2 and adding e4.
+    log(5, "late", ["e2", "e4"])
+    stream_archive_files(spark, land, out, ck).awaitTermination()
+    stream_archive_files(spark, land, out, ck).awaitTermination()
+    ids = [r["id"] for r in streamed_events(spark, out).collect()]
+    assert len(ids) == len(set(ids)) == 4

@@ -104,29 +104,41 @@ def read_trail_archive(trail: DataFrame, manifest: DataFrame | None = None, sinc
 _KEY_IN_PATH = r"(AWSLogs/(o-[^/]+/)?[0-9]{12}/CloudTrail/[^/]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]+\.json\.gz)$"
 
 
-def read_archive_files(spark, root: str, fail_on_bad: bool = True) -> DataFrame:
-    """Entries of the gzipped log files under ``root``, in the landed-table shape: ``path`` (the object key),
-    ``file_modified``, ``pos`` and ``record`` (one JSON object per entry of the file's ``Records`` array).
+def archive_rows(files: DataFrame, fail_on_bad: bool = True) -> DataFrame:
+    """Whole log files (``_full`` path, ``file_modified``, ``value`` text) to entries in the landed-table shape.
 
-    Files are listed recursively and kept by their path before any is opened, so digest and insight folders are
-    never read. Each file is one task (gzip does not split); a log file that is not JSON with a ``Records`` array
-    fails the job.
+    Files outside log folders are dropped by their path before their text is parsed.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    meta = files.select(
-        F.col("_metadata.file_path").alias("_full"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-        "value",
-    ).where(F.col("_full").rlike(_KEY_IN_PATH))
+    logs = files.where(F.col("_full").rlike(_KEY_IN_PATH))
     doc = F.try_parse_json(F.col("value"))
     records = F.try_variant_get(doc, "$.Records", "array<variant>")
     checked = records
     if fail_on_bad:
         checked = F.when(records.isNull(), F.raise_error(F.lit("archive log file is not JSON with a Records array")))\
             .otherwise(records)
-    parsed = meta.select(
+    parsed = logs.select(
         F.regexp_extract("_full", _KEY_IN_PATH, 1).alias("path"), "file_modified", checked.alias("_records")
     )
     return parsed.select("path", "file_modified", F.posexplode("_records").alias("pos", "_r")).select(
         "path", "file_modified", F.col("pos").cast("int").alias("pos"), F.to_json("_r").alias("record")
     )
+
+
+def whole_files(reader, root: str) -> DataFrame:
+    """Every file under ``root`` as one row of text with its path and modification time (batch or stream)."""
+    files = reader.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("_full"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        "value",
+    )
+
+
+def read_archive_files(spark, root: str, fail_on_bad: bool = True) -> DataFrame:
+    """Entries of the gzipped log files under ``root``, in the landed-table shape: ``path`` (the object key),
+    ``file_modified``, ``pos`` and ``record`` (one JSON object per entry of the file's ``Records`` array).
+
+    The path filter on the file metadata prunes the listing, so digest and insight folders are never read. Each
+    file is one task (gzip does not split); a log file that is not JSON with a ``Records`` array fails the job.
+    """
+    return archive_rows(whole_files(spark.read, root), fail_on_bad)

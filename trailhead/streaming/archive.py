@@ -61,3 +61,20 @@ def stream_archive(spark: SparkSession, landing: str, out: str, checkpoint: str,
 def streamed_events(spark: SparkSession, out: str) -> DataFrame:
     """Every event the stream has written so far."""
     return spark.read.parquet(f"{out}/events").drop("batch", "day")
+
+
+def stream_archive_files(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int = 100,
+                         available_now: bool = True):
+    """Start the archive stream straight from a tree of gzipped log files under ``root``.
+
+    Each micro-batch turns its new files into entries (log folders only) and then runs the same job as
+    :func:`stream_archive`. A late file in an old day folder is a new file like any other, so it is picked up.
+    """
+    from trailhead.sources.archive import archive_rows, whole_files
+
+    files = whole_files(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), root)
+    write = _batch_writer(out)
+    writer = files.writeStream.foreachBatch(lambda batch, batch_id: write(archive_rows(batch), batch_id))
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
