@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailhead.operators.sets import dedupe_events
 from trailhead.session import new_run_dir, prepare
@@ -34,7 +33,3 @@ def one_per_id(events: DataFrame, keep: str = "first") -> DataFrame:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the session's shared checkpoint folder."""
     return new_run_dir(spark, job)
-
-
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.to_date("timestamp"))
