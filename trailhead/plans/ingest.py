@@ -25,6 +25,7 @@ from trailhead.sources.m365 import AUDIT_CONTENT_TYPES, normalize_m365
 from trailhead.sources.okta import normalize_okta
 from trailhead.sources.registry import normalize_registry
 from trailhead.sources.security_log import normalize_security_log
+from trailhead.plans.sql_text import FINDING_VERSIONS_SQL, sql_string, sql_time
 
 EVENT_COLUMNS = ["id", "source", "type", "actor", "timestamp", "org", "payload"]
 
@@ -278,3 +279,72 @@ def events_jsonl_roundtrip(spark: SparkSession, folder: str, as_of=None) -> Data
     out = run_folder(spark, "events_jsonl")
     write_events(okta_events(spark, folder, as_of=as_of), f"{out}/lines")
     return read_events(spark, f"{out}/lines")
+
+
+# DuckDB statements of this module's results, used by the tests.
+FINDING_EVENTS_SQL = f"""
+SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.finding_type AS finding_type,
+       v.severity AS severity,
+       CASE WHEN v.severity >= 7 THEN 'high' WHEN v.severity >= 4 THEN 'medium'
+            WHEN v.severity IS NOT NULL THEN 'low' END AS severity_label,
+       v.archived AS archived, v.count AS count
+FROM (SELECT id, arg_min(v, (landed_at, timestamp)) AS v FROM ({FINDING_VERSIONS_SQL}) v GROUP BY id)
+"""
+
+BANK_EVENTS_SQL = f"""
+WITH accounts AS (SELECT account_id FROM ledger_accounts WHERE source = 'mercury'),
+txns AS (
+  SELECT t.account_id, t.landed_at, t.record,
+         {sql_string('t.record', '$.id')} AS tx_id,
+         coalesce({sql_time(sql_string('t.record', '$.postedAt'))}, {sql_time(sql_string('t.record', '$.createdAt'))}) AS ts,
+         CASE WHEN json_type(t.record, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(t.record, '$.amount') AS DOUBLE) ELSE 0.0 END AS amount,
+         coalesce({sql_string('t.record', '$.counterpartyName')}, '') AS actor,
+         {sql_string('t.record', '$.status')} AS status, {sql_string('t.record', '$.kind')} AS kind
+  FROM ledger_txns t JOIN accounts a ON t.account_id = a.account_id
+  WHERE t.source = 'mercury' AND json_valid(t.record) AND starts_with(ltrim(t.record), '{{')
+), ided AS (
+  SELECT *, sha256(CASE WHEN coalesce(tx_id, '') <> '' THEN 'mercury:' || tx_id
+                        ELSE 'mercury:' || account_id || ':' || record END) AS id
+  FROM txns WHERE ts IS NOT NULL
+)
+SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.amount AS amount,
+       CASE WHEN v.amount < 0 THEN 'outgoing' ELSE 'incoming' END AS direction, v.status AS status, v.kind AS kind
+FROM (SELECT id, arg_min(struct_pack(org := account_id, actor := actor, timestamp := ts, amount := amount,
+                                     status := status, kind := kind), (landed_at, ts, actor, account_id)) AS v
+      FROM ided GROUP BY id)
+"""
+
+WALLET_EVENTS_SQL = f"""
+WITH wallets AS (
+  SELECT account_id, coalesce({sql_string('record', '$.currency')}, {sql_string('record', '$.currency.code')}) AS currency
+  FROM ledger_accounts WHERE source = 'coinbase' AND coalesce({sql_string('record', '$.id')}, '') <> ''
+), txns AS (
+  SELECT t.account_id, t.landed_at, t.record, w.currency AS wallet_currency,
+         {sql_string('t.record', '$.id')} AS tx_id, {sql_string('t.record', '$.type')} AS tx_type,
+         {sql_string('t.record', '$.status')} AS status,
+         {sql_string('t.record', '$.amount.amount')} AS amount, {sql_string('t.record', '$.amount.currency')} AS currency,
+         {sql_string('t.record', '$.native_amount.amount')} AS native_amount,
+         {sql_time(sql_string('t.record', '$.created_at'))} AS ts,
+         nullif({sql_string('t.record', '$.to.address')}, '') AS to_address,
+         nullif({sql_string('t.record', '$.to.resource')}, '') AS to_resource,
+         nullif({sql_string('t.record', '$.details.subtitle')}, '') AS subtitle,
+         nullif({sql_string('t.record', '$.from.id')}, '') AS from_id,
+         nullif({sql_string('t.record', '$.from.resource')}, '') AS from_resource
+  FROM ledger_txns t JOIN wallets w ON t.account_id = w.account_id
+  WHERE t.source = 'coinbase' AND json_valid(t.record) AND starts_with(ltrim(t.record), '{{')
+), ided AS (
+  SELECT *,
+         sha256(CASE WHEN coalesce(tx_id, '') <> '' THEN 'coinbase:' || tx_id
+                     ELSE 'coinbase:' || account_id || ':' || coalesce(tx_type, '') || ':' || record END) AS id,
+         coalesce(CASE WHEN tx_type = 'send' THEN coalesce(to_address, to_resource) END,
+                  subtitle, from_id, from_resource, 'coinbase:' || coalesce(wallet_currency, '')) AS actor
+  FROM txns WHERE ts IS NOT NULL
+)
+SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.tx_type AS tx_type, v.amount AS amount,
+       v.currency AS currency, v.native_amount AS native_amount, v.status AS status
+FROM (SELECT id, arg_min(struct_pack(org := account_id, actor := actor, timestamp := ts, tx_type := tx_type,
+                                     amount := amount, currency := currency, native_amount := native_amount,
+                                     status := status), (landed_at, ts, actor, account_id)) AS v
+      FROM ided GROUP BY id)
+"""

@@ -1,318 +1,25 @@
-"""DuckDB statements that state what some jobs return, over the landed tables registered as views by name.
-
-Each is an independent restatement of a job's result (named for what it computes) that the tests compare with
-the Spark job at small scale. A string field counts only when the JSON value is a string, as in the jobs.
-"""
-
-# A JSON text field, only when it is a JSON string.
-_S = "(CASE WHEN json_valid({t}) AND json_type({t}, '{p}') = 'VARCHAR' THEN json_extract_string({t}, '{p}') END)"
-
-
-def s(text: str, path: str) -> str:
-    return _S.format(t=text, p=path)
-
-
-TRAIL_LOG_REGEX = r"^AWSLogs/(o-[^/]+/)?([0-9]{12})/CloudTrail/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+\.json\.gz$"
-
-ALARM_ENRICHMENT_SQL = f"""
-WITH defs AS (
-  SELECT region, {s('alarm', '$.AlarmName')} AS alarm_name, pos,
-         {s('alarm', '$.Namespace')} AS namespace, {s('alarm', '$.MetricName')} AS metric_name
-  FROM alarm_defs
-), best AS (
-  SELECT region, alarm_name, arg_max(namespace, pos) AS namespace, arg_max(metric_name, pos) AS metric_name
-  FROM defs WHERE coalesce(alarm_name, '') <> '' GROUP BY region, alarm_name
-), items AS (
-  SELECT region, {s('item', '$.AlarmName')} AS alarm_name FROM alarm_history
-)
-SELECT i.region, i.alarm_name, b.namespace, b.metric_name, count(*) AS n
-FROM items i LEFT JOIN best b ON i.region = b.region AND i.alarm_name = b.alarm_name
-GROUP BY ALL
-"""
-
-LISTED_ACCOUNTS_SQL = f"""
-SELECT account_id, source,
-       CASE WHEN source = 'mercury' THEN 'USD'
-            ELSE coalesce({s('record', '$.currency')}, {s('record', '$.currency.code')}) END AS currency,
-       {s('record', '$.balance.amount')} AS balance
-FROM ledger_accounts
-WHERE source <> 'coinbase' OR coalesce({s('record', '$.id')}, '') <> ''
-"""
-
-ACCOUNT_TRANSACTIONS_SQL = f"""
-WITH accounts AS ({LISTED_ACCOUNTS_SQL})
-SELECT a.account_id, a.source, a.currency, count(*) AS transactions
-FROM ledger_txns t JOIN accounts a ON t.source = a.source AND t.account_id = a.account_id
-GROUP BY ALL
-"""
-
-FUNDED_WALLETS_SQL = f"""
-WITH accounts AS ({LISTED_ACCOUNTS_SQL})
-SELECT account_id, currency FROM accounts
-WHERE source = 'coinbase' AND TRY_CAST(balance AS DOUBLE) IS NOT NULL AND TRY_CAST(balance AS DOUBLE) <> 0
-"""
-
-TRAIL_ACTORS_SQL = f"""
-WITH e AS (
-  SELECT path, pos, arg_min(record, file_modified) AS record FROM trail_records
-  WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}') GROUP BY path, pos
-), f AS (
-  SELECT path, pos,
-         nullif({s('record', '$.userIdentity.userName')}, '') AS u,
-         nullif(regexp_extract({s('record', '$.userIdentity.arn')}, '[^/]*$'), '') AS a,
-         nullif({s('record', '$.userIdentity.principalId')}, '') AS p,
-         nullif({s('record', '$.userIdentity.type')}, '') AS t,
-         nullif({s('record', '$.recipientAccountId')}, '') AS r,
-         regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account
-  FROM e
-)
-SELECT path, pos, coalesce(u, a, p, t, '') AS actor, coalesce(r, account) AS org FROM f
-"""
-
-TRAIL_FILES_SQL = f"""
-SELECT path,
-       regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account,
-       regexp_extract(path, '{TRAIL_LOG_REGEX}', 3) AS region,
-       CAST(regexp_extract(path, '{TRAIL_LOG_REGEX}', 4) || '-' || regexp_extract(path, '{TRAIL_LOG_REGEX}', 5)
-            || '-' || regexp_extract(path, '{TRAIL_LOG_REGEX}', 6) AS DATE) AS day,
-       max(file_modified) AS file_modified
-FROM trail_records WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}')
-GROUP BY path
-"""
-
-TRAIL_ENTRIES_SQL = f"""
-SELECT path, pos, regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account,
-       {s('record', '$.eventID')} AS event_id, {s('record', '$.eventTime')} AS event_time, record
-FROM (SELECT path, pos, arg_min(record, file_modified) AS record FROM trail_records
-      WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}') GROUP BY path, pos)
-"""
-
-_BLOB_WINDOW = """
-SELECT * FROM m365_blobs
-WHERE content_type IN ('Audit.AzureActiveDirectory', 'Audit.Exchange', 'Audit.SharePoint', 'Audit.General')
-  AND created >= (SELECT max(created) FROM m365_blobs) - INTERVAL 24 HOURS
-  AND created <= (SELECT max(created) FROM m365_blobs)
-"""
-
-NEW_BLOBS_SQL = f"SELECT seq, tenant_id, content_type, content_id FROM ({_BLOB_WINDOW})"
-
-BLOB_RECORDS_SQL = f"""
-SELECT DISTINCT r.tenant_id, r.content_id, r.pos FROM m365_records r
-WHERE EXISTS (SELECT 1 FROM ({_BLOB_WINDOW}) b WHERE b.tenant_id = r.tenant_id AND b.content_id = r.content_id)
-"""
-
-NEXT_BLOB_MARKS_SQL = f"""
-SELECT tenant_id, content_type, arg_max(content_id, seq) AS content_id FROM ({_BLOB_WINDOW}) GROUP BY ALL
-"""
-
-_RFC3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
-
-
-def _ts(expr: str) -> str:
-    """RFC 3339 text to a UTC timestamp, fractions cut to microseconds; NULL for any other shape."""
-    cut = f"regexp_replace({expr}, '(\\.\\d{{6}})\\d+', '\\1')"
-    return (f"(CASE WHEN regexp_matches({expr}, '{_RFC3339}') "
-            f"THEN timezone('UTC', TRY_CAST({cut} AS TIMESTAMPTZ)) END)")
-
-
-FINDING_VERSIONS_SQL = f"""
-SELECT
-  sha256('aws:guardduty:' || coalesce(nullif({s('finding', '$.Id')}, ''), finding)) AS id,
-  landed_at,
-  coalesce({s('finding', '$.AccountId')}, '') AS org,
-  coalesce({s('finding', '$.Resource.AccessKeyDetails.UserName')}, '') AS actor,
-  coalesce({_ts(s('finding', '$.UpdatedAt'))},
-           timezone('UTC', (SELECT max(landed_at) FROM guardduty_findings))) AS timestamp,
-  {_ts(s('finding', '$.UpdatedAt'))} AS updated_at,
-  {s('finding', '$.Type')} AS finding_type,
-  CASE WHEN json_type(finding, '$.Severity') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-       THEN CAST(json_extract(finding, '$.Severity') AS DOUBLE) END AS severity,
-  CASE WHEN json_type(finding, '$.Service.Archived') = 'BOOLEAN'
-       THEN CAST(json_extract(finding, '$.Service.Archived') AS BOOLEAN) END AS archived,
-  CASE WHEN json_type(finding, '$.Service.Count') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-       THEN CAST(trunc(CAST(json_extract(finding, '$.Service.Count') AS DOUBLE)) AS BIGINT) END AS count
-FROM guardduty_findings WHERE json_valid(finding) AND starts_with(ltrim(finding), '{{')
-"""
-
-FINDING_EVENTS_SQL = f"""
-SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.finding_type AS finding_type,
-       v.severity AS severity,
-       CASE WHEN v.severity >= 7 THEN 'high' WHEN v.severity >= 4 THEN 'medium'
-            WHEN v.severity IS NOT NULL THEN 'low' END AS severity_label,
-       v.archived AS archived, v.count AS count
-FROM (SELECT id, arg_min(v, (landed_at, timestamp)) AS v FROM ({FINDING_VERSIONS_SQL}) v GROUP BY id)
-"""
-
-LATEST_FINDING_STATE_SQL = f"""
-SELECT id, v.org AS org, v.finding_type AS finding_type, v.updated_at AS updated_at, v.count AS count,
-       v.archived AS archived,
-       CASE WHEN v.severity >= 7 THEN 'high' WHEN v.severity >= 4 THEN 'medium'
-            WHEN v.severity IS NOT NULL THEN 'low' END AS severity_label
-FROM (SELECT id, arg_max(v, (landed_at, updated_at)) AS v FROM ({FINDING_VERSIONS_SQL}) v GROUP BY id)
-"""
-
-# The audit-trail event type of an archive entry, by the ordered AWS rules (names compared exactly).
-_AWS_TYPE = """
-CASE
-  WHEN op = 'ConsoleLogin' THEN CASE lower(console) WHEN 'failure' THEN 'login_failure'
-                                                    WHEN 'success' THEN 'login_success' ELSE 'login' END
-  WHEN op IN ('AddUserToGroup', 'AddRoleToInstanceProfile', 'AttachRolePolicy') THEN 'role_assignment'
-  WHEN op IN ('AttachUserPolicy', 'AttachGroupPolicy', 'PutUserPolicy', 'PutGroupPolicy', 'PutRolePolicy')
-    THEN 'iam_policy_attach'
-  WHEN op IN ('CreatePolicy', 'CreatePolicyVersion') THEN 'iam_policy_create'
-  WHEN op IN ('UpdateRole', 'PutRolePermissionsBoundary', 'CreateRole') THEN 'iam_role_modify'
-  WHEN op = 'CreateAccessKey' THEN 'admin_action'
-  WHEN op IN ('DeleteTrail', 'StopLogging') THEN 'cloudtrail_stop'
-  WHEN op IN ('DeleteBucket', 'PutBucketLogging') THEN 'log_bucket_delete'
-  WHEN op IN ('AuthorizeSecurityGroupIngress', 'AuthorizeSecurityGroupEgress', 'RevokeSecurityGroupIngress',
-              'RevokeSecurityGroupEgress', 'CreateSecurityGroup', 'DeleteSecurityGroup',
-              'ModifyNetworkInterfaceAttribute') THEN 'security_group_modify'
-  WHEN op IN ('DeactivateMFADevice', 'DeleteVirtualMFADevice') THEN 'mfa_disabled'
-  WHEN op IN ('PutBucketPolicy', 'PutBucketAcl') THEN 'config_change'
-  WHEN op = 'GetObject' THEN 'object_get'
-  WHEN op IN ('ListObjects', 'ListObjectsV2') THEN 'list_objects'
-  WHEN op IN ('GetSecretValue', 'DescribeSecret') THEN 'secret_access'
-  WHEN op = 'CreateUser' THEN 'user_created'
-  WHEN op IN ('AssumeRole', 'AssumeRoleWithSAML', 'AssumeRoleWithWebIdentity') THEN
-    CASE WHEN role_account <> '' AND coalesce(recipient, '') <> '' AND role_account <> recipient
-         THEN 'trust_added' ELSE 'role_assignment' END
-  WHEN op IN ('UpdateSAMLProvider', 'CreateSAMLProvider') THEN 'federation_settings_update'
-  WHEN op = 'UpdateAccountPasswordPolicy' THEN 'setting_update'
-  WHEN op IN ('LookupEvents', 'GetTrailStatus') THEN 'api_request'
-  ELSE 'cloud_other'
-END
-"""
-
-ARCHIVE_TYPE_COUNTS_SQL = f"""
-WITH entries AS (
-  SELECT file_modified, record, regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account FROM trail_records
-  WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}')
-), fields AS (
-  SELECT file_modified, account,
-         {s('record', '$.eventID')} AS event_id,
-         {_ts(s('record', '$.eventTime'))} AS ts,
-         coalesce({s('record', '$.eventName')}, '') AS op,
-         {s('record', '$.responseElements.ConsoleLogin')} AS console,
-         {s('record', '$.recipientAccountId')} AS recipient,
-         coalesce(split_part({s('record', '$.requestParameters.roleArn')}, ':', 5), '') AS role_account
-  FROM entries
-), typed AS (
-  SELECT event_id, file_modified, ts, coalesce(nullif(recipient, ''), account) AS org, {_AWS_TYPE} AS type
-  FROM fields
-), firsts AS (
-  SELECT event_id, arg_min(struct_pack(org := org, type := type, ts := ts), (file_modified, ts)) AS e
-  FROM typed GROUP BY event_id
-)
-SELECT e.org AS org, e.type AS type, count(*) AS n, max(e.ts) AS last_ts FROM firsts GROUP BY ALL
-"""
-
-CROSS_ACCOUNT_TRUST_SQL = f"""
-WITH entries AS (
-  SELECT file_modified, record, regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account FROM trail_records
-  WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}')
-), fields AS (
-  SELECT file_modified, account, {s('record', '$.eventID')} AS event_id, {_ts(s('record', '$.eventTime'))} AS ts,
-         coalesce({s('record', '$.eventName')}, '') AS op, {s('record', '$.recipientAccountId')} AS recipient,
-         coalesce(split_part({s('record', '$.requestParameters.roleArn')}, ':', 5), '') AS role_account
-  FROM entries
-), firsts AS (
-  SELECT event_id, arg_min(struct_pack(org := coalesce(nullif(recipient, ''), account), op := op,
-                                       recipient := recipient, role_account := role_account, ts := ts),
-                           (file_modified, ts)) AS e
-  FROM fields GROUP BY event_id
+"""Every DuckDB statement of a job's result, by the name the job is registered under."""
+
+from trailhead.plans.ingest import BANK_EVENTS_SQL, FINDING_EVENTS_SQL, WALLET_EVENTS_SQL
+from trailhead.plans.reports import (
+    ACCOUNT_TRANSACTIONS_SQL,
+    ALARM_ENRICHMENT_SQL,
+    ARCHIVE_TYPE_COUNTS_SQL,
+    CROSS_ACCOUNT_TRUST_SQL,
+    FINDING_ORDER_SQL,
+    FIRST_FINDING_ARRIVALS_SQL,
+    LATEST_FINDING_STATE_SQL,
 )
-SELECT e.org AS org, e.role_account AS target_account, count(*) AS n, min(e.ts) AS first_ts, max(e.ts) AS last_ts
-FROM firsts
-WHERE e.op IN ('AssumeRole', 'AssumeRoleWithSAML', 'AssumeRoleWithWebIdentity')
-  AND e.role_account <> '' AND coalesce(e.recipient, '') <> '' AND e.role_account <> e.recipient
-GROUP BY ALL
-"""
-
-FINDING_ORDER_SQL = f"""
-SELECT row_number() OVER (ORDER BY timestamp, id) AS rank, id, timestamp FROM ({FINDING_EVENTS_SQL})
-"""
-
-FIRST_FINDING_ARRIVALS_SQL = f"""
-SELECT id, v.landed_at AS landed_at, v.timestamp AS timestamp
-FROM (SELECT id, arg_min(struct_pack(landed_at := landed_at, timestamp := timestamp), (landed_at, timestamp)) AS v
-      FROM ({FINDING_VERSIONS_SQL}) GROUP BY id)
-"""
-
-BANK_EVENTS_SQL = f"""
-WITH accounts AS (SELECT account_id FROM ledger_accounts WHERE source = 'mercury'),
-txns AS (
-  SELECT t.account_id, t.landed_at, t.record,
-         {s('t.record', '$.id')} AS tx_id,
-         coalesce({_ts(s('t.record', '$.postedAt'))}, {_ts(s('t.record', '$.createdAt'))}) AS ts,
-         CASE WHEN json_type(t.record, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-              THEN CAST(json_extract(t.record, '$.amount') AS DOUBLE) ELSE 0.0 END AS amount,
-         coalesce({s('t.record', '$.counterpartyName')}, '') AS actor,
-         {s('t.record', '$.status')} AS status, {s('t.record', '$.kind')} AS kind
-  FROM ledger_txns t JOIN accounts a ON t.account_id = a.account_id
-  WHERE t.source = 'mercury' AND json_valid(t.record) AND starts_with(ltrim(t.record), '{{')
-), ided AS (
-  SELECT *, sha256(CASE WHEN coalesce(tx_id, '') <> '' THEN 'mercury:' || tx_id
-                        ELSE 'mercury:' || account_id || ':' || record END) AS id
-  FROM txns WHERE ts IS NOT NULL
-)
-SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.amount AS amount,
-       CASE WHEN v.amount < 0 THEN 'outgoing' ELSE 'incoming' END AS direction, v.status AS status, v.kind AS kind
-FROM (SELECT id, arg_min(struct_pack(org := account_id, actor := actor, timestamp := ts, amount := amount,
-                                     status := status, kind := kind), (landed_at, ts, actor, account_id)) AS v
-      FROM ided GROUP BY id)
-"""
-
-WALLET_EVENTS_SQL = f"""
-WITH wallets AS (
-  SELECT account_id, coalesce({s('record', '$.currency')}, {s('record', '$.currency.code')}) AS currency
-  FROM ledger_accounts WHERE source = 'coinbase' AND coalesce({s('record', '$.id')}, '') <> ''
-), txns AS (
-  SELECT t.account_id, t.landed_at, t.record, w.currency AS wallet_currency,
-         {s('t.record', '$.id')} AS tx_id, {s('t.record', '$.type')} AS tx_type,
-         {s('t.record', '$.status')} AS status,
-         {s('t.record', '$.amount.amount')} AS amount, {s('t.record', '$.amount.currency')} AS currency,
-         {s('t.record', '$.native_amount.amount')} AS native_amount,
-         {_ts(s('t.record', '$.created_at'))} AS ts,
-         nullif({s('t.record', '$.to.address')}, '') AS to_address,
-         nullif({s('t.record', '$.to.resource')}, '') AS to_resource,
-         nullif({s('t.record', '$.details.subtitle')}, '') AS subtitle,
-         nullif({s('t.record', '$.from.id')}, '') AS from_id,
-         nullif({s('t.record', '$.from.resource')}, '') AS from_resource
-  FROM ledger_txns t JOIN wallets w ON t.account_id = w.account_id
-  WHERE t.source = 'coinbase' AND json_valid(t.record) AND starts_with(ltrim(t.record), '{{')
-), ided AS (
-  SELECT *,
-         sha256(CASE WHEN coalesce(tx_id, '') <> '' THEN 'coinbase:' || tx_id
-                     ELSE 'coinbase:' || account_id || ':' || coalesce(tx_type, '') || ':' || record END) AS id,
-         coalesce(CASE WHEN tx_type = 'send' THEN coalesce(to_address, to_resource) END,
-                  subtitle, from_id, from_resource, 'coinbase:' || coalesce(wallet_currency, '')) AS actor
-  FROM txns WHERE ts IS NOT NULL
+from trailhead.plans.steps import (
+    BLOB_RECORDS_SQL,
+    EVENT_TIME_STAMPS_SQL,
+    FUNDED_WALLETS_SQL,
+    NEW_BLOBS_SQL,
+    NEXT_BLOB_MARKS_SQL,
+    TRAIL_ACTORS_SQL,
+    TRAIL_ENTRIES_SQL,
+    TRAIL_FILES_SQL,
 )
-SELECT id, v.org AS org, v.actor AS actor, v.timestamp AS timestamp, v.tx_type AS tx_type, v.amount AS amount,
-       v.currency AS currency, v.native_amount AS native_amount, v.status AS status
-FROM (SELECT id, arg_min(struct_pack(org := account_id, actor := actor, timestamp := ts, tx_type := tx_type,
-                                     amount := amount, currency := currency, native_amount := native_amount,
-                                     status := status), (landed_at, ts, actor, account_id)) AS v
-      FROM ided GROUP BY id)
-"""
-
-_ZONELESS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-
-
-def _stamp(feed: str, table: str, scope: str, text: str, path: str, zoneless: bool = False) -> str:
-    t = s(text, path)
-    if zoneless:
-        t = f"(CASE WHEN regexp_matches({t}, '{_ZONELESS}') THEN {t} || 'Z' ELSE {t} END)"
-    return (f"SELECT '{feed}' AS feed, {scope} AS scope, count({_ts(t)}) AS reliable, "
-            f"count(*) - count({_ts(t)}) AS unreliable, max({_ts(t)}) AS max_ts FROM {table} GROUP BY ALL")
-
-
-EVENT_TIME_STAMPS_SQL = " UNION ALL ".join([
-    _stamp("okta", "okta_logs", "org_domain", "record", "$.published"),
-    _stamp("m365", "m365_records", "tenant_id", "record", "$.CreationTime", zoneless=True),
-    _stamp("azure", "azure_activity", "subscription_id", "record", "$.eventTimestamp"),
-    _stamp("gcp", "gcp_entries", "project_id", "entry", "$.timestamp"),
-])
 
 ORACLES: dict[str, str] = {
     "enrich_alarms": ALARM_ENRICHMENT_SQL,

@@ -30,6 +30,14 @@ from trailhead.sources.ledger import select_wallets as pick_wallets
 from trailhead.sources.ledger import stage_coinbase, stage_mercury
 from trailhead.sources.m365 import AUDIT_CONTENT_TYPES
 from trailhead.sources.registry import REGISTRY_OPTIONAL, REGISTRY_REQUIRED, registry_rows
+from trailhead.plans.sql_text import (
+    BLOB_WINDOW_SQL,
+    LISTED_ACCOUNTS_SQL,
+    TRAIL_LOG_REGEX,
+    sql_string,
+    sql_time,
+    time_counts_sql,
+)
 
 
 # The earliest day a backfill lists when neither a since nor a mark is given.
@@ -128,7 +136,7 @@ def fan_out_counts(spark: SparkSession, folder: str) -> DataFrame:
     g = classify(gcp, GC.rules(), GC.default_emit()).select(F.lit("gcp").alias("feed"), F.size("results").alias("k"))
     az_rows = table(spark, folder, "azure_activity").dropDuplicates(["subscription_id", "record"])
     z = AZ.classify_azure(az_rows).select(F.lit("azure").alias("feed"), F.size("results").alias("k"))
-    lines = SL.decision_lines(table(spark, folder, "workspace_pages")).where(F.col("_ts").isNotNull())
+    lines = SL.decision_lines(table(spark, folder, "workspace_pages")).where(F.col("sql_time").isNotNull())
     lines = lines.dropDuplicates(["workspace", "TimeGenerated", "Log_s"])
     s = classify(lines, SL.rules(), SL.default_emit()).select(
         F.lit("loganalytics").alias("feed"), F.size("results").alias("k")
@@ -144,7 +152,7 @@ def stamp_event_time(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
         v = J.parse_object(F.col(text))
         t = J.jstr(v, path)
         ts = parse_rfc3339_or_zoneless(t) if zoneless else parse_rfc3339(t)
-        return table(spark, folder, name).select(F.col(scope).alias("scope"), ts.alias("_ts"))
+        return table(spark, folder, name).select(F.col(scope).alias("scope"), ts.alias("sql_time"))
 
     frames = {
         "okta": parsed("okta_logs", "org_domain", "record", "published"),
@@ -155,9 +163,9 @@ def stamp_event_time(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     out = None
     for feed, df in frames.items():
         agg = df.groupBy("scope").agg(
-            F.count("_ts").alias("reliable"),
-            F.sum(F.when(F.col("_ts").isNull(), 1).otherwise(0)).cast("bigint").alias("unreliable"),
-            F.max("_ts").alias("max_ts"),
+            F.count("sql_time").alias("reliable"),
+            F.sum(F.when(F.col("sql_time").isNull(), 1).otherwise(0)).cast("bigint").alias("unreliable"),
+            F.max("sql_time").alias("max_ts"),
         ).select(F.lit(feed).alias("feed"), "scope", "reliable", "unreliable", "max_ts")
         out = agg if out is None else out.unionByName(agg)
     return out
@@ -215,7 +223,7 @@ def split_invalid(spark: SparkSession, folder: str) -> DataFrame:
     page_loc = F.concat_ws(":", "page_id", F.col("row").cast("string"))
     sec = SL.decision_lines(pages)
     _, r3 = FL.split_invalid(sec, "loganalytics", F.col("workspace"), page_loc, F.col("TimeGenerated"))
-    reg = FL.filter_scope(registry_rows(pages), "acrpush").withColumn("_ts", parse_rfc3339(F.col("TimeGenerated")))
+    reg = FL.filter_scope(registry_rows(pages), "acrpush").withColumn("sql_time", parse_rfc3339(F.col("TimeGenerated")))
     _, r4 = FL.split_invalid(reg, "acrpush", F.col("workspace"), page_loc, F.col("TimeGenerated"))
     okta = OK.stage_okta(table(spark, folder, "okta_logs"))
     _, r5 = FL.split_invalid(okta, "okta", F.col("org_domain"), F.coalesce(F.col("o_uuid"), F.lit("")),
@@ -260,3 +268,62 @@ def blob_high_water(spark: SparkSession, folder: str, marks: DataFrame | None =
     return next_marks(selected, marks)
 
 
+# DuckDB statements of this module's results, used by the tests.
+FUNDED_WALLETS_SQL = f"""
+WITH accounts AS ({LISTED_ACCOUNTS_SQL})
+SELECT account_id, currency FROM accounts
+WHERE source = 'coinbase' AND TRY_CAST(balance AS DOUBLE) IS NOT NULL AND TRY_CAST(balance AS DOUBLE) <> 0
+"""
+
+TRAIL_ACTORS_SQL = f"""
+WITH e AS (
+  SELECT path, pos, arg_min(record, file_modified) AS record FROM trail_records
+  WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}') GROUP BY path, pos
+), f AS (
+  SELECT path, pos,
+         nullif({sql_string('record', '$.userIdentity.userName')}, '') AS u,
+         nullif(regexp_extract({sql_string('record', '$.userIdentity.arn')}, '[^/]*$'), '') AS a,
+         nullif({sql_string('record', '$.userIdentity.principalId')}, '') AS p,
+         nullif({sql_string('record', '$.userIdentity.type')}, '') AS t,
+         nullif({sql_string('record', '$.recipientAccountId')}, '') AS r,
+         regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account
+  FROM e
+)
+SELECT path, pos, coalesce(u, a, p, t, '') AS actor, coalesce(r, account) AS org FROM f
+"""
+
+TRAIL_FILES_SQL = f"""
+SELECT path,
+       regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account,
+       regexp_extract(path, '{TRAIL_LOG_REGEX}', 3) AS region,
+       CAST(regexp_extract(path, '{TRAIL_LOG_REGEX}', 4) || '-' || regexp_extract(path, '{TRAIL_LOG_REGEX}', 5)
+            || '-' || regexp_extract(path, '{TRAIL_LOG_REGEX}', 6) AS DATE) AS day,
+       max(file_modified) AS file_modified
+FROM trail_records WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}')
+GROUP BY path
+"""
+
+TRAIL_ENTRIES_SQL = f"""
+SELECT path, pos, regexp_extract(path, '{TRAIL_LOG_REGEX}', 2) AS account,
+       {sql_string('record', '$.eventID')} AS event_id, {sql_string('record', '$.eventTime')} AS event_time, record
+FROM (SELECT path, pos, arg_min(record, file_modified) AS record FROM trail_records
+      WHERE regexp_matches(path, '{TRAIL_LOG_REGEX}') GROUP BY path, pos)
+"""
+
+NEW_BLOBS_SQL = f"SELECT seq, tenant_id, content_type, content_id FROM ({BLOB_WINDOW_SQL})"
+
+BLOB_RECORDS_SQL = f"""
+SELECT DISTINCT r.tenant_id, r.content_id, r.pos FROM m365_records r
+WHERE EXISTS (SELECT 1 FROM ({BLOB_WINDOW_SQL}) b WHERE b.tenant_id = r.tenant_id AND b.content_id = r.content_id)
+"""
+
+NEXT_BLOB_MARKS_SQL = f"""
+SELECT tenant_id, content_type, arg_max(content_id, seq) AS content_id FROM ({BLOB_WINDOW_SQL}) GROUP BY ALL
+"""
+
+EVENT_TIME_STAMPS_SQL = " UNION ALL ".join([
+    time_counts_sql("okta", "okta_logs", "org_domain", "record", "$.published"),
+    time_counts_sql("m365", "m365_records", "tenant_id", "record", "$.CreationTime", zoneless=True),
+    time_counts_sql("azure", "azure_activity", "subscription_id", "record", "$.eventTimestamp"),
+    time_counts_sql("gcp", "gcp_entries", "project_id", "entry", "$.timestamp"),
+])
