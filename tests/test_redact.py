@@ -76,3 +76,11 @@ def test_spark_column_matches_python(spark):
     assert out[0]["r"]["text"] == '{"a":1}' and out[0]["r"]["hits"] == 0
     assert json.loads(out[1]["r"]["text"]) == {"x": {"sessionToken": REDACTED}} and out[1]["r"]["hits"] == 1
     assert out[2]["r"]["text"] == "not json"
+
+
+def test_unpaired_surrogate_escape_survives():
+    # Made-up credential for the test.
+    raw = '{"note": "\\ud800 x", "SessionToken": "t"}'
+    text, hits = redact_text(raw, KEYS, EMB)
+    text.encode("utf-8")
+    assert hits == 1 and json.loads(text)["note"] == json.loads(raw)["note"]

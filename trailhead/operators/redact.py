@@ -41,8 +41,17 @@ _SCREEN = r"(?i)sessiontoken|secretaccesskey|cloudtrailevent|\\u"
 
 
 def dumps_compact(v) -> str:
-    """Compact JSON text (no spaces, keys in their original order, non-ASCII text kept as is)."""
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    """Compact JSON text (no spaces, keys in their original order, non-ASCII text kept as is).
+
+    Text holding an unpaired surrogate (from a ``\\ud800``-style escape) cannot be UTF-8; it is written with
+    ASCII escapes instead, which decode to the same value.
+    """
+    out = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    try:
+        out.encode("utf-8")
+    except UnicodeEncodeError:
+        out = json.dumps(v, separators=(",", ":"), ensure_ascii=True)
+    return out
 
 
 def _loads(text: str):
