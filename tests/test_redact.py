@@ -1,4 +1,7 @@
-"""Credential redaction: depth, case, arrays, embedded JSON text, non-JSON text, idempotence."""
+"""Credential redaction: depth, case, arrays, embedded JSON text, non-JSON text, idempotence.
+
+Every credential value in this module is made up for the test.
+"""
 
 import json
 
