@@ -102,7 +102,11 @@ def assign_event_ids(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 
 def redact_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records of five feeds with credentials scrubbed at any depth, and the number of values replaced."""
+    """Raw records of five feeds with credentials scrubbed at any depth, and the number of values replaced.
+
+    The locator is the scope followed by the vendor's record id where the feed has one (the path and position for
+    the archive, the blob and position for office audit records).
+    """
     def scrub(name: str, source: str, text: str, locator) -> DataFrame:
         red = redact_column(F.col(text))
         return table(spark, folder, name).select(
@@ -112,11 +116,14 @@ def redact_credentials(spark: SparkSession, folder: str) -> DataFrame:
 
     return (
         scrub("trail_records", "aws", "record", F.concat_ws(":", "path", F.col("pos").cast("string")))
-        .unionByName(scrub("azure_activity", "azure", "record", F.col("subscription_id")))
-        .unionByName(scrub("gcp_entries", "gcp", "entry", F.col("project_id")))
+        .unionByName(scrub("azure_activity", "azure", "record",
+                           F.concat_ws(":", "subscription_id", F.get_json_object("record", "$.id"))))
+        .unionByName(scrub("gcp_entries", "gcp", "entry",
+                           F.concat_ws(":", "project_id", F.get_json_object("entry", "$.insertId"))))
         .unionByName(scrub("m365_records", "m365", "record",
                            F.concat_ws(":", "content_id", F.col("pos").cast("string"))))
-        .unionByName(scrub("guardduty_findings", "guardduty", "finding", F.col("detector_id")))
+        .unionByName(scrub("guardduty_findings", "guardduty", "finding",
+                           F.concat_ws(":", "detector_id", F.get_json_object("finding", "$.Id"))))
     )
 
 
