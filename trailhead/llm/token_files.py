@@ -26,6 +26,8 @@ from trailhead.session import new_run_dir
 
 BLOCK_IDS = 1 << 17
 KNOWN_WORDS = 3 << 19
+# Marks that form a run of their own after letters.
+MARKS = b".,;:!?$%&*#)|"
 RAW = "part int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary"
 PACKED = "part int, block int, first long, doc_ids array<long>, lengths array<int>, checkpoints binary, payload binary"
 
@@ -42,40 +44,47 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        suffix = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+        # Runs of letters need no splitting but at the spaces between them, which saves most of the time.
+        rules = json.loads(tokenizer_json)
+        suffix = rules["model"]["end_of_word_suffix"]
+        rules["normalizer"] = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Lowercase"}]}
+        rules["pre_tokenizer"]["pretokenizers"][0] = {"type": "WhitespaceSplit"}
+        self.letters = Tokenizer.from_str(json.dumps(rules))
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
-        self.marks: dict[str, bytes] = {"": b""}
+        self.marks: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        """Add words to the dictionary; those of letters and closing marks are encoded together, as one text."""
-        plain, tails, runs = [], [], []
+        """Add words to the dictionary. A run of letters, with or without marks after it, is encoded once in lower
+        case, and all new runs are encoded together, as one text."""
+        marked, runs = [], {}
         for word in words:
-            text = word.decode()
-            run = text.rstrip(".,")
-            if run.isalpha():
-                tail = text[len(run) :]
-                if tail not in self.marks:
-                    self.marks[tail] = self._ids(tail)
-                plain.append(word)
-                tails.append(self.marks[tail])
-                runs.append(run)
-            else:
-                self.known[word] = self._ids(text)
+            bare = word.rstrip(MARKS)
+            run = bare.lower()
+            if not (run.isalpha() or run.decode().isalpha()):
+                self.known[word] = self._ids(word.decode())
+                continue
+            marks = word[len(bare) :]
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks.decode())
+            if run not in self.known:
+                runs[run] = None
+            if run != word:
+                marked.append((word, run, marks))
         if runs:
-            found = self.tokenizer.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids
-            ends = np.flatnonzero(self.ends_run[found]) + 1
+            found = self.letters.encode_batch_fast([b" ".join(runs).decode()], add_special_tokens=False)[0].ids
+            ends = (np.flatnonzero(self.ends_run[found]) + 1).tolist()
             if len(ends) == len(runs):
-                packed, ends = array("I", found).tobytes(), (ends * 4).tolist()
-                begins = [0, *ends[:-1]]
-                self.known.update((w, packed[a:b] + t) for w, a, b, t in zip(plain, begins, ends, tails))
+                packed = array("I", found).tobytes()
+                self.known.update((r, packed[4 * a : 4 * b]) for r, a, b in zip(runs, [0, *ends], ends))
             else:
-                self.known.update((w, self._ids(w.decode())) for w in plain)
+                self.known.update((r, self._ids(r.decode())) for r in runs)
+        self.known.update((word, self.known[run] + self.marks[marks]) for word, run, marks in marked)
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text, without special tokens, as little-endian unsigned 32-bit integers."""
