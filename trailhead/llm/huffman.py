@@ -82,16 +82,14 @@ class Codebook:
         taken = np.frombuffer(checkpoints, "<u2").astype(np.int64)
         at = np.cumsum(taken) - taken
         raw = np.frombuffer(payload + bytes(8), np.uint8)
-        window = np.zeros(len(raw) - 4, np.uint64)
+        window = np.zeros(len(raw) - 4, np.int64)
         for k in range(5):
-            window = (window << np.uint64(8)) | raw[k : len(raw) - 4 + k]
+            window <<= 8
+            window |= raw[k : len(raw) - 4 + k]
         out = np.zeros((SEGMENT, len(at)), np.uint32)
-        drop = 40 - self.longest
-        last = len(window) - 1
+        drop, mask = 40 - self.longest, (1 << self.longest) - 1
         for row in out:
-            code = (window[np.minimum(at >> 3, last)] >> (drop - (at & 7)).astype(np.uint64)) & np.uint64(
-                (1 << self.longest) - 1
-            )
+            code = (window.take(at >> 3, mode="clip") >> (drop - (at & 7))) & mask
             row[:] = self.id_of[code]
-            at = at + self.bits_of[code]
+            at += self.bits_of[code]
         return out.T.ravel()[:n]

@@ -9,6 +9,7 @@ store.
 from __future__ import annotations
 
 import json
+import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -52,12 +53,13 @@ class WordEncoder:
         self.letters = Tokenizer.from_str(json.dumps(rules))
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.kind = "H" if len(self.ends_run) <= 1 << 16 else "I"
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
         self.marks: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
         """Add words to the dictionary. A run of letters, with or without marks after it, is encoded once in lower
@@ -80,14 +82,15 @@ class WordEncoder:
             found = self.letters.encode_batch_fast([b" ".join(runs).decode()], add_special_tokens=False)[0].ids
             ends = (np.flatnonzero(self.ends_run[found]) + 1).tolist()
             if len(ends) == len(runs):
-                packed = array("I", found).tobytes()
-                self.known.update((r, packed[4 * a : 4 * b]) for r, a, b in zip(runs, [0, *ends], ends))
+                packed = array(self.kind, found)
+                size, packed = packed.itemsize, packed.tobytes()
+                self.known.update((r, packed[size * a : size * b]) for r, a, b in zip(runs, [0, *ends], ends))
             else:
                 self.known.update((r, self._ids(r.decode())) for r in runs)
         self.known.update((word, self.known[run] + self.marks[marks]) for word, run, marks in marked)
 
     def encode(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text, without special tokens, as little-endian unsigned 32-bit integers."""
+        """Ids of a UTF-8 text, without special tokens, as an array of type ``kind``."""
         words = text.split()
         ids = list(map(self.known.get, words))
         if None in ids:
@@ -110,11 +113,11 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id
     squeeze = zstandard.ZstdCompressor(level=1)
     block, first = 0, 0
     doc_ids, ids, held = [], [], 0
-    end = array("I", [end_id]).tobytes()
+    end = array(encoder.kind, [end_id]).tobytes()
 
     def flush():
         nonlocal block, first, doc_ids, ids, held
-        packed, lengths = squeeze.compress(b"".join(ids)), [len(x) // 4 for x in ids]
+        packed, lengths = squeeze.compress(b"".join(ids)), [len(x) // len(end) for x in ids]
         row = pa.RecordBatch.from_arrays(
             [
                 pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([first], pa.int64()),
@@ -130,23 +133,24 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             doc_ids.append(doc_id)
             ids.append(encoder.encode(text.as_py() or b"") + end)
-            held += len(ids[-1]) // 4
+            held += len(ids[-1]) // len(end)
             if held >= BLOCK_IDS:
                 yield flush()
     if doc_ids:
         yield flush()
 
 
-def _raw_ids(squeezed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(squeezed), "<u4")
+def _raw_ids(squeezed: bytes, lengths: list[int]) -> np.ndarray:
+    raw = zstandard.decompress(squeezed)
+    return np.frombuffer(raw, "<u2" if len(raw) == 2 * sum(lengths) else "<u4")
 
 
 def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often one task's blocks hold each id."""
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(_raw_ids(ids.as_py()), minlength=len(counts))
+        for ids, lengths in zip(batch.column("ids").to_pylist(), batch.column("lengths").to_pylist()):
+            found = np.bincount(_raw_ids(ids, lengths), minlength=len(counts))
             found[: len(counts)] += counts
             counts = found
     used = np.flatnonzero(counts)
@@ -155,7 +159,8 @@ def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def pack_blocks(batches: Iterator[pa.RecordBatch], codes: Codebook) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = [codes.pack(_raw_ids(x.as_py())) for x in batch.column("ids")]
+        raw = zip(batch.column("ids").to_pylist(), batch.column("lengths").to_pylist())
+        packed = [codes.pack(_raw_ids(ids, lengths)) for ids, lengths in raw]
         kept = [batch.column(n) for n in ("part", "block", "first", "doc_ids", "lengths")]
         yield pa.RecordBatch.from_arrays(
             [*kept, pa.array([c for _, c in packed], pa.binary()), pa.array([p for p, _ in packed], pa.binary())],
@@ -177,7 +182,7 @@ def write_token_files(
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     raw = stored(ordered.mapInArrow(lambda b: encode_blocks(b, tokenizer_json, end_id), RAW), "ids")
-    counts = raw.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = raw.select("ids", "lengths").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     found = counts.toPandas()  # one row for each id of the vocabulary, at most
     codes = Codebook.of_counts(found["id"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
     book = [(int(i), int(n)) for i, n in zip(codes.ids, codes.lengths)]
@@ -185,25 +190,29 @@ def write_token_files(
     raw.mapInArrow(lambda b: pack_blocks(b, codes), PACKED).write.parquet(f"{path}/blocks")
 
 
-def decode_blocks(batches: Iterator[pa.RecordBatch], codes: Codebook) -> Iterator[pa.RecordBatch]:
+def decode_blocks(batches: Iterator[pa.RecordBatch], codes: Codebook, digest: bool) -> Iterator[pa.RecordBatch]:
+    """The documents of each block; with ``digest``, the CRC-32 of their ids in place of the ids."""
     for batch in batches:
         for row in batch.to_pylist():
             lengths = np.array(row["lengths"], np.int64)
             ids = codes.unpack(row["payload"], row["checkpoints"], int(lengths.sum())).astype("<u4")
             ends = np.cumsum(lengths)
+            each = np.split(ids, ends[:-1])
+            made = pa.array([zlib.crc32(x) for x in each], pa.int64()) if digest else pa.array(map(bytes, each), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - lengths, pa.int64()),
-                    pa.array(lengths, pa.int64()), pa.array([x.tobytes() for x in np.split(ids, ends[:-1])], pa.binary()),
+                    pa.array(lengths, pa.int64()), made,
                 ],
-                ["doc_id", "start", "n_tokens", "ids"],
+                ["doc_id", "start", "n_tokens", "ids_crc32" if digest else "ids"],
             )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, digest: bool = False) -> DataFrame:
     """The documents of a token-file folder: ``doc_id, start, n_tokens, ids``.
 
-    ``start`` counts the ids of all documents before; ``ids`` are little-endian unsigned 32-bit integers.
+    ``start`` counts the ids of all documents before; ``ids`` are little-endian unsigned 32-bit integers. With
+    ``digest``, their CRC-32 takes their place (``ids_crc32``), and the ids themselves stay in the Python workers.
     """
     book = np.array([tuple(r) for r in spark.read.parquet(f"{path}/codebook").collect()], np.int64).reshape(-1, 2)
     codes = Codebook(book[:, 0], book[:, 1])
@@ -216,7 +225,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         (F.col("begin") + F.col("first")).alias("start"), "doc_ids", "lengths", "checkpoints", "payload"
     )
     return placed.mapInArrow(
-        lambda b: decode_blocks(b, codes), "doc_id long, start long, n_tokens long, ids binary"
+        lambda b: decode_blocks(b, codes, digest),
+        f"doc_id long, start long, n_tokens long, {'ids_crc32 long' if digest else 'ids binary'}",
     )
 
 
@@ -227,5 +237,4 @@ def token_file_digests(docs: DataFrame, tokenizer_json: str, end_id: int = 1) ->
     """
     path = f"{new_run_dir(docs.sparkSession, 'tokens')}/files"
     write_token_files(docs, path, tokenizer_json, end_id)
-    read = read_token_files(docs.sparkSession, path)
-    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(docs.sparkSession, path, digest=True)
