@@ -87,3 +87,15 @@ def test_unpaired_surrogate_escape_survives():
     text, hits = redact_text(raw, KEYS, EMB)
     text.encode("utf-8")
     assert hits == 1 and json.loads(text)["note"] == json.loads(raw)["note"]
+
+
+def test_deep_and_cut_off_records_keep_no_credential_and_numbers_stay():
+    # Made-up credentials for the test, in a very deep record and in one that is deliberately cut off.
+    deep = '{"a":' * 20_000 + '{"sessionToken":"s3cret"}' + "}" * 20_000
+    text, hits = redact_text(deep, KEYS, EMB)
+    assert hits == 1 and "s3cret" not in text and len(text) == len(deep) + len(REDACTED) - len("s3cret")
+    for cut in ('{"x":1,"sessionToken":"s3cr', '{"sessionToken":{"a":["s3cr', '{"sessionToken":"s3cr\\'):
+        text, hits = redact_text(cut, KEYS, EMB)
+        assert hits == 1 and "s3cr" not in text
+    text, _ = redact_text('{"n":1e400,"m":0.12345678901234567890123,"sessionToken":5}', KEYS, EMB)
+    assert text == '{"n":1e400,"m":0.12345678901234567890123,"sessionToken":"[REDACTED]"}'

@@ -37,7 +37,7 @@ def finish_events(
 
     ``seed`` is the id seed (``aws:cloudtrail:{eventID}`` and so on). Ordinal 0 hashes the seed and ordinal i
     hashes ``seed:i``; with ``id_from_hex`` ordinal i hashes ``hex(seed):i`` instead, as the tabular feeds do.
-    ``raw`` is the redacted record as JSON text. ``extra`` columns are kept next to the envelope.
+    ``raw`` is the redacted record as JSON text; ``record_hash`` tells records apart without it. ``extra`` columns are kept next to the envelope.
     """
     extra = extra or {}
     staged = classified.select(
@@ -51,6 +51,7 @@ def finish_events(
         raw.alias("_raw"),
         scope.alias("scope"),
         ingested_at.alias("ingested_at"),
+        F.xxhash64(raw).alias("record_hash"),
         *[c.alias(n) for n, c in extra.items()],
     )
     events = fan_out(staged)
@@ -74,6 +75,7 @@ def finish_events(
         F.col("ordinal"),
         F.col("ts_reliable"),
         F.col("ingested_at"),
+        F.col("record_hash"),
         *[F.col(n) for n in extra],
     )
 
@@ -92,16 +94,15 @@ def redact_and_parse(df: DataFrame, text_col: str, embedded: tuple[str, ...] | N
     """Adds ``_raw`` (the record's JSON text with credentials redacted) and ``_rec`` (that text parsed).
 
     Redaction runs before anything reads the record, so no mapped field can carry a credential. ``_rec`` is
-    NULL unless the text is one JSON object.
+    NULL unless the text is one JSON object; ``_raw`` is then ``{}``, so that a payload is always valid JSON.
     """
     from trailhead.functions.json import parse_object
     from trailhead.operators.redact import EMBEDDED_KEYS, redact_column
 
     red = redact_column(F.col(text_col), embedded=embedded or EMBEDDED_KEYS)
     staged = df.withColumn("_red", red)
-    return staged.withColumn("_raw", F.col("_red.text")).drop("_red").withColumn(
-        "_rec", parse_object(F.col("_raw"))
-    )
+    parsed = staged.withColumn("_rec", parse_object(F.col("_red.text")))
+    return parsed.withColumn("_raw", F.when(F.col("_rec").isNotNull(), F.col("_red.text")).otherwise("{}")).drop("_red")
 
 
 def seed_or(prefix: str, vendor_id: Column, fallback: Column) -> Column:

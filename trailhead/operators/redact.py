@@ -5,9 +5,9 @@ ignoring case and at any depth including inside arrays, becomes ``"[REDACTED]"``
 *embedded* key (by default ``CloudTrailEvent``, which carries a whole record as JSON text); embedded text that is
 not JSON is left alone. Other keys such as ``accessKeyId`` are untouched.
 
-Spark expressions cannot recurse through JSON of unknown depth, so the walk is a vectorized Arrow UDF. It only
-sees rows that a native regular-expression screen flags as possibly holding a credential key (or a ``\\u``
-escape that could spell one); every other row passes through untouched and never leaves the JVM.
+Spark expressions cannot recurse through JSON of unknown depth, so the scan is a vectorized Arrow UDF. It only
+reads rows that a native regular-expression screen flags as possibly holding a credential key (or a ``\\u``
+escape that could spell one); every other row goes through the Python step as a null and keeps its text.
 """
 
 from __future__ import annotations
@@ -40,83 +40,86 @@ REDACTED = "[REDACTED]"
 _SCREEN = r"(?i)sessiontoken|secretaccesskey|cloudtrailevent|\\u"
 
 
-def dumps_compact(v) -> str:
-    """Compact JSON text (no spaces, keys in their original order, non-ASCII text kept as is).
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*(?:"|\\?$)'
+# A string with the colon that makes it a key, if any; a cut-off string ends with the text.
+_STRING_OR_KEY = re.compile(rf"({_STRING})(\s*:\s*)?", re.DOTALL)
+_STRING_OR_BRACKET = re.compile(rf"{_STRING}|[\[\]{{}}]", re.DOTALL)
+_STRING_OR_SPACE = re.compile(rf"({_STRING})|\s+", re.DOTALL)
+_PLAIN_VALUE = re.compile(r"[^\s,\]}]*")
 
-    Text holding an unpaired surrogate (from a ``\\ud800``-style escape) cannot be UTF-8; it is written with
-    ASCII escapes instead, which decode to the same value.
-    """
-    out = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+def _quoted(text: str) -> str:
+    """``text`` as a JSON string. An unpaired surrogate cannot be UTF-8, so such text is written in ASCII escapes."""
+    out = json.dumps(text, ensure_ascii=False)
     try:
         out.encode("utf-8")
     except UnicodeEncodeError:
-        out = json.dumps(v, separators=(",", ":"), ensure_ascii=True)
+        out = json.dumps(text)
     return out
 
 
-def _loads(text: str):
-    # Duplicate keys keep the last value, as the vendors' decoders do.
-    return json.loads(text)
-
-
-def redact_value(v, keys: frozenset[str], embedded: frozenset[str]) -> tuple[object, int, bool]:
-    """A redacted copy of a decoded JSON value, the number of replaced values, and whether anything changed.
-
-    Embedded JSON text is always decoded, redacted and re-encoded compactly, so it counts as a change.
-    """
-    if isinstance(v, dict):
-        out = {}
-        hits = 0
-        changed = False
-        for k, sub in v.items():
-            lk = k.lower()
-            if lk in keys:
-                out[k] = REDACTED
-                hits += 1
-                changed = True
-                continue
-            if lk in embedded and isinstance(sub, str):
-                text, n, ok = _redact_embedded(sub, keys, embedded)
-                out[k] = text
-                hits += n
-                changed = changed or ok
-                continue
-            out[k], n, c = redact_value(sub, keys, embedded)
-            hits += n
-            changed = changed or c
-        return out, hits, changed
-    if isinstance(v, list):
-        out_list = []
-        hits = 0
-        changed = False
-        for sub in v:
-            r, n, c = redact_value(sub, keys, embedded)
-            out_list.append(r)
-            hits += n
-            changed = changed or c
-        return out_list, hits, changed
-    return v, 0, False
-
-
-def _redact_embedded(text: str, keys, embedded):
+def _unquoted(token: str) -> str | None:
+    """The text of a JSON string token; None for one that is cut off or malformed."""
+    try:
+        return json.loads(token, strict=False)
+    except ValueError:
+        return None
+
+
+def _value_end(text: str, at: int) -> int:
+    """Where the JSON value that starts at ``at`` ends; the end of the text if it is cut off."""
+    if text[at : at + 1] not in ("{", "["):
+        string = _STRING_OR_KEY.match(text, at)
+        return string.end(1) if string else _PLAIN_VALUE.match(text, at).end()
+    depth = 0
+    for found in _STRING_OR_BRACKET.finditer(text, at):
+        depth += {"{": 1, "[": 1, "}": -1, "]": -1}.get(found[0], 0)
+        if depth == 0:
+            return found.end()
+    return len(text)
+
+
+def _redact_embedded(token: str, keys: frozenset[str], embedded: frozenset[str]) -> tuple[str, int]:
+    """A string token that holds a record as text, redacted. JSON is written compactly; other text stays as it is."""
+    inner = _unquoted(token)
+    if inner is None:
+        return token, 0
+    red, hits = redact_text(inner, keys, embedded)
     try:
-        doc = _loads(text)
-    except (ValueError, RecursionError):
-        return text, 0, False
-    red, hits, _ = redact_value(doc, keys, embedded)
-    return dumps_compact(red), hits, True
+        json.loads(inner)
+    except RecursionError:
+        pass
+    except ValueError:
+        return (_quoted(red), hits) if hits else (token, 0)
+    return _quoted(_STRING_OR_SPACE.sub(lambda m: m[1] or "", red)), hits
 
 
 def redact_text(text: str, keys: frozenset[str], embedded: frozenset[str]) -> tuple[str, int]:
-    """Redact JSON text. Text that is not JSON, or holds nothing to change, comes back as it was."""
-    try:
-        doc = _loads(text)
-    except (ValueError, RecursionError):
-        return text, 0
-    red, hits, changed = redact_value(doc, keys, embedded)
-    if not changed:
-        return text, 0
-    return dumps_compact(red), hits
+    """Redact JSON text and count the replaced values.
+
+    The text is scanned for keys rather than decoded, so records of any depth and records that were cut off are
+    redacted too, and everything else in them, numbers included, stays as it was written.
+    """
+    out, hits, copied, at = [], 0, 0, 0
+    while found := _STRING_OR_KEY.search(text, at):
+        at = found.end()
+        if found[2] is None:
+            continue
+        key = found[1][1:-1]
+        if "\\" in key:
+            key = _unquoted(found[1]) or key
+        key = key.lower()
+        if key in keys:
+            end, new, n = _value_end(text, at), f'"{REDACTED}"', 1
+        elif key in embedded and text[at : at + 1] == '"':
+            end = _value_end(text, at)
+            new, n = _redact_embedded(text[at:end], keys, embedded)
+        else:
+            continue
+        out += [text[copied:at], new]
+        copied = at = end
+        hits += n
+    return "".join([*out, text[copied:]]), hits
 
 
 def _make_udf(keys: Sequence[str], embedded: Sequence[str]):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhead.session import shared_dir
@@ -24,17 +24,16 @@ def union_sources(*events: DataFrame) -> DataFrame:
 def keep_one(df: DataFrame, key: Sequence[str] | str, order: Sequence[Column], last: bool = False) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` (largest with ``last``).
 
-    Runs as a hash-partitioned aggregate of ``min_by``/``max_by`` over a struct of the row. The partial
-    aggregate collapses repeats on the map side before the shuffle, so a key that holds a large share of the
-    rows (replayed pages, files landed twice) never lands whole in one task.
+    Ties are broken by ``record_hash``, or else by a hash of the whole row, so the pick never depends on
+    partitioning. Each task first keeps one row of a key, so repeats are gone before the shuffle, and columns that
+    nobody reads later are never shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    # Break ties on the whole row so the pick never depends on partitioning.
-    rank = F.struct(*order, *[F.col(c) for c in cols if df.schema[c].dataType.simpleString() != "variant"])
-    agg = F.max_by(row, rank) if last else F.min_by(row, rank)
-    return df.groupBy(*keys).agg(agg.alias("_row")).select("_row.*")
+    whole = [c for c in df.columns if df.schema[c].dataType.simpleString() != "variant"]
+    tie = F.col("record_hash") if "record_hash" in df.columns else F.xxhash64(*whole)
+    ranked = [c.desc() if last else c.asc() for c in (*order, tie)]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranked))
+    return df.withColumn("_place", first).where("_place = 1").drop("_place")
 
 
 def dedupe_events(
@@ -45,26 +44,18 @@ def dedupe_events(
 ) -> DataFrame:
     """Drop repeats of an event id, keeping the first (or last) arrival, and drop ids already stored.
 
-    ``seen`` holds an ``id`` column of events already written; those ids are removed with a left anti join.
+    ``seen`` holds an ``id`` column of events already written. It is first cut down to the ids at hand, so a long
+    history is read, one column of it, but not shuffled when the batch is small.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep must be 'first' or 'last'")
     present = [c for c in order if c in events.columns]
     if seen is not None:
-        events = events.join(seen.select("id"), "id", "left_anti")
+        repeated = seen.select("id").join(events.select("id").distinct(), "id", "left_semi").distinct()
+        events = events.join(repeated, "id", "left_anti")
     return keep_one(events, "id", [F.col(c) for c in present], last=(keep == "last"))
 
 
-def order_events(events: DataFrame, descending: bool = False) -> DataFrame:
-    """Events in time order, ties by ``ordinal`` (when present) and id; ``descending`` reverses time only."""
-    ts = F.col("timestamp").desc() if descending else F.col("timestamp").asc()
-    keys = [ts]
-    if "ordinal" in events.columns:
-        keys.append(F.col("ordinal").asc())
-    keys.append(F.col("id").asc())
-    return events.orderBy(*keys)
-
-
 def with_rank(events: DataFrame, descending: bool = False) -> DataFrame:
     """Adds ``rank``, the 1-based position in time order (ties by id); ``descending`` reverses time only.
 
@@ -72,8 +63,6 @@ def with_rank(events: DataFrame, descending: bool = False) -> DataFrame:
     so partition layout and row order are fixed; each partition's row count is then summed into an offset.
     Only the per-partition counts (one row per partition) are broadcast; no task ever holds the whole table.
     """
-    from pyspark.sql import Window
-
     ts = F.col("timestamp").desc() if descending else F.col("timestamp").asc()
     ordered = events.orderBy(ts, F.col("id").asc())
     shared_dir(events.sparkSession)

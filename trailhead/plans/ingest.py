@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhead.functions.json import parse_object
+from trailhead.operators.envelope import fail_when
 from trailhead.operators.io import read_events, write_event_table, write_events
 from trailhead.operators.marks import blob_high_water, event_high_water, file_high_water, select_new_blobs
 from trailhead.operators.sets import union_sources
@@ -109,11 +111,15 @@ def gcp_audit_ingest(spark: SparkSession, folder: str, since=None, as_of=None) -
 def m365_records_of(spark: SparkSession, folder: str, selected: DataFrame) -> DataFrame:
     """Records of the selected blobs, each once, with the blob's listing time as ``ingested_at``.
 
-    The selected listing is reduced to one row per blob (a blob may be listed twice) before the join.
+    The selected listing is reduced to one row per blob (a blob may be listed twice) before the join, and copies of a
+    record are dropped after it, so only records of selected blobs are shuffled. A record that is not a JSON object
+    fails the run.
     """
     blobs = selected.groupBy("tenant_id", "content_id").agg(F.min("created").alias("ingested_at"))
-    records = table(spark, folder, "m365_records").dropDuplicates(["tenant_id", "content_id", "pos"])
-    return records.join(blobs, ["tenant_id", "content_id"], "inner")
+    records = table(spark, folder, "m365_records").join(blobs, ["tenant_id", "content_id"])
+    unread = parse_object(F.col("record")).isNull()
+    checked = fail_when(unread, "office audit record is not a JSON object", F.col("record"))
+    return records.dropDuplicates(["tenant_id", "content_id", "pos"]).withColumn("record", checked)
 
 
 def m365_events(spark: SparkSession, folder: str, since=None, as_of=None, marks: DataFrame | None = None,

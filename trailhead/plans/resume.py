@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from trailhead.functions.time import as_of_col
+from trailhead.functions.json import jstr, parse_object
+from trailhead.functions.time import as_of_col, parse_rfc3339
 from trailhead.operators.marks import event_high_water, file_high_water, filter_since, resolve_floors
 from trailhead.operators.sets import dedupe_events
 from trailhead.sources.archive import list_trail_files, read_trail_archive, select_trail_entries
@@ -64,6 +65,9 @@ NORMALIZERS = {
     "gcp": lambda df, as_of: normalize_gcp(df, as_of=as_of),
     "guardduty": lambda df, as_of: normalize_guardduty(df, as_of=as_of),
 }
+# The landed column with a record's JSON text, and the field with its event time.
+EVENT_TIME = {"okta": ("record", "published"), "azure": ("record", "eventTimestamp"), "gcp": ("entry", "timestamp"),
+              "guardduty": ("finding", "UpdatedAt")}
 SCOPE_COLUMN = {"okta": "org_domain", "azure": "subscription_id", "gcp": "project_id", "guardduty": "detector_id"}
 
 
@@ -73,11 +77,10 @@ def run_incremental(spark: SparkSession, source: str, landed: DataFrame, out: st
 
     The floor per scope follows the feed's resume rule (the later of ``since`` and the published mark, inclusive,
     for the audit feeds; strictly after the mark for findings), less ``overlap``. Rows past the floor, or with an
-    unreliable time, are normalized; ids already stored or earlier in the batch are dropped. The next mark per
+    unreliable time, are chosen by that time alone and only then normalized; ids already stored or earlier in the batch are dropped. The next mark per
     scope is the latest reliable time of the batch's rows, kept when there is none.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    events = NORMALIZERS[source](landed, as_of)
     marks = published_marks(spark, out)
     mine = None if marks is None else marks.where(F.col("source") == source)
     scopes = landed.select(F.lit(source).alias("source"), F.col(SCOPE_COLUMN[source]).alias("scope"))
@@ -85,7 +88,11 @@ def run_incremental(spark: SparkSession, source: str, landed: DataFrame, out: st
     secs = int(overlap.total_seconds())
     floors = floors.withColumn("floor", F.col("floor") - F.expr(f"make_dt_interval(0, 0, 0, {secs})"))
     # The batch feeds both the appended rows and the next marks; keeping it for the run parses it once.
-    batch = filter_since(events, floors).persist(StorageLevel.MEMORY_AND_DISK)
+    text, field = EVENT_TIME[source]
+    ts = parse_rfc3339(jstr(parse_object(F.col(text)), field))
+    timed = landed.withColumns({"timestamp": ts, "ts_reliable": ts.isNotNull()})
+    recent = filter_since(timed, floors, scope_col=SCOPE_COLUMN[source]).select(landed.columns)
+    batch = filter_since(NORMALIZERS[source](recent, as_of), floors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = stored_events(spark, out)
         seen = None if stored is None else stored.where(F.col("source") == source).select("id")
@@ -96,12 +103,12 @@ def run_incremental(spark: SparkSession, source: str, landed: DataFrame, out: st
         batch.unpersist()
 
 
-def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=None, late_days: int = 7,
+def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=None,
                 run_id: str | None = None) -> DataFrame:
     """One resumable run of the audit-trail archive; returns the rows it appended.
 
-    Files are listed per account after the published file mark. Day folders are scanned from ``late_days``
-    before the mark's day, so a late file in an old day folder is still found. Ids already written are dropped;
+    Files are chosen by modification time alone, per account after its published file mark, so a late file is found
+    in however old a day folder, and an account without a mark is read in full. Ids already written are dropped;
     the file mark, including files whose rows were all filtered out, is published after the write.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
@@ -109,12 +116,7 @@ def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=No
     file_marks = None
     if marks is not None:
         file_marks = marks.where(F.col("source") == "aws").select(F.col("scope").alias("account"), "mark_ts")
-    first = since
-    if first is None and file_marks is not None:
-        first = file_marks.agg(F.min("mark_ts")).first()[0]
-        if first is not None:
-            first = first - dt.timedelta(days=late_days)
-    days_from = first if first is not None else "0001-01-01T00:00:00Z"
+    days_from = since if since is not None else "0001-01-01T00:00:00Z"
     manifest = list_trail_files(trail, as_of=as_of, since=days_from, mark=file_marks)
     entries = read_trail_archive(trail, selected=select_trail_entries(trail, as_of=as_of, since=days_from,
                                                                       mark=file_marks))

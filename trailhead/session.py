@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,10 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write intermediate tables, event lines and checkpoint rows under it. Only when the session names none
-    (a local test session) is a private folder created and registered as the checkpoint folder.
+    (a local test session) is a private folder created and registered as the checkpoint folder; on a cluster, whose
+    machines would each write to a disk of their own, that is an error.
     """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         d = tempfile.mkdtemp(prefix="trailhead-ckpt-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir() or d
@@ -61,17 +63,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(p: str) -> bool:
-    return p.startswith("/") or p.startswith("file:")
-
-
-def ensure_local_parent(p: str) -> None:
-    if p.startswith("file:"):
-        p = p[5:]
-    if p.startswith("/"):
-        os.makedirs(p, exist_ok=True)
-
-
 def session_cached(fn):
     """Memoize a builder of Column expressions for the life of the active SparkContext.
 

@@ -26,7 +26,7 @@ def bank_emit() -> list[Emit]:
     c = F.col
     v = F.col("_rec")
     return [Emit("cloud_other", [
-        fixed("amount", c("amount")), always("currency", "USD"), put("kind", c("kind")),
+        fixed("amount", c("amount")), always("currency", "USD"), always("kind", c("kind")),
         always("direction", c("direction")), put("counterparty", c("counterparty")),
         put("status_reason", J.jstr(v, "reasonForFailure")),
         put("merchant_category", J.jstr(v, ["merchant", "category"])),
@@ -42,7 +42,7 @@ def wallet_emit() -> list[Emit]:
     """The feed's one event shape (built once per session)."""
     c = F.col
     return [Emit("cloud_other", [
-        put("tx_type", c("tx_type")), put("amount", c("amount")), put("currency", c("tx_currency")),
+        always("tx_type", c("tx_type")), put("amount", c("amount")), put("currency", c("tx_currency")),
         put("native_amount", c("native_amount")), put("native_currency", c("native_currency")),
         put("status", c("status")), put("to_address", non_empty(c("to_address"), c("to_resource"))),
         put("from", non_empty(c("from_id"), c("from_resource"))), put("network_hash", c("network_hash")),

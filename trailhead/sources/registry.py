@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.time import as_of_col, parse_rfc3339
 from trailhead.session import session_cached
-from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many
+from trailhead.operators.classify import Emit, Rule, always, classify, put, put_many
 from trailhead.operators.envelope import finish_events
 from trailhead.operators.redact import redact_column
 from trailhead.operators.tabular import read_query_tables
@@ -34,10 +34,10 @@ def rules() -> list[Rule]:
     op = c("OperationName")
     return [
         Rule("R1", op.isin(*REGISTRY_OPERATIONS), [Emit("dependency_add", [
-            always("action", F.lower(op)), put("package", c("Repository")), always("ecosystem", "oci"),
+            always("action", F.lower(op)), always("package", c("Repository")), always("ecosystem", "oci"),
             put("new_version", c("Tag")), put("actual_hash", c("Digest")), put("registry", c("LoginServer")),
             *put_many(["ip", "source_ip"], c("CallerIpAddress")), put("identity", c("Identity")),
-            put("result", c("ResultType")), fixed("direct", op == "Push")])]),
+            put("result", c("ResultType")), put("direct", F.when(op == "Push", F.lit(True)))])]),
     ]
 
 

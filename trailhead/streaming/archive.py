@@ -2,8 +2,8 @@
 
 New archive parts are picked up as they land (a file stream over a folder of Parquet parts with the archive's
 columns), normalized with the same job as the batch ingest, and appended per micro-batch. Ids already written are
-dropped against the stored events of the same event days, so a re-delivered event never appears twice and a late
-file with old events is still taken. The query's checkpoint makes a restarted stream resume without adding
+dropped against all stored events, so an event delivered again never appears twice, whatever time it then carries,
+and a late file with old events is still taken. The query's checkpoint makes a restarted stream resume without adding
 anything twice; a micro-batch that is replayed after a failure overwrites its own output.
 """
 
@@ -22,37 +22,35 @@ ARCHIVE_SCHEMA = "path string, file_modified timestamp, pos int, record string"
 STORED = ["id", "source", "type", "actor", "timestamp", "org", "payload", "ingested_at"]
 
 
+def file_stream(spark: SparkSession, files_per_trigger: int | None):
+    """A stream reader that takes all new files at once, or at most ``files_per_trigger`` of them."""
+    reader = spark.readStream
+    return reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)
+
+
 def _batch_writer(out: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = dedupe_events(normalize_cloudtrail(trail_log_entries(batch)))
-        events = events.select(*STORED).withColumn("day", utc_day(F.col("timestamp"))).persist()
+        events = events.select(*STORED).withColumn("day", utc_day(F.col("timestamp")))
         try:
             stored = spark.read.parquet(f"{out}/events").where(F.col("batch") != F.lit(batch_id))
         except AnalysisException:
             stored = None
         if stored is not None:
-            # Only the event days this batch touches are read (partition pruning on ``day``).
-            days = [r[0] for r in events.select("day").distinct().collect()]
-            seen = stored.where(F.col("day").isin(days)).select("day", "id")
-            events = events.join(seen, ["day", "id"], "left_anti")
+            events = dedupe_events(events, seen=stored)
         target = f"{out}/events/batch={batch_id}"
         events.write.mode("overwrite").partitionBy("day").parquet(target)
-        written = spark.read.parquet(target)
+        written = spark.read.schema(events.schema).parquet(target)
         write_events(written, f"{out}/lines/batch={batch_id}", mode="overwrite")
-        events.unpersist()
 
     return write_batch
 
 
-def stream_archive(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 1,
+def stream_archive(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int | None = None,
                    available_now: bool = True):
     """Start the archive stream from the ``landing`` folder into ``out``; returns the streaming query."""
-    stream = (
-        spark.readStream.schema(ARCHIVE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+    stream = file_stream(spark, files_per_trigger).schema(ARCHIVE_SCHEMA).parquet(landing)
     writer = stream.writeStream.foreachBatch(_batch_writer(out)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -63,7 +61,7 @@ def streamed_events(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events").drop("batch", "day")
 
 
-def stream_archive_files(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int = 100,
+def stream_archive_files(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Start the archive stream straight from a tree of gzipped log files under ``root``.
 
@@ -72,7 +70,7 @@ def stream_archive_files(spark: SparkSession, root: str, out: str, checkpoint: s
     """
     from trailhead.sources.archive import archive_rows, whole_files
 
-    files = whole_files(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), root)
+    files = whole_files(file_stream(spark, files_per_trigger), root)
     write = _batch_writer(out)
     writer = files.writeStream.foreachBatch(lambda batch, batch_id: write(archive_rows(batch), batch_id))
     writer = writer.option("checkpointLocation", checkpoint)
