@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.llm.ngram_trie import NgramTrie, weight_counts
-from trailhead.llm.tables import stored
+from trailhead.llm.tables import stored, texts_of
 
 BLOCK_TOKENS = 1 << 22
 SHARD_TOKENS = 1 << 21
@@ -180,8 +180,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A null text counts as empty: one token, the end. Null ids are learned from; repeated rows each count; no rows
     give none.
     """
-    read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = stored(read.mapInArrow(make_blocks, BLOCKS), "blocks")
+    blocks = stored(texts_of(docs, id_col, text_col).mapInArrow(make_blocks, BLOCKS), "blocks")
     held = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)
     shards = -(-(blocks.agg(F.sum(held)).first()[0] or 1) // SHARD_TOKENS)
     asked = blocks.mapInArrow(lambda b: ask(b, shards), ASKED)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.llm.components import component_roots
-from trailhead.llm.tables import stored
+from trailhead.llm.tables import stored, texts_of
 
 SEED = 42
 TILE = 1024
@@ -142,8 +142,7 @@ def near_duplicates(
     them, share fingerprint 0. Null ids count for nothing in ``component_id``, which is null where a group has no
     other. Repeated rows each give a row; a table without rows gives none.
     """
-    text = F.col(text_col).cast("binary")
-    made = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).mapInArrow(
+    made = texts_of(docs, id_col, text_col).mapInArrow(
         lambda b: fingerprints(b, shingle), "doc_id long, print long"
     )
     printed = stored(made, "fingerprints")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trailhead.session import new_run_dir
 
+BATCH_ROWS = 1000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
@@ -20,6 +22,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and UTF-8 texts of documents, as Python workers read them: ``doc_id, text``.
+
+    A worker gets so few rows at a time that texts of some length fit in its memory beside its own tables.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+
+
 def number_rows(df: DataFrame, group: str, order: list[str | Column], name: str) -> DataFrame:
     """Add column ``name``: gapless numbers from 0 within each ``group`` (not null), in the given order.
 

@@ -8,7 +8,8 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from trailhead.llm.tables import texts_of
 
 KNOWN_WORDS = 3 << 19
 WORD_START = "▁"
@@ -97,5 +98,4 @@ def count_tokens(
             words, tokens = pa.array([w for w, _ in found], pa.int64()), pa.array([n for _, n in found], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), words, tokens], ["doc_id", "n_words", "n_tokens"])
 
-    read = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return read.mapInArrow(count, "doc_id long, n_words long, n_tokens long")
+    return texts_of(docs, id_col, text_col).mapInArrow(count, "doc_id long, n_words long, n_tokens long")

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailhead.llm.huffman import Codebook
-from trailhead.llm.tables import stored
+from trailhead.llm.tables import stored, texts_of
 from trailhead.session import new_run_dir
 
 BLOCK_IDS = 1 << 17
-KNOWN_WORDS = 3 << 19
+KNOWN_WORDS = 5 << 18
 # Marks that form a run of their own after letters.
 MARKS = b".,;:!?$%&*#)|"
 RAW = "part int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary"
@@ -38,10 +38,10 @@ class WordEncoder:
     runs of letters from punctuation, and that mark the last token of each such run with a suffix.
 
     The ids of a run do not depend on its neighbours then, so each word is given to the tokenizer once. The dictionary
-    starts anew when it holds ``KNOWN_WORDS`` words, which bounds its memory.
+    starts anew when it holds ``most`` words, which bounds its memory.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, most: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -55,7 +55,7 @@ class WordEncoder:
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
         self.kind = "H" if len(self.ends_run) <= 1 << 16 else "I"
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.most, self.known = most, {}
         self.marks: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: str) -> bytes:
@@ -94,7 +94,7 @@ class WordEncoder:
         words = text.split()
         ids = list(map(self.known.get, words))
         if None in ids:
-            if len(self.known) > KNOWN_WORDS:
+            if len(self.known) > self.most:
                 self.known, ids = {}, [None] * len(words)
             self._learn(list({w for w, x in zip(words, ids) if x is None}))
             ids = map(self.known.__getitem__, words)
@@ -102,14 +102,16 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str, most: int) -> WordEncoder:
     """One encoder for all tasks that a Python worker runs, so that words stay known from task to task."""
-    return WordEncoder(tokenizer_json)
+    return WordEncoder(tokenizer_json, most)
 
 
-def encode_blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def encode_blocks(
+    batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int, known_words: int
+) -> Iterator[pa.RecordBatch]:
     """Encode one ordered range of documents into blocks of whole documents, with ``end_id`` after each."""
-    encoder, part = _encoder(tokenizer_json), TaskContext.get().partitionId()
+    encoder, part = _encoder(tokenizer_json, known_words), TaskContext.get().partitionId()
     squeeze = zstandard.ZstdCompressor(level=1)
     block, first = 0, 0
     doc_ids, ids, held = [], [], 0
@@ -169,19 +171,20 @@ def pack_blocks(batches: Iterator[pa.RecordBatch], codes: Codebook) -> Iterator[
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
+    known_words: int = KNOWN_WORDS,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to ``path`` in ascending id order.
 
-    ``tokenizer_json`` is the tokenizer's definition itself, not a path, so executors need no file. Null texts count
+    ``tokenizer_json`` is the tokenizer's definition itself, not a path, so executors need no file. A Python
+    worker remembers up to ``known_words`` words with their ids, about 150 bytes each: fewer save memory, more save time.
+    Null texts count
     as empty; null ids come first; repeated ids keep all their rows, ordered by text; without documents the tables are
     empty. Other columns are not read.
     """
     spark = docs.sparkSession
-    text = F.col(text_col).cast("binary")
-    ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    raw = stored(ordered.mapInArrow(lambda b: encode_blocks(b, tokenizer_json, end_id), RAW), "ids")
+    ordered = texts_of(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    raw = stored(ordered.mapInArrow(lambda b: encode_blocks(b, tokenizer_json, end_id, known_words), RAW), "ids")
     counts = raw.select("ids", "lengths").mapInArrow(count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     found = counts.toPandas()  # one row for each id of the vocabulary, at most
     codes = Codebook.of_counts(found["id"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
@@ -230,11 +233,13 @@ def read_token_files(spark: SparkSession, path: str, digest: bool = False) -> Da
     )
 
 
-def token_file_digests(docs: DataFrame, tokenizer_json: str, end_id: int = 1) -> DataFrame:
+def token_file_digests(
+    docs: DataFrame, tokenizer_json: str, end_id: int = 1, known_words: int = KNOWN_WORDS
+) -> DataFrame:
     """Write ``docs`` to token files in the shared folder, read them back, and return each document's place and crc.
 
     Returns ``doc_id, start, n_tokens, ids_crc32``; see :func:`write_token_files` for odd rows.
     """
     path = f"{new_run_dir(docs.sparkSession, 'tokens')}/files"
-    write_token_files(docs, path, tokenizer_json, end_id)
+    write_token_files(docs, path, tokenizer_json, end_id, known_words=known_words)
     return read_token_files(docs.sparkSession, path, digest=True)
