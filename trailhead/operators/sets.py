@@ -24,14 +24,12 @@ def union_sources(*events: DataFrame) -> DataFrame:
 def keep_one(df: DataFrame, key: Sequence[str] | str, order: Sequence[Column], last: bool = False) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` (largest with ``last``).
 
-    Ties are broken by ``record_hash``, or else by a hash of the whole row, so the pick never depends on
-    partitioning. Each task first keeps one row of a key, so repeats are gone before the shuffle, and columns that
-    nobody reads later are never shuffled.
+    Ties are broken by the whole row, so the pick never depends on partitioning. Each task first keeps one row of a
+    key, so repeats are gone before the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     whole = [c for c in df.columns if df.schema[c].dataType.simpleString() != "variant"]
-    tie = F.col("record_hash") if "record_hash" in df.columns else F.xxhash64(*whole)
-    ranked = [c.desc() if last else c.asc() for c in (*order, tie)]
+    ranked = [c.desc() if last else c.asc() for c in (*order, *map(F.col, whole))]
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranked))
     return df.withColumn("_place", first).where("_place = 1").drop("_place")
 
