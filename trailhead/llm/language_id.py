@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhead.llm.tables import stored
+from trailhead.llm.tables import limit_batches, stored
 
 GRAMS = 1 << 16
 NO_LANGUAGE = "und"
@@ -82,6 +82,7 @@ def identify_languages(
     fit to be rejected, if text without a language explains it best or it has no letters. Evidence that is null or
     empty counts for nothing. Null and repeated ids keep their rows; no rows give none.
     """
+    limit_batches(docs.sparkSession)
     read = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
         F.lower(F.nullif(F.trim(declared.cast("string")), F.lit(""))).alias("declared"),

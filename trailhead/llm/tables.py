@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailhead.session import new_run_dir
 
 BATCH_ROWS = 1000
+BATCH_BYTES = 8 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,12 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Ids and UTF-8 texts of documents, as Python workers read them: ``doc_id, text``.
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python workers few rows and bytes at a time, so that long texts fit in memory beside a worker's tables."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
-    A worker gets so few rows at a time that texts of some length fit in its memory beside its own tables.
-    """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and UTF-8 texts of documents, as Python workers read them: ``doc_id, text``."""
+    limit_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
 
 

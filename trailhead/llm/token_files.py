@@ -151,8 +151,8 @@ def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often one task's blocks hold each id."""
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        for ids, lengths in zip(batch.column("ids").to_pylist(), batch.column("lengths").to_pylist()):
-            found = np.bincount(_raw_ids(ids, lengths), minlength=len(counts))
+        for ids, lengths in zip(batch.column("ids"), batch.column("lengths")):
+            found = np.bincount(_raw_ids(ids.as_py(), lengths.as_py()), minlength=len(counts))
             found[: len(counts)] += counts
             counts = found
     used = np.flatnonzero(counts)
@@ -160,14 +160,16 @@ def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch], codes: Codebook) -> Iterator[pa.RecordBatch]:
+    """Blocks with their ids as Huffman codes, one block at a time."""
     for batch in batches:
-        raw = zip(batch.column("ids").to_pylist(), batch.column("lengths").to_pylist())
-        packed = [codes.pack(_raw_ids(ids, lengths)) for ids, lengths in raw]
-        kept = [batch.column(n) for n in ("part", "block", "first", "doc_ids", "lengths")]
-        yield pa.RecordBatch.from_arrays(
-            [*kept, pa.array([c for _, c in packed], pa.binary()), pa.array([p for p, _ in packed], pa.binary())],
-            ["part", "block", "first", "doc_ids", "lengths", "checkpoints", "payload"],
-        )
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1)
+            payload, checkpoints = codes.pack(_raw_ids(row.column("ids")[0].as_py(), row.column("lengths")[0].as_py()))
+            kept = [row.column(n) for n in ("part", "block", "first", "doc_ids", "lengths")]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, pa.array([checkpoints], pa.binary()), pa.array([payload], pa.binary())],
+                ["part", "block", "first", "doc_ids", "lengths", "checkpoints", "payload"],
+            )
 
 
 def write_token_files(
@@ -196,7 +198,7 @@ def write_token_files(
 def decode_blocks(batches: Iterator[pa.RecordBatch], codes: Codebook, digest: bool) -> Iterator[pa.RecordBatch]:
     """The documents of each block; with ``digest``, the CRC-32 of their ids in place of the ids."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
             lengths = np.array(row["lengths"], np.int64)
             ids = codes.unpack(row["payload"], row["checkpoints"], int(lengths.sum())).astype("<u4")
             ends = np.cumsum(lengths)
