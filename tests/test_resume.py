@@ -1,9 +1,10 @@
-"""Resumable archive runs and streams: late files, new accounts and repeated ids."""
+"""Resumable runs, their marks, and streams: late files, new accounts and repeated ids."""
 
 import datetime as dt
 import json
 
-from trailhead.plans.resume import archive_run
+from trailhead.plans.reports import archive_gaps
+from trailhead.plans.resume import archive_run, office_audit_backfill, published_marks, run_incremental, stored_events
 from trailhead.session import new_run_dir
 from trailhead.streaming.archive import ARCHIVE_SCHEMA, stream_archive, streamed_events
 from trailhead.streaming.dedupe import new_events
@@ -44,3 +45,46 @@ def test_stream_dedupe_keeps_new_ids_that_land_late(spark):
     stored = spark.createDataFrame([row("a", 10), row("b", 2)], schema)
     batch = spark.createDataFrame([row("a", 10), row("new", 1), row("new", 1)], schema)
     assert [r["id"] for r in new_events(batch, stored).collect()] == ["new"]
+
+
+def test_ledger_run_appends_only_new_transactions(spark):
+    """Made-up payments; the second is seen pending, then posted a day later."""
+    payment = lambda i, day, landed: (
+        "mercury", "a1", MARCH + dt.timedelta(days=landed), json.dumps({"id": i, "postedAt": f"2024-03-{day:02d}T00:00:00Z"})
+    )
+    txns = lambda rows: spark.createDataFrame(rows, "source string, account_id string, landed_at timestamp, record string")
+    accounts = spark.createDataFrame([("mercury", "a1", '{"id": "a1"}')], "source string, account_id string, record string")
+    out, old = new_run_dir(spark, "test_ledger"), [payment("x", 2, 2), payment("y", 3, 3)]
+    run = lambda rows: run_incremental(
+        spark, "mercury", txns(rows), out, "2024-04-01T00:00:00Z", overlap=dt.timedelta(days=2), other=accounts
+    ).count()
+    assert run(old) == 2
+    assert run([*old, payment("y", 4, 4), payment("late", 2, 5), payment("z", 9, 9)]) == 2
+    assert run([*old, payment("z", 9, 9)]) == 0
+    mark = published_marks(spark, out).collect()
+    assert [(m["source"], m["scope"], m["kind"], m["mark_ts"].day) for m in mark] == [("mercury", "", "event_time", 9)]
+
+
+def test_office_audit_backfill_reads_every_blob_once(spark, tmp_path):
+    blobs = [(k, "t", "Audit.General", f"b{k}", MARCH + dt.timedelta(days=d)) for k, d in ((1, 0), (2, 1), (3, 5))]
+    spark.createDataFrame(blobs, "seq long, tenant_id string, content_type string, content_id string, created timestamp") \
+        .write.parquet(f"{tmp_path}/m365_blobs.parquet")
+    record = lambda i, user: json.dumps({"Id": i, "UserId": user, "Workload": "Exchange", "Operation": "Send"})
+    rows = [("t", "b1", 0, record("x", "first")), ("t", "b3", 0, record("x", "again")), ("t", "b2", 0, record("y", "u"))]
+    spark.createDataFrame(rows, "tenant_id string, content_id string, pos int, record string") \
+        .write.parquet(f"{tmp_path}/m365_records.parquet")
+    out = new_run_dir(spark, "test_backfill")
+    for _ in range(2):
+        events = office_audit_backfill(spark, str(tmp_path), out).collect()
+        assert sorted(e["actor"] for e in events) == ["first", "u"]
+        assert stored_events(spark, out).count() == 2
+    assert [(m["stream"], m["mark_id"]) for m in published_marks(spark, out).collect()] == [("Audit.General", "b3")]
+
+
+def test_archive_gaps_are_polled_events_without_a_log_entry(spark, tmp_path):
+    spark.createDataFrame([entry("111111111111", 5, 5, "kept")], ARCHIVE_SCHEMA).write.parquet(f"{tmp_path}/trail_records.parquet")
+    polled = [("r", "1", MARCH + dt.timedelta(days=k), json.dumps({"EventId": i, "EventName": f"n{k}"}))
+              for k, i in enumerate(["kept", "lost", "lost", "", None])]
+    spark.createDataFrame(polled, "region string, account_id string, landed_at timestamp, event string") \
+        .write.parquet(f"{tmp_path}/lookup_events.parquet")
+    assert [(r["event_id"], r["event_name"]) for r in archive_gaps(spark, str(tmp_path)).collect()] == [("lost", "n1")]

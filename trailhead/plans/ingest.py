@@ -14,13 +14,14 @@ from trailhead.functions.json import parse_object
 from trailhead.operators.envelope import fail_when
 from trailhead.operators.io import read_events, write_event_table, write_events
 from trailhead.operators.marks import blob_high_water, event_high_water, file_high_water, select_new_blobs
-from trailhead.operators.sets import union_sources
+from trailhead.operators.sets import keep_one, union_sources
 from trailhead.plans.common import one_per_id, run_folder, run_time, table
 from trailhead.sources.archive import list_trail_files, read_trail_archive
 from trailhead.sources.azure import normalize_azure
 from trailhead.sources.cloudtrail import normalize_cloudtrail, trail_log_entries
 from trailhead.sources.cloudwatch import normalize_cloudwatch
 from trailhead.sources.gcp import normalize_gcp
+from trailhead.sources.github import normalize_github
 from trailhead.sources.guardduty import normalize_guardduty
 from trailhead.sources.ledger import normalize_coinbase, normalize_mercury, select_wallets
 from trailhead.sources.m365 import AUDIT_CONTENT_TYPES, normalize_m365
@@ -115,13 +116,22 @@ def m365_records_of(spark: SparkSession, folder: str, selected: DataFrame) -> Da
     record are dropped after it, so only records of selected blobs are shuffled. A record that is not a JSON object
     fails the run.
     """
-    blobs = selected.groupBy("tenant_id", "content_id").agg(F.min("created").alias("ingested_at"))
+    blobs = selected.groupBy("tenant_id", "content_id").agg(
+        F.min("created").alias("ingested_at"), F.min("seq").cast("long").alias("seq")
+    )
     records = table(spark, folder, "m365_records").join(blobs, ["tenant_id", "content_id"])
     unread = parse_object(F.col("record")).isNull()
     checked = fail_when(unread, "office audit record is not a JSON object", F.col("record"))
     return records.dropDuplicates(["tenant_id", "content_id", "pos"]).withColumn("record", checked)
 
 
+def office_audit_events(spark: SparkSession, folder: str, selected: DataFrame, as_of) -> DataFrame:
+    """Events of the selected blobs, one per id: of the blob listed first (``place`` is the listing position)."""
+    events = normalize_m365(m365_records_of(spark, folder, selected), as_of=as_of)
+    placed = events.withColumn("place", F.array("seq", F.col("pos").cast("long")))
+    return keep_one(placed, "id", [F.col("place")])
+
+
 def m365_events(spark: SparkSession, folder: str, since=None, as_of=None, marks: DataFrame | None = None,
                 dedupe: bool = True):
     """(events, selected blobs) of one office-audit run."""
@@ -151,6 +161,22 @@ def okta_log_ingest(spark: SparkSession, folder: str, since=None, as_of=None) ->
     return okta_events(spark, folder, since, as_of).select(*EVENT_COLUMNS)
 
 
+def github_events(spark: SparkSession, folder: str, since=None, as_of=None, dedupe: bool = True) -> DataFrame:
+    as_of = run_time(spark, folder, as_of, "github_audit")
+    entries = table(spark, folder, "github_audit").withColumnRenamed("landed_at", "ingested_at")
+    return _maybe_one(normalize_github(entries, F.col("org"), as_of, since), dedupe)
+
+
+def github_feed_ingest(spark: SparkSession, folder: str, since=None, as_of="2024-04-01T00:00:00Z") -> DataFrame:
+    """Code-hosting audit entries of all organizations to events; publishes the next mark per organization.
+
+    ``as_of`` stands in for missing times.
+    """
+    written, out = publish_run(spark, "github_audit", github_events(spark, folder, since, as_of))
+    event_high_water(written).write.mode("error").parquet(f"{out}/marks")
+    return written.select(*EVENT_COLUMNS)
+
+
 def cloudwatch_events(spark: SparkSession, folder: str, as_of=None, dedupe: bool = True) -> DataFrame:
     as_of = run_time(spark, folder, as_of, "alarm_history")
     history = table(spark, folder, "alarm_history")
@@ -240,19 +266,25 @@ def coinbase_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def feed_events(spark: SparkSession, folder: str, as_of=None, dedupe: bool = True) -> list[DataFrame]:
+def feed_events(spark: SparkSession, folder: str, as_of=None, dedupe: bool = True,
+                all_blobs: bool = False) -> list[DataFrame]:
     """Every feed's events (envelope plus bookkeeping), one DataFrame per feed, each one per id unless ``dedupe``
-    is off."""
+    is off. Office audit events are those of the last day's blobs, or of every listed one with ``all_blobs``."""
     as_of = run_time(
         spark, folder, as_of, "trail_records", "azure_activity", "gcp_entries", "m365_blobs", "okta_logs",
         "guardduty_findings", "alarm_history", "workspace_pages", "ledger_txns",
     )
     d = dedupe
+    if all_blobs:
+        listed = table(spark, folder, "m365_blobs").where(F.col("content_type").isin(*AUDIT_CONTENT_TYPES))
+        office = office_audit_events(spark, folder, listed, as_of)
+    else:
+        office = m365_events(spark, folder, as_of=as_of, dedupe=d)[0]
     return [
         cloudtrail_events(spark, folder, as_of=as_of, dedupe=d),
         azure_events(spark, folder, as_of=as_of, dedupe=d),
         gcp_events(spark, folder, as_of=as_of, dedupe=d),
-        m365_events(spark, folder, as_of=as_of, dedupe=d)[0],
+        office,
         okta_events(spark, folder, as_of=as_of, dedupe=d),
         guardduty_events(spark, folder, as_of=as_of, dedupe=d),
         cloudwatch_events(spark, folder, as_of=as_of, dedupe=d),

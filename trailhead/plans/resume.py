@@ -1,35 +1,55 @@
 """Resumable runs: read from the stored mark (less an overlap), drop ids already written, append, then publish.
 
-A run's output folder holds ``events/`` (Parquet, one sub-folder per run) and ``marks/`` (checkpoint rows, one
-sub-folder per run). Events are written before marks, so a run that fails leaves the marks as they were; a rerun
-over the same input finds every id already stored and appends nothing. Stored ids are matched with a left anti
-join keyed on the source, so only the ids of the feed being run are read.
+A run's output folder holds ``events/`` (Parquet, one sub-folder per run), ``rejects/`` (rows skipped, with a reason)
+and ``marks/`` (where the next run starts, one sub-folder per run). Events are written before marks, so a run that
+fails leaves the marks as they were; a rerun over the same input finds every id already stored and appends nothing.
+The folder is all that the next run needs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from trailhead.functions.json import jstr, parse_object
-from trailhead.functions.time import as_of_col, parse_rfc3339
+from trailhead.functions.time import as_of_col, parse_rfc3339, utc_day
+from trailhead.operators.filters import time_rejects
 from trailhead.operators.marks import event_high_water, file_high_water, filter_since, resolve_floors
-from trailhead.operators.sets import dedupe_events
+from trailhead.operators.sets import dedupe_events, keep_one
+from trailhead.plans import ingest
+from trailhead.plans.common import run_folder, table
 from trailhead.sources.archive import list_trail_files, read_trail_archive, select_trail_entries
 from trailhead.sources.azure import normalize_azure
-from trailhead.sources.cloudtrail import normalize_cloudtrail
+from trailhead.sources.cloudtrail import normalize_cloudtrail, normalize_cloudtrail_lookup
+from trailhead.sources.cloudwatch import normalize_cloudwatch
 from trailhead.sources.gcp import normalize_gcp
+from trailhead.sources.github import entry_time, normalize_github
 from trailhead.sources.guardduty import normalize_guardduty
-from trailhead.sources.ledger import normalize_coinbase, normalize_mercury, select_wallets
+from trailhead.sources.ledger import (
+    normalize_coinbase,
+    normalize_mercury,
+    select_wallets,
+    stage_coinbase,
+    stage_mercury,
+)
+from trailhead.sources.m365 import AUDIT_CONTENT_TYPES
 from trailhead.sources.okta import normalize_okta
+from trailhead.sources.registry import normalize_registry
+from trailhead.sources.security_log import decision_lines, normalize_security_log
 
 STORED_COLUMNS = ["id", "source", "type", "actor", "timestamp", "org", "payload", "scope", "ordinal", "ts_reliable",
                   "ingested_at"]
+MARK_COLUMNS = ["source", "scope", "kind", "stream", "mark_ts", "mark_id"]
+# Stands in for missing event times in backfills, and dates the quiet-scope report, unless the caller names a time.
+RUN_TIME = "2024-04-01T00:00:00Z"
+REPORT_TIME = "2024-03-31T00:00:00Z"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,61 +64,158 @@ def stored_events(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def published_marks(spark: SparkSession, out: str) -> DataFrame | None:
-    """The latest published mark per ``(source, scope)``; marks never go back, so the maximum is the latest."""
+    """Where the next run starts, from the output folder alone: ``source, scope, kind, stream, mark_ts, mark_id``.
+
+    ``event_time`` marks hold the latest reliable event time of a scope, ``file_time`` marks the latest modification
+    time of an account's archive files, and ``blob`` marks the last blob read of a tenant's content type (``stream``).
+    Marks never go back, so the largest is the latest.
+    """
     marks = _read_or_none(spark, f"{out}/marks")
     if marks is None:
         return None
-    return marks.groupBy("source", "scope").agg(F.max("mark_ts").alias("mark_ts"))
+    latest = marks.where("kind != 'run'").groupBy("source", "scope", "kind", "stream").agg(
+        F.max("mark_ts").alias("mark_ts"), F.coalesce(F.max_by("mark_id", "seq"), F.lit("")).alias("mark_id")
+    )
+    return latest.select(*MARK_COLUMNS)
+
+
+def _marks_of(spark: SparkSession, out: str, source: str, kind: str) -> DataFrame | None:
+    marks = published_marks(spark, out)
+    return None if marks is None else marks.where((F.col("source") == source) & (F.col("kind") == kind))
 
 
-def _publish(spark: SparkSession, out: str, run_id: str, appended: DataFrame, marks: DataFrame) -> DataFrame:
-    appended.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{out}/events/run={run_id}")
-    written = spark.read.parquet(f"{out}/events/run={run_id}")
-    marks.write.mode("overwrite").parquet(f"{out}/marks/run={run_id}")
+def _has_run(spark: SparkSession, out: str, source: str) -> bool:
+    marks = _read_or_none(spark, f"{out}/marks")
+    return marks is not None and not marks.where(F.col("source") == source).isEmpty()
+
+
+def _publish(spark: SparkSession, out: str, run_id: str, source: str, appended: DataFrame, marks: DataFrame,
+             kind: str = "event_time") -> DataFrame:
+    """Append a run's events, then its marks and a row that says that the source has run."""
+    run = f"run={source}-{run_id}"
+    appended.write.mode("overwrite").parquet(f"{out}/events/{run}")
+    written = spark.read.parquet(f"{out}/events/{run}")
+    default = {"stream": F.lit(""), "mark_ts": F.lit(None).cast("timestamp"), "mark_id": F.lit(""),
+               "seq": F.lit(None).cast("long")}
+    full = marks.withColumns({n: c for n, c in default.items() if n not in marks.columns}).select(
+        F.lit(source).alias("source"), "scope", F.lit(kind).alias("kind"), *default
+    )
+    ran = spark.range(1).select(F.lit(source).alias("source"), F.lit("").alias("scope"), F.lit("run").alias("kind"),
+                                *[c.alias(n) for n, c in default.items()])
+    full.unionByName(ran).write.mode("overwrite").parquet(f"{out}/marks/{run}")
     return written
 
 
-# Feeds with one landed table, their normalization job and the landed column that names a record's scope.
-NORMALIZERS = {
-    "okta": lambda df, as_of: normalize_okta(df, as_of=as_of),
-    "azure": lambda df, as_of: normalize_azure(df, as_of=as_of),
-    "gcp": lambda df, as_of: normalize_gcp(df, as_of=as_of),
-    "guardduty": lambda df, as_of: normalize_guardduty(df, as_of=as_of),
+def _stored_ids(spark: SparkSession, out: str, source: str) -> DataFrame | None:
+    stored = stored_events(spark, out)
+    return None if stored is None else stored.where(F.col("source") == source).select("id")
+
+
+def _time(text: str, *fields: str) -> Callable[[], Column]:
+    """The first parseable of some fields of a landed record."""
+    return lambda: F.coalesce(*[parse_rfc3339(jstr(parse_object(F.col(text)), f)) for f in fields])
+
+
+@dataclass(frozen=True)
+class Feed:
+    """How a resumable run reads a feed.
+
+    ``events(landed, as_of, other, resumed)`` normalizes landed rows; ``other`` is a second table the feed needs.
+    ``scope`` names a landed row's mark. ``time`` is a landed row's event time, by which rows are chosen before they
+    are normalized; None where a landed row is a page of many records. ``read`` gives the scopes and times of
+    records that the feed keeps although they may yield no event. ``staged`` gives rows for the rejects table.
+    """
+
+    table: str
+    scope: Callable[[], Column]
+    time: Callable[[], Column] | None
+    events: Callable[[DataFrame, object, DataFrame | None, bool], DataFrame]
+    other: str | None = None
+    read: Callable[[DataFrame], DataFrame] | None = None
+    staged: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _decisions(pages: DataFrame) -> DataFrame:
+    lines = decision_lines(pages).where("_ts is not null")
+    return lines.select(F.lit("loganalytics").alias("source"), F.col("workspace").alias("scope"),
+                        F.col("_ts").alias("timestamp"), F.lit(True).alias("ts_reliable"))
+
+
+def _lookup(rows: DataFrame, as_of) -> DataFrame:
+    wrappers = rows.select("region", F.col("event").alias("record"), F.col("landed_at").alias("ingested_at"))
+    return normalize_cloudtrail_lookup(wrappers, F.col("region"), as_of)
+
+
+def _github(rows: DataFrame, as_of) -> DataFrame:
+    return normalize_github(rows.withColumnRenamed("landed_at", "ingested_at"), F.col("org"), as_of)
+
+
+# "aws" is the polled lookup form; the archive of the same source has a run of its own (archive_run).
+FEEDS = {
+    "okta": Feed("okta_logs", lambda: F.col("org_domain"), _time("record", "published"),
+                 lambda rows, as_of, other, resumed: normalize_okta(rows, as_of)),
+    "azure": Feed("azure_activity", lambda: F.col("subscription_id"), _time("record", "eventTimestamp"),
+                  lambda rows, as_of, other, resumed: normalize_azure(rows, as_of)),
+    "gcp": Feed("gcp_entries", lambda: F.col("project_id"), _time("entry", "timestamp"),
+                lambda rows, as_of, other, resumed: normalize_gcp(rows, as_of)),
+    "github": Feed("github_audit", lambda: F.col("org"), lambda: entry_time(parse_object(F.col("entry"))),
+                   lambda rows, as_of, other, resumed: _github(rows, as_of)),
+    "aws": Feed("lookup_events", lambda: F.col("region"), _time("event", "EventTime"),
+                lambda rows, as_of, other, resumed: _lookup(rows, as_of)),
+    "guardduty": Feed("guardduty_findings",
+                      lambda: F.coalesce(jstr(parse_object(F.col("finding")), "AccountId"), F.lit("")),
+                      _time("finding", "UpdatedAt"),
+                      lambda rows, as_of, other, resumed: normalize_guardduty(rows, as_of)),
+    "cloudwatch": Feed("alarm_history", lambda: F.col("region"), _time("item", "Timestamp"),
+                       lambda rows, as_of, other, resumed: normalize_cloudwatch(rows, other, as_of), "alarm_defs"),
+    "loganalytics": Feed("workspace_pages", lambda: F.col("workspace"), None,
+                         lambda rows, as_of, other, resumed: normalize_security_log(rows), read=_decisions),
+    "acrpush": Feed("workspace_pages", lambda: F.col("workspace"), None,
+                    lambda rows, as_of, other, resumed: normalize_registry(rows)),
+    # One run covers all accounts of a ledger, so each ledger has one mark. A first run skips empty wallets.
+    "mercury": Feed("ledger_txns", lambda: F.lit(""), _time("record", "postedAt", "createdAt"),
+                    lambda rows, as_of, other, resumed: normalize_mercury(rows, other), "ledger_accounts",
+                    staged=stage_mercury),
+    "coinbase": Feed("ledger_txns", lambda: F.lit(""), _time("record", "created_at"),
+                     lambda rows, as_of, other, resumed: normalize_coinbase(rows, select_wallets(other, resumed)),
+                     "ledger_accounts", staged=stage_coinbase),
 }
-# The landed column with a record's JSON text, and the field with its event time.
-EVENT_TIME = {"okta": ("record", "published"), "azure": ("record", "eventTimestamp"), "gcp": ("entry", "timestamp"),
-              "guardduty": ("finding", "UpdatedAt")}
-SCOPE_COLUMN = {"okta": "org_domain", "azure": "subscription_id", "gcp": "project_id", "guardduty": "detector_id"}
+LEDGERS = ("mercury", "coinbase")
 
 
 def run_incremental(spark: SparkSession, source: str, landed: DataFrame, out: str, as_of, since=None,
-                    overlap: dt.timedelta = dt.timedelta(0), run_id: str | None = None) -> DataFrame:
-    """One resumable batch of a single-table feed; returns the rows it appended.
+                    overlap: dt.timedelta = dt.timedelta(0), run_id: str | None = None,
+                    other: DataFrame | None = None) -> DataFrame:
+    """One resumable batch of a feed; returns the rows it appended.
 
     The floor per scope follows the feed's resume rule (the later of ``since`` and the published mark, inclusive,
-    for the audit feeds; strictly after the mark for findings), less ``overlap``. Rows past the floor, or with an
-    unreliable time, are chosen by that time alone and only then normalized; ids already stored or earlier in the batch are dropped. The next mark per
-    scope is the latest reliable time of the batch's rows, kept when there is none.
+    for the audit feeds; strictly after the mark for findings and ledgers), less ``overlap``. Rows past the floor, or
+    with an unreliable time, are chosen by that time alone and only then normalized; ids already stored or earlier in
+    the batch are dropped. The next mark per scope is the latest reliable time of the records read, kept when there is
+    none. ``other`` is the alarm definitions or ledger accounts, for the feeds that need them.
     """
-    run_id = run_id or uuid.uuid4().hex[:12]
-    marks = published_marks(spark, out)
-    mine = None if marks is None else marks.where(F.col("source") == source)
-    scopes = landed.select(F.lit(source).alias("source"), F.col(SCOPE_COLUMN[source]).alias("scope"))
-    floors = resolve_floors(scopes, mine, since)
+    run_id, feed = run_id or uuid.uuid4().hex[:12], FEEDS[source]
+    mine = _marks_of(spark, out, source, "event_time")
+    resumed = since is not None or _has_run(spark, out, source)
+    floors = resolve_floors(landed.select(F.lit(source).alias("source"), feed.scope().alias("scope")), mine, since)
     secs = int(overlap.total_seconds())
     floors = floors.withColumn("floor", F.col("floor") - F.expr(f"make_dt_interval(0, 0, 0, {secs})"))
+    recent = landed
+    if feed.time is not None:
+        timed = landed.withColumns({"timestamp": feed.time(), "_scope": feed.scope()})
+        timed = timed.withColumn("ts_reliable", F.col("timestamp").isNotNull())
+        recent = filter_since(timed, floors, scope_col="_scope").select(landed.columns)
+    events = feed.events(recent, as_of, other, resumed)
+    events = events.withColumn("scope", F.lit("") if source in LEDGERS else F.col("org"))
     # The batch feeds both the appended rows and the next marks; keeping it for the run parses it once.
-    text, field = EVENT_TIME[source]
-    ts = parse_rfc3339(jstr(parse_object(F.col(text)), field))
-    timed = landed.withColumns({"timestamp": ts, "ts_reliable": ts.isNotNull()})
-    recent = filter_since(timed, floors, scope_col=SCOPE_COLUMN[source]).select(landed.columns)
-    batch = filter_since(NORMALIZERS[source](recent, as_of), floors).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = filter_since(events, floors).select(*STORED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = stored_events(spark, out)
-        seen = None if stored is None else stored.where(F.col("source") == source).select("id")
-        appended = dedupe_events(batch, seen=seen)
-        next_marks = event_high_water(batch, mine)
-        return _publish(spark, out, run_id, appended, next_marks)
+        if feed.staged is not None:
+            rejects = time_rejects(feed.staged(recent), source)
+            rejects.write.mode("overwrite").parquet(f"{out}/rejects/run={source}-{run_id}")
+        appended = dedupe_events(batch, seen=_stored_ids(spark, out, source))
+        next_marks = event_high_water(batch if feed.read is None else feed.read(recent), mine)
+        return _publish(spark, out, run_id, source, appended, next_marks.drop("source"))
     finally:
         batch.unpersist()
 
@@ -112,22 +229,82 @@ def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=No
     the file mark, including files whose rows were all filtered out, is published after the write.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
-    marks = published_marks(spark, out)
-    file_marks = None
-    if marks is not None:
-        file_marks = marks.where(F.col("source") == "aws").select(F.col("scope").alias("account"), "mark_ts")
+    file_marks = _marks_of(spark, out, "aws", "file_time")
+    if file_marks is not None:
+        file_marks = file_marks.select(F.col("scope").alias("account"), "mark_ts")
     days_from = since if since is not None else "0001-01-01T00:00:00Z"
     manifest = list_trail_files(trail, as_of=as_of, since=days_from, mark=file_marks)
     entries = read_trail_archive(trail, selected=select_trail_entries(trail, as_of=as_of, since=days_from,
                                                                       mark=file_marks))
     events = normalize_cloudtrail(entries, since=since, as_of=as_of)
+    appended = dedupe_events(events, seen=_stored_ids(spark, out, "aws")).select(*STORED_COLUMNS)
+    nxt = file_high_water(manifest, file_marks).select(F.col("account").alias("scope"), "mark_ts")
+    return _publish(spark, out, run_id, "aws", appended, nxt, kind="file_time")
+
+
+def office_audit_run(spark: SparkSession, folder: str, out: str, first: dt.date, end: dt.date, as_of) -> DataFrame:
+    """One run over the office audit blobs listed from day ``first`` up to, not including, day ``end``.
+
+    Of records that share an id, the one whose blob is listed first stays, also across runs: a run appends a record
+    unless the same or an earlier one is stored. The last blob per tenant and content type is published afterwards.
+    """
+    day = utc_day(F.col("created"))
+    listing = table(spark, folder, "m365_blobs").where(F.col("content_type").isin(*AUDIT_CONTENT_TYPES))
+    selected = listing.where((day >= F.lit(first)) & (day < F.lit(end)))
+    events = ingest.office_audit_events(spark, folder, selected, as_of)
     stored = stored_events(spark, out)
-    seen = None if stored is None else stored.where(F.col("source") == "aws").select("id")
-    appended = dedupe_events(events, seen=seen)
-    nxt = file_high_water(manifest, file_marks).select(
-        F.lit("aws").alias("source"), F.col("account").alias("scope"), "mark_ts"
+    if stored is not None:
+        known = stored.where("source = 'm365'").groupBy("id").agg(F.min("place").alias("_known"))
+        events = events.join(known, "id", "left").where("_known is null or place < _known").drop("_known")
+    marks = selected.groupBy(F.col("tenant_id").alias("scope"), F.col("content_type").alias("stream")).agg(
+        F.max_by("content_id", "seq").alias("mark_id"), F.max("seq").cast("long").alias("seq")
     )
-    return _publish(spark, out, run_id, appended, nxt)
+    return _publish(spark, out, uuid.uuid4().hex[:12], "m365", events.select(*STORED_COLUMNS, "place"), marks, "blob")
+
+
+def office_audit_backfill(spark: SparkSession, folder: str, out: str | None = None, as_of=RUN_TIME) -> DataFrame:
+    """Office audit events of every listed audit blob, by one run for each day on which blobs were listed.
+
+    The feed's regular run only reaches back 24 hours. A stopped backfill can be run again into the same ``out``:
+    what is stored is not appended twice. ``as_of`` fills in missing times.
+    """
+    out = out or run_folder(spark, "office_audit_backfill")
+    listing = table(spark, folder, "m365_blobs").where(F.col("content_type").isin(*AUDIT_CONTENT_TYPES))
+    days = [r["day"] for r in listing.select(utc_day(F.col("created")).alias("day")).distinct().orderBy("day").collect()]
+    for day in days or [dt.date(1970, 1, 1)]:
+        office_audit_run(spark, folder, out, day, day + dt.timedelta(days=1), as_of)
+    every = stored_events(spark, out).where("source = 'm365'")
+    return keep_one(every, "id", [F.col("place")]).select(*ingest.EVENT_COLUMNS)
+
+
+def first_run(spark: SparkSession, folder: str, sources: tuple[str, ...], as_of=RUN_TIME) -> str:
+    """A first resumable run of some feeds over everything landed; returns the output folder."""
+    out = run_folder(spark, "first_run")
+    for source in sources:
+        other = FEEDS[source].other
+        run_incremental(spark, source, table(spark, folder, FEEDS[source].table), out, as_of,
+                        other=None if other is None else table(spark, folder, other))
+    return out
+
+
+POLLED = tuple(s for s in FEEDS if s != "aws")
+
+
+def next_starting_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The marks of every feed after a complete first run, read back from its output folder."""
+    out = first_run(spark, folder, POLLED)
+    archive_run(spark, table(spark, folder, "trail_records"), out, as_of="9999-12-31T00:00:00Z")
+    office_audit_run(spark, folder, out, dt.date(1900, 1, 1), dt.date(9999, 12, 31), RUN_TIME)
+    return published_marks(spark, out)
+
+
+def quiet_scopes(spark: SparkSession, folder: str, as_of=REPORT_TIME,
+                 max_age: dt.timedelta = dt.timedelta(hours=3)) -> DataFrame:
+    """Scopes whose latest reliable event lies more than ``max_age`` before ``as_of``, a sign that a feed has stopped."""
+    marks = published_marks(spark, first_run(spark, folder, POLLED))
+    lag = F.unix_micros(as_of_col(as_of)) - F.unix_micros("mark_ts")
+    late = marks.where(F.col("kind") == "event_time").where(lag > int(max_age.total_seconds() * 1_000_000))
+    return late.select("source", "scope", "mark_ts", F.floor(lag / 1_000_000).cast("long").alias("lag_seconds"))
 
 
 def mercury_run(txns: DataFrame, accounts: DataFrame, since=None, mark=None) -> DataFrame:

@@ -244,11 +244,11 @@ def lookup_wrapper_fields(df: DataFrame) -> DataFrame:
     return wrap.withColumn("_inner", inner)
 
 
-def normalize_cloudtrail_lookup(wrappers: DataFrame, region: str, as_of) -> DataFrame:
+def normalize_cloudtrail_lookup(wrappers: DataFrame, region: str | Column, as_of) -> DataFrame:
     """Lookup-form events to canonical events (not yet deduplicated).
 
     ``wrappers`` has ``record`` (wrapper JSON text with EventId, EventName, EventTime, Username and
-    CloudTrailEvent) and ``ingested_at``. The same rules apply to the embedded record; the actor is
+    CloudTrailEvent) and ``ingested_at``; ``region`` may be a column of it. The same rules apply to the embedded record; the actor is
     ``Username`` and the org the region. A missing or bad ``EventTime`` falls back to ``as_of`` and is flagged
     unreliable. Without an ``EventId`` the id hashes ``aws:cloudtrail:{org}:{wrapper text}``.
     """

@@ -5,7 +5,7 @@ The raw ``action`` is the event type and the payload is the entry itself, redact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.functions import json as J
@@ -14,24 +14,28 @@ from trailhead.functions.time import as_of_col, from_epoch_millis, parse_rfc3339
 from trailhead.operators.envelope import event_id, redact_and_parse, seed_or, seed_text
 
 
-def normalize_github(entries: DataFrame, organization: str, as_of, since=None) -> DataFrame:
+def entry_time(entry: Column) -> Column:
+    """``created_at`` of a parsed entry: epoch milliseconds (a number) or RFC 3339 text; NULL for anything else."""
+    created = J.node(entry, "created_at")
+    ms = F.when(J.is_number(created), F.try_variant_get(created, "$", "double"))
+    return F.coalesce(from_epoch_millis(ms), parse_rfc3339(J.as_str(created)))
+
+
+def normalize_github(entries: DataFrame, organization: str | Column, as_of, since=None) -> DataFrame:
     """Audit entries to events (not yet deduplicated).
 
-    ``entries`` has ``entry`` (JSON text) and ``ingested_at``. ``created_at`` is epoch milliseconds (a number)
+    ``entries`` has ``entry`` (JSON text) and ``ingested_at``; ``organization`` may be a column of it. ``created_at`` is epoch milliseconds (a number)
     or RFC 3339 text; anything else falls back to ``as_of``, flagged unreliable.
     """
     staged = redact_and_parse(entries, "entry")
     v = F.col("_rec")
-    created = J.node(v, "created_at")
-    ms = F.when(J.is_number(created), F.try_variant_get(created, "$", "double"))
-    parsed = F.coalesce(from_epoch_millis(ms), parse_rfc3339(J.as_str(created)))
     staged = staged.select(
         "*",
         J.jstr(v, "_document_id").alias("gh_doc"),
         J.jstr(v, "action").alias("gh_action"),
         J.jstr(v, "actor").alias("gh_actor"),
         J.jstr(v, "actor_login").alias("gh_login"),
-        parsed.alias("_ts"),
+        entry_time(v).alias("_ts"),
     )
     if since is not None:
         staged = staged.where(F.col("_ts").isNull() | (F.col("_ts") >= as_of_col(since)))

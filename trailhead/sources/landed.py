@@ -12,6 +12,8 @@ LANDING_COLUMN = {
     "trail_records": "file_modified",
     "azure_activity": "landed_at",
     "gcp_entries": "landed_at",
+    "github_audit": "landed_at",
+    "lookup_events": "landed_at",
     "m365_blobs": "created",
     "okta_logs": "landed_at",
     "guardduty_findings": "landed_at",

@@ -207,5 +207,5 @@ def normalize_m365(records: DataFrame, as_of) -> DataFrame:
         raw=F.col("_raw"),
         scope=org,
         ingested_at=F.col("ingested_at"),
-        extra={"content_id": F.col("content_id"), "pos": F.col("pos")},
+        extra={n: F.col(n) for n in ("content_id", "seq", "pos") if n in records.columns},
     )
