@@ -52,15 +52,21 @@ RUN_TIME = "2024-04-01T00:00:00Z"
 REPORT_TIME = "2024-03-31T00:00:00Z"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+# ``place`` is the listing position of an office audit record; other feeds store none.
+STORED_SCHEMA = ("id string, source string, type string, actor string, timestamp timestamp, org string, payload string, "
+                 "scope string, ordinal int, ts_reliable boolean, ingested_at timestamp, place array<bigint>")
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except AnalysisException:
         return None
 
 
 def stored_events(spark: SparkSession, out: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{out}/events")
+    """Events of all runs into ``out``, or None before the first."""
+    return _read_or_none(spark, f"{out}/events", STORED_SCHEMA)
 
 
 def published_marks(spark: SparkSession, out: str) -> DataFrame | None:
