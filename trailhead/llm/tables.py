@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailhead.session import new_run_dir
 
 BATCH_ROWS = 1000
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

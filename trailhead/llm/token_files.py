@@ -8,7 +8,6 @@ store.
 
 from __future__ import annotations
 
-import json
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -42,15 +41,17 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str, most: int = KNOWN_WORDS):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        # Runs of letters need no splitting but at the spaces between them, which saves most of the time.
-        rules = json.loads(tokenizer_json)
-        suffix = rules["model"]["end_of_word_suffix"]
-        rules["normalizer"] = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Lowercase"}]}
-        rules["pre_tokenizer"]["pretokenizers"][0] = {"type": "WhitespaceSplit"}
-        self.letters = Tokenizer.from_str(json.dumps(rules))
+        # Runs of letters need no splitting but at the spaces between them, which saves most of the time. Both
+        # tokenizers use one model in memory.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), self.tokenizer.pre_tokenizer[1]]
+        )
+        suffix = self.tokenizer.model.end_of_word_suffix
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
         self.kind = "H" if len(self.ends_run) <= 1 << 16 else "I"
@@ -92,13 +93,12 @@ class WordEncoder:
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text, without special tokens, as an array of type ``kind``."""
         words = text.split()
-        ids = list(map(self.known.get, words))
-        if None in ids:
+        new = set(words).difference(self.known)
+        if new:
             if len(self.known) > self.most:
-                self.known, ids = {}, [None] * len(words)
-            self._learn(list({w for w, x in zip(words, ids) if x is None}))
-            ids = map(self.known.__getitem__, words)
-        return b"".join(ids)
+                self.known, new = {}, set(words)
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
