@@ -2,8 +2,11 @@
 the scan."""
 
 import os
+import re
 
 from trailhead.plans.common import table
+from trailhead.plans.reports import account_type_summary
+from trailhead.plans.steps import resolve_actors
 from trailhead.sources.okta import normalize_okta
 from trailhead.sources.registry import registry_rows
 
@@ -26,3 +29,17 @@ def test_kind_filter_and_columns_reach_the_scan(spark, data_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "EqualTo(kind,registry)" in scan
     assert "landed_at" not in scan.split("ReadSchema")[1]
+
+
+def shuffled_columns(df):
+    """The columns that each shuffle of a plan carries."""
+    explained = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [re.findall(r"(\w+)#", found) for found in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", explained)]
+
+
+def test_payloads_and_records_are_not_shuffled_where_they_are_not_needed(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in (account_type_summary, resolve_actors):
+        shuffles = shuffled_columns(job(spark, folder))
+        assert shuffles
+        assert not {"payload", "record"} & {c for columns in shuffles for c in columns}

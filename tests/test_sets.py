@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from trailhead.functions.time import time_problem
 from trailhead.operators.sets import dedupe_events, with_rank
 
 
@@ -30,3 +33,17 @@ def test_dedupe_keeps_first_or_last_arrival_and_drops_seen(spark):
     last = {r["id"]: r["tag"] for r in dedupe_events(df, keep="last").collect()}
     assert first == {"a": "early", "b": "only"}
     assert last == {"a": "late", "b": "only", "c": "seen"}
+
+
+def test_a_tie_is_broken_alike_however_the_rows_are_dealt(spark):
+    at = dt.datetime(2024, 3, 1)
+    data = [("a", at, at, f"payload {i}") for i in range(20)]
+    frame = spark.createDataFrame(data, "id string, ingested_at timestamp, timestamp timestamp, payload string")
+    kept = {dedupe_events(frame.repartition(n, "payload")).first()["payload"] for n in (1, 3, 7)}
+    assert len(kept) == 1
+
+
+def test_time_problem_is_missing_only_if_every_text_is_empty(spark):
+    data = [(None, None), ("", None), ("", "junk"), ("junk", None)]
+    found = spark.createDataFrame(data, "posted string, created string").select(time_problem(F.col("posted"), F.col("created")))
+    assert [r[0] for r in found.collect()] == ["missing_time", "missing_time", "bad_time", "bad_time"]

@@ -62,3 +62,8 @@ def as_of_col(as_of) -> Column:
     if isinstance(as_of, str):
         return F.lit(as_of).try_cast("timestamp")
     return F.lit(as_of).cast("timestamp")
+
+
+def time_problem(*texts: Column) -> Column:
+    """Why a record has no parseable time: ``missing_time`` if all its time texts are absent or empty, else ``bad_time``."""
+    return F.when(F.concat_ws("", *texts) == "", F.lit("missing_time")).otherwise(F.lit("bad_time"))

@@ -24,14 +24,17 @@ def union_sources(*events: DataFrame) -> DataFrame:
 def keep_one(df: DataFrame, key: Sequence[str] | str, order: Sequence[Column], last: bool = False) -> DataFrame:
     """One row per ``key``: the row with the smallest ``order`` (largest with ``last``).
 
-    Ties are broken by the whole row, so the pick never depends on partitioning. Each task first keeps one row of a
-    key, so repeats are gone before the shuffle.
+    Ties are broken by the whole row, so the pick never depends on partitioning. Payloads are compared by their hash:
+    a job that does not return them does not shuffle them either. Each task first keeps one row of a key, so repeats
+    are gone before the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     whole = [c for c in df.columns if df.schema[c].dataType.simpleString() != "variant"]
-    ranked = [c.desc() if last else c.asc() for c in (*order, *map(F.col, whole))]
+    hashed = df.withColumn("_hash", F.xxhash64("payload")) if "payload" in whole else df
+    ties = [F.col("_hash" if c == "payload" else c) for c in whole]
+    ranked = [c.desc() if last else c.asc() for c in (*order, *ties)]
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranked))
-    return df.withColumn("_place", first).where("_place = 1").drop("_place")
+    return hashed.withColumn("_place", first).where("_place = 1").drop("_place", "_hash")
 
 
 def dedupe_events(

@@ -74,12 +74,13 @@ def read_trail_archive(spark: SparkSession, folder: str, since=None, mark=None,
 
 def resolve_actors(spark: SparkSession, folder: str) -> DataFrame:
     """Each audit-trail log entry attributed to a principal (actor) and a tenant (org)."""
-    entries = trail_log_entries(table(spark, folder, "trail_records"))
+    entries = trail_log_entries(table(spark, folder, "trail_records"), dedupe=False)
     v = J.parse_object(F.col("record"))
     ui = J.jobj(v, "userIdentity")
     actor = actor_of(J.jstr(ui, "userName"), J.jstr(ui, "arn"), J.jstr(ui, "principalId"), J.jstr(ui, "type"))
     org = F.coalesce(F.nullif(J.jstr(v, "recipientAccountId"), F.lit("")), path_account(F.col("path")))
-    return entries.select("path", "pos", actor.alias("actor"), org.alias("org"))
+    # Copies go last, so that only these short columns are shuffled, not whole records.
+    return entries.select("path", "pos", actor.alias("actor"), org.alias("org")).dropDuplicates(["path", "pos"])
 
 
 def assign_event_ids(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -222,7 +223,7 @@ def split_invalid(spark: SparkSession, folder: str) -> DataFrame:
     txns = table(spark, folder, "ledger_txns")
     merc = stage_mercury(txns)
     _, r1 = FL.split_invalid(merc, "mercury", F.lit("mercury"), F.coalesce(F.col("tx_id"), F.lit("")),
-                             F.coalesce(J.jstr(F.col("_rec"), "postedAt"), J.jstr(F.col("_rec"), "createdAt")))
+                             J.jstr(F.col("_rec"), "postedAt"), J.jstr(F.col("_rec"), "createdAt"))
     coin = stage_coinbase(txns)
     _, r2 = FL.split_invalid(coin, "coinbase", F.lit("coinbase"), F.coalesce(F.col("tx_id"), F.lit("")),
                              J.jstr(F.col("_rec"), "created_at"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailhead.functions import json as J
 from trailhead.functions.text import non_empty
-from trailhead.functions.time import parse_rfc3339
+from trailhead.functions.time import parse_rfc3339, time_problem
 from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, always, classify, fixed, put
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
@@ -102,8 +102,7 @@ def stage_mercury(txns: DataFrame) -> DataFrame:
         J.jstr(v, "status").alias("status"),
         J.jstr(v, "counterpartyName").alias("counterparty"),
         F.coalesce(parse_rfc3339(posted), parse_rfc3339(created)).alias("_ts"),
-        F.when(F.coalesce(posted, created).isNull(), F.lit("missing_time")).otherwise(F.lit("bad_time"))
-        .alias("_time_problem"),
+        time_problem(posted, created).alias("_time_problem"),
     )
 
 
@@ -161,7 +160,7 @@ def stage_coinbase(txns: DataFrame) -> DataFrame:
         J.jstr(v, ["details", "subtitle"]).alias("details_subtitle"),
         J.jstr(v, ["network", "hash"]).alias("network_hash"),
         parse_rfc3339(created).alias("_ts"),
-        F.when(created.isNull(), F.lit("missing_time")).otherwise(F.lit("bad_time")).alias("_time_problem"),
+        time_problem(created).alias("_time_problem"),
     )
 
 
