@@ -27,7 +27,7 @@ from trailhead.llm.queries import tokenizer_definition
 from trailhead.llm.sharding import shard_documents
 from trailhead.llm.simhash import near_duplicates
 from trailhead.llm.token_counts import WordTrie, count_tokens
-from trailhead.llm.token_files import read_token_files, write_token_files
+from trailhead.llm.token_files import WordEncoder, read_token_files, write_token_files
 from trailhead.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, shard string, row long, print long"
@@ -113,6 +113,13 @@ def test_token_files_round_trip(spark, docs, nothing):
             at += len(ids)
 
 
+def test_letters_that_normalize_to_a_letter_and_a_mark_are_encoded_as_by_the_tokenizer():
+    definition = tokenizer_definition("word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_str(definition), WordEncoder(definition)
+    text = "İstanbul ve İzmir, \u09dfab \u0958\u0915 \u095f. straße Élan ÀB"
+    assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_huffman_codes_are_optimal_limited_and_reversible():
     rng = np.random.default_rng(1)
     lengths = code_lengths(np.array([1, 1, 2, 4, 8, 16, 32]), 4)

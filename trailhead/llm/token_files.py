@@ -51,6 +51,7 @@ class WordEncoder:
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), self.tokenizer.pre_tokenizer[1]]
         )
+        self.normalized = self.tokenizer.normalizer.normalize_str
         suffix = self.tokenizer.model.end_of_word_suffix
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -64,12 +65,13 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Add words to the dictionary. A run of letters, with or without marks after it, is encoded once in lower
-        case, and all new runs are encoded together, as one text."""
+        case, and all new runs are encoded together, as one text. A run counts only if it is all letters once
+        normalized, as one letter can become a letter and a mark, where the tokenizer splits."""
         marked, runs = [], {}
         for word in words:
             bare = word.rstrip(MARKS)
             run = bare.lower()
-            if not (run.isalpha() or run.decode().isalpha()):
+            if not (run.isalpha() or run.decode().isalpha() and self.normalized(run.decode()).isalpha()):
                 self.known[word] = self._ids(word.decode())
                 continue
             marks = word[len(bare) :]
