@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from trailhead.llm.components import component_roots
 from trailhead.llm.decontamination import benchmark_passages
 from trailhead.llm.exact_dedup import exact_duplicates
@@ -155,6 +156,13 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays_whatever_its_id(spark):
+    a, b, c = (" ".join(random.Random(k).choices(WORDS, k=50)) for k in range(3))
+    rows = [(None, a), (None, a), (1, b), (1, b), (2, b), (2, c), (None, c)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([(None, a), (1, b), (2, c)], "doc_id long, text string").collect()))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     roots = component_roots(spark.createDataFrame(links, "a long, b long")).collect()
