@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, keep_known_languages
 from trailhead.llm.components import component_roots
 from trailhead.llm.decontamination import benchmark_passages
 from trailhead.llm.exact_dedup import exact_duplicates
@@ -244,3 +244,16 @@ def test_languages_by_text_declaration_and_host(spark, nothing):
     assert all(found[i] == ("en" if i % 2 else "de") for i in range(200))
     assert (found[900], found[901], found[902]) == ("de", "und", "und")
     assert identify_document_languages(nothing).count() == 0
+
+
+def test_rare_and_unknown_languages_are_not_taken_for_random_text(spark):
+    en, el = "the cat and the dog went to the house", "η γάτα και ο σκύλος πήγαν στο σπίτι"
+    pl, noise = "wszyscy ludzie rodzą się wolni i równi pod względem swej godności", "xq7Zk vJw0q zXkQ9 wvqJx kZ3xq jjQwx 8vKzq " * 3
+    rows = [(i, en, "en", "h") for i in range(400)] + [(i, el, "el", "g") for i in range(500, 502)]
+    rows += [(600, pl, None, "p"), (601, noise, None, "p")]
+    schema = "doc_id long, text string, lang string, source string"
+    docs = spark.createDataFrame(rows, schema)
+    found = {r["doc_id"]: r["language"] for r in identify_document_languages(docs).collect()}
+    assert [found[i] for i in (0, 500, 501, 600, 601)] == ["en", "el", "el", "mis", "und"]
+    unlabelled = spark.createDataFrame([(i, t, None, s) for i, t, _, s in rows[-4:]], schema)
+    assert {r["doc_id"] for r in keep_known_languages(spark, unlabelled, "").collect()} == {500, 501, 600}

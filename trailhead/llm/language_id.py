@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +17,18 @@ from trailhead.llm.tables import limit_batches, stored
 
 GRAMS = 1 << 16
 NO_LANGUAGE = "und"
+# Text in a language that the model has no documents of.
+OTHER_LANGUAGE = "mis"
 # Overlapping trigrams repeat evidence: each character counts in three of them.
 TEMPER = 1 / 3
 # Prior of text in no known language, and how many documents a parent's prior is worth to a host or suffix.
 NO_LANGUAGE_PRIOR = 1e-4
 PRIOR_ROWS = 10.0
+# Log-odds up to which a text that no known language explains counts as random.
+RANDOM_ODDS = 0.0
+# Rounded shares, in percent, of a to z in the Latin-script languages of Europe taken together.
+LETTER_SHARES = (9, 1.5, 3, 4, 13, 1, 2, 2.5, 8, 1, 2.5, 5, 3, 7.5, 6.5, 2.5, 0.5, 6.5, 6.5, 6.5, 4, 1.5, 1, 0.3, 1.2, 1.2)
+LETTER_ODDS = {chr(97 + k): float(np.log(0.5 + 0.5 * x * 26 / 100)) for k, x in enumerate(LETTER_SHARES)}
 
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[128:] = np.arange(128, 256)
@@ -32,6 +42,21 @@ def trigrams(text: bytes) -> np.ndarray:
     return codes[b[1:-1] != 32]
 
 
+def writing_odds(text: str) -> float:
+    """Log-odds that a text is written in some language, whichever, rather than made of random characters.
+
+    Letters common in many languages, and letters and vowel signs of other scripts, speak for a language. Rare
+    letters, symbols, letters after digits and capitals after small letters speak against one.
+    """
+    odds = 0.0
+    for char, n in Counter(text.lower()).items():
+        if char in LETTER_ODDS:
+            odds += n * LETTER_ODDS[char]
+        elif char > "\x7f":
+            odds += n * (0.5 if unicodedata.category(char)[0] in "LM" else -0.5 if unicodedata.category(char)[0] in "SC" else 0)
+    return odds - len(re.findall(r"(?<=[0-9])[A-Za-z]|(?<=[a-z])[A-Z]", text))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -47,22 +72,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_text_model(read: DataFrame, fit_rows: int) -> tuple[list[str], np.ndarray]:
-    """Trigram log-likelihoods relative to uniform text, from about ``fit_rows`` rows with a declared language.
+    """Trigram log-likelihoods relative to uniform text, for every language that a row declares.
 
-    The sample follows a hash of the row. Languages are those declared by at least 1 % of it, so 100 at most.
+    Each language is fitted to about ``fit_rows`` of its rows, chosen by a hash of the row, or to all if it has fewer.
     """
     labelled = read.where(F.col("declared").isNotNull())
-    rows = labelled.count()
-    chosen = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 20)) * rows < fit_rows * (1 << 20)
-    sample = labelled.where(chosen).select("declared", "text")
-    shares = {r["declared"]: r["count"] for r in sample.groupBy("declared").count().collect()}
-    languages = sorted(k for k, n in shares.items() if n * 100 >= sum(shares.values()))
-    model = np.zeros((GRAMS, len(languages)))
-    counts = sample.where(F.col("declared").isin(languages)).mapInArrow(_count, "declared string, gram int, n long")
+    rows = stored(labelled.groupBy("declared").agg(F.count("*").alias("rows")), "declared_rows")
+    languages = sorted(r["declared"] for r in rows.select("declared").collect())
+    chosen = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 20)) * F.col("rows") < fit_rows * (1 << 20)
+    sample = labelled.join(rows, "declared").where(chosen).select("declared", "text")
+    counts = sample.mapInArrow(_count, "declared string, gram int, n long")
     found = counts.groupBy("declared", "gram").agg(F.sum("n").alias("n")).toPandas()
+    model = np.zeros((GRAMS, len(languages)), np.float32)
     model[found["gram"].to_numpy(), pd.Index(languages).get_indexer(found["declared"])] = found["n"]
     share = model / np.maximum(model.sum(0), 1)
-    return languages, np.log(0.9 * share * GRAMS + 0.1)
+    return languages, np.log(0.9 * share * GRAMS + 0.1).astype(np.float32)
 
 
 def _fold(values: list[Column]) -> Column:
@@ -70,7 +94,7 @@ def _fold(values: list[Column]) -> Column:
 
 
 def identify_languages(
-    docs: DataFrame, declared: Column, host: Column, suffix: Column, fit_rows: int = 20_000,
+    docs: DataFrame, declared: Column, host: Column, suffix: Column, fit_rows: int = 5_000,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """The likeliest language of every document: ``doc_id, language, probability, text_language, declared``.
@@ -79,8 +103,9 @@ def identify_languages(
     a language stated in markup or metadata, counts by how often documents of each language declare it. ``host``
     gives a prior: the languages of its other documents, smoothed by those of its address ``suffix``, and these by
     the whole corpus; the sums are grouped aggregates over all documents. ``language`` is "und", and the document
-    fit to be rejected, if text without a language explains it best or it has no letters. Evidence that is null or
-    empty counts for nothing. Null and repeated ids keep their rows; no rows give none.
+    fit to be rejected, if it has no letters, or if no declared language explains it and it looks random. It is "mis"
+    if none explains it but it is written in some language. Evidence that is null or empty counts for nothing. Null
+    and repeated ids keep their rows; no rows give none.
     """
     limit_batches(docs.sparkSession)
     read = docs.select(
@@ -93,24 +118,28 @@ def identify_languages(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, letters = [], []
+            sums, letters, written = [], [], []
             for text in batch.column("text"):
                 grams = trigrams(text.as_py())
-                parts = [model[grams[k : k + 65536]].sum(0) for k in range(0, len(grams), 65536)]
+                parts = [model[grams[k : k + 65536]].sum(0, dtype=np.float64) for k in range(0, len(grams), 65536)]
                 sums.append(sum(parts, np.zeros(len(languages))) * TEMPER)
                 letters.append(len(grams))
+                # Text that a language of the model explains is written in one.
+                explained = max(sums[-1], default=0) > 0
+                written.append(explained or len(grams) > 0 and writing_odds(text.as_py().decode(errors="replace")) > RANDOM_ODDS)
             kept = [batch.column(n) for n in ("doc_id", "declared", "host", "suffix")]
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(letters, pa.int64()), pa.array(sums, pa.list_(pa.float64()))],
-                ["doc_id", "declared", "host", "suffix", "letters", "fit"],
+                [*kept, pa.array(letters, pa.int64()), pa.array(sums, pa.list_(pa.float64())), pa.array(written, pa.bool_())],
+                ["doc_id", "declared", "host", "suffix", "letters", "fit", "written"],
             )
 
-    schema = "doc_id long, declared string, host string, suffix string, letters long, fit array<double>"
+    schema = "doc_id long, declared string, host string, suffix string, letters long, fit array<double>, written boolean"
     scored = stored(read.mapInArrow(score, schema), "text_evidence")
+    unexplained = F.when(F.col("written"), OTHER_LANGUAGE).otherwise(NO_LANGUAGE)
     if not languages:
         none = F.lit(None).cast("string")
         return scored.select(
-            "doc_id", F.lit(NO_LANGUAGE).alias("language"), F.lit(1.0).alias("probability"),
+            "doc_id", unexplained.alias("language"), F.lit(1.0).alias("probability"),
             none.alias("text_language"), "declared",
         )
 
@@ -146,7 +175,7 @@ def identify_languages(
     certain = F.coalesce("states", F.array(*[F.lit(1.0) for _ in many]))
     fused = F.zip_with(F.zip_with("fit", prior, lambda x, p: x + F.log(p)), certain, lambda x, s: x + F.log(s))
     neither = F.log(F.lit(NO_LANGUAGE_PRIOR)) + F.log(F.coalesce(F.least("any", F.lit(1.0)), F.lit(1.0)))
-    names = F.array(*[F.lit(x) for x in [*languages, NO_LANGUAGE]])
+    names = F.array(*map(F.lit, languages), unexplained)
     best = F.array_max("fused")
     at = lambda values: F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))
     known = F.col("letters") > 0
