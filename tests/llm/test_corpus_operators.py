@@ -97,6 +97,13 @@ def test_mix_comes_near_its_targets(docs, nothing):
     assert all(abs(n - t) <= 5 for t, n in taken.items())
 
 
+def test_small_sources_beside_a_large_one_reach_their_targets(spark):
+    big = spark.range(4000).selectExpr("id AS doc_id", "repeat('word ', 5000) AS text", "'big' AS source")
+    small = spark.range(60).selectExpr("id + 9000 AS doc_id", "repeat('word ', 3) AS text", "concat('s', id % 30) AS source")
+    rows = mix_sources(big.union(small)).where("doc_id >= 9000").groupBy("source_size", "target").agg({"taken": "sum"}).collect()
+    assert [tuple(r) for r in rows] == [(180 // 30, 12.0, 30 * 12)]
+
+
 def test_token_files_round_trip(spark, docs, nothing):
     definition = tokenizer_definition("word_bpe_49k.json")
     tokenizer = Tokenizer.from_str(definition)

@@ -1,4 +1,4 @@
-"""Mixing of a corpus's sources to target weights by a low-discrepancy schedule of equal-sized blocks."""
+"""Mixing of a corpus's sources to target weights by a low-discrepancy schedule of blocks of words."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from trailhead.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-# 2^32 divided by the golden ratio: multiples of it, modulo 2^32, spread evenly however many are taken.
-GOLDEN_STEP = 2654435769
-CELLS = 1024
-BUCKETS = 4096
+# Words of a block, and how many blocks a source gives at least, if it has the words.
+BLOCK_WORDS = 2048
+LEAST_BLOCKS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most: int) -> DataFrame:
@@ -34,40 +33,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     ) / F.sum("weight").over(onward)
     filled = sized.withColumn("level", level).withColumn("level", F.max("level").over(everything))
     target = F.least(F.col("full").cast("double"), F.col("level") * F.col("weight"))
-    upto = F.sum("target").over(Window.orderBy(F.col("source").isNull(), "source"))
-    return filled.withColumn("target", target).select("source", "source_size", "target", upto.alias("upto"))
+    return filled.select("source", "source_size", target.alias("target"))
 
 
-def mix_blocks(sized: DataFrame, targets: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
-    """The schedule and the pieces of documents that it takes.
+def mix_blocks(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pieces of documents that the mix takes, and their places in it: ``row, key, place, words``.
 
-    ``sized`` has ``row, key, size, shuffle``; ``targets`` has ``key, source_size, target, upto, all_target``. Slot i
-    of the mix stands at the i-th golden-ratio point of the targets laid end to end, and so belongs to the source
-    there. A source's slots, by rank, take its blocks in turn, from the first again once all are used. Returns
-    (slot, key, block, pass) and (slot, pass, row, words).
+    ``sized`` has ``row, key, size, shuffle``; ``targets`` has ``key, source_size, target``. Each source's documents are
+    laid end to end and cut into blocks, smaller ones for a source with a small target. Its blocks are taken in turn,
+    from the first again once all are used, until the target is reached. They stand at even distances over the whole
+    mix (``place``, from 0 to 1), so that every stretch of it holds the sources by their targets.
     """
-    words = F.ceil(F.col("all_target") / slots)
-    targets = targets.withColumn("block_words", F.greatest(F.lit(1), words).cast("long"))
-    cell = lambda at: F.least(F.lit(CELLS - 1), F.floor(at / F.col("all_target") * CELLS)).cast("int")
-    spans = (
-        targets.where("target > 0")
-        .withColumn("from", F.col("upto") - F.col("target"))
-        .withColumn("cell", F.explode(F.sequence(cell(F.col("from")), cell(F.col("upto")))))
-    )
-    points = sized.sparkSession.range(slots).select(
-        F.col("id").alias("slot"), (((F.col("id") * GOLDEN_STEP) % 2**32 + 0.5) / 2**32).alias("point")
-    )
-    points = points.withColumn("cell", F.floor(F.col("point") * CELLS).cast("int"))
-    at = F.col("point") * F.col("all_target")
-    blocks = F.ceil(F.col("source_size") / F.col("block_words"))
-    chosen = (
-        points.join(spans, "cell")
-        .where((at >= F.col("from")) & (at < F.col("upto")))
-        .where(F.col("slot") * F.col("block_words") < F.col("all_target"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("slot")) - 1)
-        .select("slot", "key", (F.col("rank") % blocks).alias("block"), F.floor(F.col("rank") / blocks).alias("pass"))
-    )
-    schedule = stored(chosen.where("pass < 2"), "schedule")
+    block_words = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.ceil(F.col("target") / LEAST_BLOCKS))).cast("long")
+    targets = targets.select("key", "source_size", F.round("target").cast("long").alias("wanted"), block_words.alias("block_words"))
 
     # A source's documents in shuffled order, laid end to end: sums of hash buckets, then running sums within them.
     running = Window.partitionBy("key", "bucket").orderBy("shuffle", "row")
@@ -76,28 +54,30 @@ def mix_blocks(sized: DataFrame, targets: DataFrame, slots: int) -> tuple[DataFr
     sums = bucketed.groupBy("key", "bucket").agg(F.sum("size").alias("words"))
     begins = sums.select("key", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("begin"))
     laid = bucketed.withColumn("end", F.sum("size").over(running)).join(begins, ["key", "bucket"])
-    laid = laid.join(targets.select("key", "block_words"), "key").select(
-        "key", "row", "block_words", (F.col("begin") + F.col("end")).alias("end"),
+    laid = laid.join(targets, "key").select(
+        "key", "row", "source_size", "wanted", "block_words", (F.col("begin") + F.col("end")).alias("end"),
         (F.col("begin") + F.col("end") - F.col("size")).alias("start"),
     )
     first, last = F.floor(F.col("start") / F.col("block_words")), F.floor((F.col("end") - 1) / F.col("block_words"))
-    cut = laid.withColumn("block", F.explode(F.sequence(first, last)))
+    cut = laid.withColumn("block", F.explode(F.sequence(first, last))).withColumn("pass", F.explode(F.array(F.lit(0), F.lit(1))))
     begin = F.col("block") * F.col("block_words")
-    words = F.least(F.col("end"), begin + F.col("block_words")) - F.greatest(F.col("start"), begin)
-    return schedule, cut.withColumn("words", words).join(schedule, ["key", "block"]).select("slot", "pass", "row", "words")
+    left = F.col("wanted") - F.col("pass") * F.col("source_size")
+    words = F.least(F.col("end"), begin + F.col("block_words"), left) - F.greatest(F.col("start"), begin)
+    place = (F.col("pass") * F.col("source_size") + begin) / F.col("wanted")
+    return cut.select("row", "key", place.alias("place"), words.alias("words")).where("words > 0")
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, slots: int = 65536,
+    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
     """How many words the mix takes from each document: ``doc_id, size, source_size, target, taken``.
 
     ``size`` counts words between ASCII white space. See :func:`source_targets` for the targets and
-    :func:`mix_blocks` for the schedule. The mix has at most ``slots`` slots of equal size, so a source's taken words
-    miss its target by a few slots at most, and a document is taken at most twice. The shuffle depends on id and
-    source only, so reruns agree. A null text has no words; null is a source of its own; repeated rows are separate
-    documents; a corpus without words takes none.
+    :func:`mix_blocks` for the schedule. Each source gives its target to the word, however small it is beside the
+    others, and a document is taken at most twice. The shuffle depends on id and source only, so reruns agree. A null
+    text has no words; null is a source of its own; repeated rows are separate documents; a corpus without words
+    takes none.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(
@@ -111,12 +91,10 @@ def mix_sources(
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, 2)
     targets = stored(
-        targets.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-        .withColumn("all_target", F.sum("target").over(Window.partitionBy())).drop("source"),
+        targets.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source"),
         "targets",
     )
-    _, pieces = mix_blocks(sized, targets, slots)
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix_blocks(sized, targets).groupBy("row").agg(F.sum("words").alias("taken"))
     return (
         sized.join(targets, "key").join(taken, "row", "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
