@@ -199,6 +199,18 @@ def test_benchmark_items_are_found_with_other_numbers_only_if_slots_agree(spark,
     assert benchmark_passages(nothing, bench).count() == 0
 
 
+def test_benchmark_items_dense_in_numbers_in_lower_case_or_with_merged_values_are_found(spark):
+    car = "A car drives 60 km in 2 hours and 90 km in 3 hours. How far in 5 hours?"
+    names = "On the first day of the fair, Maria and Peter sold Anna a basket of apples from Kent, and Oscar paid Maria"
+    apples = "every child in the class gets 3 red and 5 green apples and walks for 4 hours before the bell rings"
+    bench = spark.createDataFrame([(1, car), (2, names), (3, apples)], "item_id long, text string")
+    again = apples.replace("3", "4").replace("5", "4").replace("4 hours", "1 hour")
+    texts = [car, car.replace("60", "70").replace("90", "80"), names.lower(), names.upper(), again, "rows of 60 km in 2 hours and 90 km in 3 days"]
+    docs = spark.createDataFrame([(i, f"we ask {t} and more") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["changed"]) for r in benchmark_passages(docs, bench).collect()}
+    assert found == {(0, 1, False), (1, 1, True), (2, 2, False), (3, 2, False), (4, 3, True)}
+
+
 def test_token_counts_match_every_segmentation(spark, docs, nothing):
     pieces = {"▁": -3.0, "a": -2.0, "b": -2.1, "ab": -2.5, "ba": -2.6, "▁a": -2.2, "aba": -4.0, "▁ab": -3.1}
 
