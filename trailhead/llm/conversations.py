@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhead.llm.tables import limit_batches, stored
+from trailhead.llm.tables import batches_of, limit_batches, rows_of, stored
 
 # What was said last: the states of the grammar (s?(ua)+)? over role initials. It ends in START or ASSISTANT.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -29,22 +29,6 @@ NEVER = 1 << 60
 SUMMARY = "gaps long, blank long, duplicate long, truncated long, illegal long"
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int = 1000) -> Iterator[pa.RecordBatch]:
-    held = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
-
-
 def state_of(initial: bytes) -> int:
     return INITIALS.find(initial) + 1 if initial else START
 

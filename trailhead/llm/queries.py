@@ -11,6 +11,7 @@ from trailhead.llm.decontamination import benchmark_passages
 from trailhead.llm.exact_dedup import exact_duplicates
 from trailhead.llm.language_id import identify_document_languages, identify_page_languages
 from trailhead.llm.lm_scoring import score_documents
+from trailhead.llm.minhash import similar_documents
 from trailhead.llm.mixing import mix_sources
 from trailhead.llm.pii import find_personal_data
 from trailhead.llm.sharding import shard_documents
@@ -53,6 +54,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_documents(spark, folder))
 
 
+def shingle_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of documents that share nearly all of its five-word shingles."""
+    return similar_documents(_documents(spark, folder))
+
+
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     from sentencepiece import SentencePieceProcessor

@@ -1,7 +1,10 @@
-"""Helpers shared by the corpus operators: tables kept in the shared folder, and numbering without a single task."""
+"""Helpers shared by the corpus operators: tables in the shared folder, numbering without a single task, Arrow rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,3 +60,21 @@ def number_rows(df: DataFrame, group: str, order: list[str | Column], name: str)
         .withColumn(name, F.col("_begin") + F.col("_row") - F.col("_first"))
         .drop("_row", "_range", "_first", "_begin")
     )
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, one at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batches_of(rows: Iterable[tuple], schema: pa.Schema, size: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of at most ``size`` rows."""
+    held = []
+    for row in rows:
+        held.append(row)
+        if len(held) == size:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
