@@ -21,8 +21,8 @@ from trailhead.llm.tables import batches_of, rows_of, stored, texts_of
 COORDINATES, BANDS, WIDTH, ALIKE = 128, 21, 6, 88
 EMPTY = np.uint64(2**64 - 1)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-# Members of a bucket that one task compares, and comparisons that share one copy of a document's set.
-GROUP, SHARE = 4096, 512
+# Members of a bucket that are compared at once, and comparisons that share one copy of a document's set.
+GROUP, SHARE = 2048, 512
 
 
 def shingle_hashes(text: bytes, shingle: int) -> np.ndarray:
@@ -97,99 +97,166 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int, schema: pa.Sch
     return batches_of((row(text) for _, text in rows_of(batches)), schema, 100)
 
 
-def _alike(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
-    """For each two members of a bucket, in how many coordinates they agree; 0 if they can't be similar enough."""
+def _alike(sizes: np.ndarray, sketches: np.ndarray, percent: int, band: int | None = None) -> np.ndarray:
+    """For each two members of a bucket, in how many coordinates they agree; 0 if they can't be similar enough.
+
+    With ``band``, that of the bucket, also 0 if they agree in an earlier band and so meet in another bucket.
+    """
     same = np.zeros((len(sizes), len(sizes)), np.uint8)
     for i in range(len(sizes)):
-        found = (sketches == sketches[i]).sum(1, dtype=np.uint8)
-        fits = 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
-        same[i] = np.where((found >= ALIKE) & fits, found, 0)
+        equal = sketches == sketches[i]
+        found = equal.sum(1, dtype=np.uint8)
+        fits = (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])) & (found >= ALIKE)
+        if band:
+            fits &= ~equal[:, : band * WIDTH].reshape(-1, band, WIDTH).all(2).any(1)
+        same[i] = np.where(fits, found, 0)
     np.fill_diagonal(same, 0)
     return same
 
 
-def _stars(same: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Members with those like them, until all are covered: first the one that is most like all others."""
-    left = same.sum(1, dtype=np.int64)
-    while left.max(initial=0) > 0:
-        hub = int(left.argmax())
-        near = np.flatnonzero(same[hub] * (left > 0))
-        yield hub, near
-        left[hub] = left[near] = 0
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The columns of each group of rows that begin with the same number."""
+    for _, rows in groupby(rows_of(batches), itemgetter(0)):
+        yield list(zip(*rows))
+
 
+def _stacked(sketches: tuple[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
 
-def comparisons(batches: Iterator[pa.RecordBatch], percent: int, every: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pairs worth comparing in full among the members of each group (group, node, size, sketch, component).
 
-    At first, links of stars, no more than there are members. With ``every``, all pairs that aren't in one component yet.
-    ``share`` numbers a document's comparisons in portions.
+def stars(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """For each group (group, node, size, sketch), links of its most typical members with those that look like them.
+
+    There are fewer links than members. ``share`` numbers a member's links in portions.
     """
 
-    def pairs():
-        for _, rows in groupby(rows_of(batches), itemgetter(0)):
-            _, nodes, sizes, sketches, components = zip(*rows)
-            if len(set(components)) == 1:
-                continue
-            components = np.array(components)
-            same = _alike(np.array(sizes), np.frombuffer(b"".join(sketches), np.uint8).reshape(len(nodes), -1), percent)
-            if every:
-                same *= np.triu(components[:, None] != components[None, :])
-                stars = ((i, np.flatnonzero(same[i])) for i in np.flatnonzero(same.any(1)))
-            else:
-                stars = _stars(same)
-            for hub, near in stars:
+    def links():
+        for _, nodes, sizes, sketches in _groups(batches):
+            same = _alike(np.array(sizes), _stacked(sketches), percent)
+            left = same.sum(1, dtype=np.int64)
+            while left.max(initial=0) > 0:
+                hub = int(left.argmax())
+                near = np.flatnonzero(same[hub] * (left > 0))
                 yield from ((nodes[hub], k // SHARE, nodes[other]) for k, other in enumerate(near))
+                left[hub] = left[near] = 0
 
-    return batches_of(pairs(), schema)
+    return batches_of(links(), schema)
 
 
-def _meetings(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members of shared buckets, dealt to groups of bounded size: each two parts of a large bucket meet in a group."""
-    counts = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    parts = F.ceil(F.col("members") / (GROUP // 2)).cast("int")
-    shared = buckets.join(counts, "bucket").select("bucket", "node", parts.alias("parts"))
-    shared = shared.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    others = F.when(F.col("parts") < 3, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != F.col("part"))
-    )
-    meeting = F.when(F.col("parts") < 3, F.lit(0)).otherwise(
-        F.least("other", "part") * F.col("parts") + F.greatest("other", "part")
-    )
-    dealt = shared.withColumn("other", F.explode(others)).select(F.xxhash64("bucket", meeting).alias("group"), "node")
-    return dealt.join(sets.select("node", "size", "sketch"), "node")
-
-
-def _compared(meetings: DataFrame, components: DataFrame | None, percent: int) -> DataFrame:
-    """The pairs (``a, share, b``) that a round compares in full."""
-    every = components is not None
-    known = F.coalesce("root", "node") if every else F.col("node")
-    members = meetings.join(components, "node", "left") if every else meetings
-    members = members.select("group", "node", "size", "sketch", known.alias("component"))
-    schema = pa.schema([("a", pa.int64()), ("share", pa.int64()), ("b", pa.int64())])
-    pairs = members.repartition("group").sortWithinPartitions("group").mapInArrow(
-        lambda batches: comparisons(batches, percent, every, schema), "a long, share long, b long"
-    )
-    return stored(pairs.dropDuplicates(["a", "b"]), "pairs")
+def unsettled(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The members (group, node, component) that look like one of another component, of (..., size, sketch, band)."""
+
+    def members():
+        for group, nodes, components, sizes, sketches, bands in _groups(batches):
+            apart = np.array(components)[:, None] != np.array(components)
+            same = _alike(np.array(sizes), _stacked(sketches), percent, bands[0])
+            yield from ((group[i], nodes[i], components[i]) for i in np.flatnonzero((same * apart).any(1)))
+
+    return batches_of(members(), schema)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs whose full sets of shingles overlap enough, as ``a, b``.
+def exact_links(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Links between components by the full sets of each group's members (group, node, component, shingles).
 
-    Only texts in pairs are read again. A document in many pairs goes to several tasks, each with a share of them.
+    A member is compared with all others at once: their shingles, one after the other, are looked up among its own.
     """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(sets.join(ends, "node").select("node", "digest", "doc_id"), "wanted")
-    schema = pa.schema([("digest", pa.binary()), ("shingles", pa.list_(pa.int64()))])
-    named = wanted.select(F.col("doc_id").alias("wanted")).distinct()
-    again = texts.join(named, texts["doc_id"].eqNullSafe(named["wanted"]), "left_semi").mapInArrow(
-        lambda batches: shingle_sets(batches, shingle, schema), "digest binary, shingles array<long>"
-    )
-    full = stored(again.join(wanted, "digest").select("node", "shingles"), "shingles")
-    hubs = pairs.select("a", "share").distinct().join(full.withColumnsRenamed({"node": "a", "shingles": "own"}), "a")
-    both = pairs.join(full.withColumnRenamed("node", "b"), "b").join(hubs, ["a", "share"])
-    common = F.size(F.array_intersect("own", "shingles"))
-    union = F.size("own") + F.size("shingles") - common
-    return stored(both.where(100 * common >= percent * union).select("a", "b"), "links")
+
+    def links():
+        for _, nodes, components, shingles in _groups(batches):
+            components, sizes = np.array(components), np.array([len(s) for s in shingles])
+            _, codes = np.unique(np.concatenate([np.array(s) for s in shingles]), return_inverse=True)
+            begins = np.cumsum(sizes) - sizes
+            own = np.zeros(codes.max() + 1, bool)
+            for i, (begin, size) in enumerate(zip(begins, sizes)):
+                own[codes[begin : begin + size]] = True
+                common = np.add.reduceat(own[codes], begins, dtype=np.int64)
+                own[codes[begin : begin + size]] = False
+                for j in np.flatnonzero(100 * common >= percent * (sizes + size - common)):
+                    if components[i] != components[j]:
+                        components[components == components[j]] = components[i]
+                        yield nodes[i], nodes[j]
+
+    return batches_of(links(), schema)
+
+
+def _dealt(rows: DataFrame, function, columns: str) -> DataFrame:
+    """``function`` over the rows of each ``group``, which follow each other."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    made = rows.sparkSession.createDataFrame([], columns).schema
+    schema = to_arrow_schema(made)
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(lambda b: function(b, schema), made)
+
+
+class _Sets:
+    """The distinct sets of shingles of some texts: a node each, with its sketch, and its shingles when asked for."""
+
+    def __init__(self, texts: DataFrame, sets: DataFrame, shingle: int, percent: int):
+        self.texts, self.sets, self.shingle, self.percent = texts, sets, shingle, percent
+
+    def full(self, nodes: DataFrame) -> DataFrame:
+        """``node, shingles`` of some nodes, for which only their texts are read again."""
+        wanted = stored(self.sets.join(nodes.distinct(), "node").select("node", "digest", "doc_id"), "wanted")
+        ids = wanted.select(F.col("doc_id").alias("wanted")).distinct()
+        schema = pa.schema([("digest", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+        shingle = self.shingle
+        again = self.texts.join(ids, self.texts["doc_id"].eqNullSafe(ids["wanted"]), "left_semi").mapInArrow(
+            lambda batches: shingle_sets(batches, shingle, schema), "digest binary, shingles array<long>"
+        )
+        return stored(again.join(wanted, "digest").select("node", "shingles"), "shingles")
+
+    def typical_links(self, buckets: DataFrame) -> tuple[DataFrame, bool]:
+        """Confirmed links (``a, b``) of typical members of buckets, and whether any bucket was too large for one group.
+
+        A member with many links goes to several tasks, each with a share of them.
+        """
+        counts = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"), F.count("*").alias("n"))
+        counts = stored(counts.where("n > 1"), "counts")
+        part = F.pmod(F.xxhash64("node"), "parts")
+        members = buckets.join(counts, "bucket").select(F.xxhash64("bucket", part).alias("group"), "node")
+        members = members.join(self.sets.select("node", "size", "sketch"), "node").select("group", "node", "size", "sketch")
+        percent = self.percent
+        found = _dealt(members, lambda b, schema: stars(b, percent, schema), "a long, share long, b long")
+        pairs = stored(found.dropDuplicates(["a", "b"]), "pairs")
+        full = self.full(pairs.select(F.explode(F.array("a", "b")).alias("node")))
+        hubs = pairs.select("a", "share").distinct().join(full.withColumnsRenamed({"node": "a", "shingles": "own"}), "a")
+        both = pairs.join(full.withColumnRenamed("node", "b"), "b").join(hubs, ["a", "share"])
+        common = F.size(F.array_intersect("own", "shingles"))
+        similar = 100 * common >= percent * (F.size("own") + F.size("shingles") - common)
+        return stored(both.where(similar).select("a", "b"), "links"), not counts.where("parts > 1").isEmpty()
+
+    def remaining_links(self, buckets: DataFrame) -> DataFrame:
+        """All confirmed links (``a, b``) between members of buckets (``bucket, band, node, component``) in different
+        components, or enough of them to join the components.
+
+        Members outside a bucket's largest component are dealt to parts that meet all other parts. Those in it only meet
+        the parts outside, so a component of any size costs little.
+        """
+        held = buckets.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("components")
+        )
+        half = GROUP // 2
+        outside = F.ceil((F.col("n") - F.col("largest.n")) / half).cast("int")
+        held = stored(held.where("components > 1").select(
+            "bucket", F.col("largest.component").alias("largest"), (F.col("n") <= GROUP).alias("small"),
+            outside.alias("outside"), (outside + F.ceil(F.col("largest.n") / half).cast("int")).alias("parts"),
+        ), "held")
+        inside = F.col("component") == F.col("largest")
+        dealt = lambda parts: F.pmod(F.xxhash64("node"), parts).cast("int")
+        part = F.when(inside, F.col("outside") + dealt(F.col("parts") - F.col("outside"))).otherwise(dealt(F.col("outside")))
+        met = F.filter(F.sequence(F.lit(0), F.when(inside, F.col("outside")).otherwise(F.col("parts")) - 1), lambda k: k != F.col("part"))
+        members = buckets.join(held, "bucket").withColumn("part", part)
+        members = members.withColumn("met", F.explode(F.when(F.col("small"), F.array(F.lit(-1))).otherwise(met)))
+        meeting = F.when(~F.col("small"), F.struct(F.least("part", "met").alias("a"), F.greatest("part", "met").alias("b")))
+        members = members.select(F.xxhash64("bucket", meeting).alias("group"), "node", "component", "band")
+        members = members.join(self.sets.select("node", "size", "sketch"), "node").select(
+            "group", "node", "component", "size", "sketch", "band"
+        )
+        percent = self.percent
+        found = _dealt(members, lambda b, schema: unsettled(b, percent, schema), "group long, node long, component long")
+        left = stored(found, "unsettled")
+        rows = left.join(self.full(left.select("node")), "node").select("group", "node", "component", "shingles")
+        return stored(_dealt(rows, lambda b, schema: exact_links(b, percent, schema), "a long, b long"), "links")
 
 
 def similar_documents(
@@ -201,9 +268,10 @@ def similar_documents(
     component_id, kept`` for every document: the size of its set, the smallest id that it reaches over any number of
     links, and whether that is its own.
 
-    Documents with equal sets are one node. Nodes that share a band of their sketches are compared: first each with the
-    most typical one of its bucket, which settles groups of any size in as many comparisons as they have members, then all
-    pairs that are still apart. Every link rests on the full sets.
+    Documents with equal sets are one node. Nodes that share a band of their sketches are in one bucket. First, each is
+    compared with the most typical one of its bucket, which joins near copies in fewer comparisons than there are members.
+    Large buckets do so in parts, then with one member of each component found. At last, all members of a bucket that are
+    still in different components are compared. Every link rests on the full sets.
 
     Texts without words, null ones among them, have no links, also not with each other. Null ids count for nothing in
     ``component_id``, which is null where a group has no other. Repeated rows each give a row. No rows in, none out.
@@ -221,12 +289,21 @@ def similar_documents(
     first = F.min(F.struct("row", "doc_id", "size", "sketch", "bands")).alias("first")
     sets = rows.where("size > 0").groupBy("digest").agg(first, F.min("doc_id").alias("least"))
     sets = stored(sets.select("digest", "least", F.col("first.row").alias("node"), "first.*").drop("row"), "sets")
-    meetings = stored(_meetings(sets.select(F.explode("bands").alias("bucket"), "node"), sets), "meetings")
-    typical = _compared(meetings, None, percent)
-    links = _confirmed(typical, texts, sets, shingle, percent)
-    components = stored(component_roots(links), "components")
-    apart = _compared(meetings, components, percent).join(typical, ["a", "b"], "left_anti")
-    more = _confirmed(apart, texts, sets, shingle, percent)
+    known = _Sets(texts, sets, shingle, percent)
+    buckets = sets.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = stored(buckets.join(shared, "bucket"), "buckets")
+    links, split = known.typical_links(buckets.select("bucket", "node"))
+    while True:
+        components = stored(component_roots(links), "components")
+        joined = buckets.join(components, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+        if not split:
+            break
+        one_each = joined.groupBy("bucket", "component").agg(F.min("node").alias("node")).select("bucket", "node")
+        more, split = known.typical_links(one_each)
+        split = split and not more.isEmpty()
+        links = links.unionByName(more)
+    more = known.remaining_links(joined)
     if not more.isEmpty():
         components = component_roots(links.unionByName(more))
     rooted = sets.join(components, "node", "left").select("digest", "least", F.coalesce("root", "node").alias("root"))
