@@ -37,7 +37,7 @@ class WordEncoder:
     runs of letters from punctuation, and that mark the last token of each such run with a suffix.
 
     The ids of a run do not depend on its neighbours then, so each word is given to the tokenizer once. The dictionary
-    starts anew when it holds ``most`` words, which bounds its memory.
+    starts anew when it holds ``most`` words, which bounds its memory. Long words count as several.
     """
 
     def __init__(self, tokenizer_json: str, most: int = KNOWN_WORDS):
@@ -57,30 +57,41 @@ class WordEncoder:
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
         self.kind = "H" if len(self.ends_run) <= 1 << 16 else "I"
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.most, self.known = most, {}
+        self.most, self.held, self.known = most, 0, {}
         self.marks: dict[bytes, bytes] = {b"": b""}
 
     def _ids(self, text: str) -> bytes:
         return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _letters(self, runs: list[str]) -> list[bool]:
+        """Which runs of letters are still all letters once normalized: one letter can become a letter and a mark, where
+        the tokenizer splits. They are normalized together, as one text."""
+        normal = self.normalized(" ".join(runs)).split(" ")
+        return [run.isalpha() for run in (normal if len(normal) == len(runs) else map(self.normalized, runs))]
+
+    def _learn(self, words: set[bytes]) -> None:
         """Add words to the dictionary. A run of letters, with or without marks after it, is encoded once in lower
-        case, and all new runs are encoded together, as one text. A run counts only if it is all letters once
-        normalized, as one letter can become a letter and a mark, where the tokenizer splits."""
-        marked, runs = [], {}
+        case, and all new runs are encoded together, as one text."""
+        letters, others, marked = [], [], []
         for word in words:
-            bare = word.rstrip(MARKS)
-            run = bare.lower()
-            if not (run.isalpha() or run.decode().isalpha() and self.normalized(run.decode()).isalpha()):
-                self.known[word] = self._ids(word.decode())
-                continue
-            marks = word[len(bare) :]
-            if marks not in self.marks:
-                self.marks[marks] = self._ids(marks.decode())
-            if run not in self.known:
-                runs[run] = None
+            run = word.lower()
+            if not run.isalpha():
+                run = run.rstrip(MARKS)
+                if not run.isalpha():
+                    others.append((word, run))
+                    continue
+            letters.append(run)
             if run != word:
-                marked.append((word, run, marks))
+                marked.append((word, run))
+        foreign = [(word, run) for word, run in others if run.decode().isalpha()]
+        if foreign:
+            checked = self._letters([run.decode() for _, run in foreign])
+            foreign = [pair for pair, right in zip(foreign, checked) if right]
+            letters += [run for _, run in foreign]
+            marked += [(word, run) for word, run in foreign if run != word]
+        for word in {word for word, _ in others}.difference(word for word, _ in foreign):
+            self.known[word] = self._ids(word.decode())
+        runs = set(letters).difference(self.known)
         if runs:
             found = self.letters.encode_batch_fast([b" ".join(runs).decode()], add_special_tokens=False)[0].ids
             ends = (np.flatnonzero(self.ends_run[found]) + 1).tolist()
@@ -90,16 +101,21 @@ class WordEncoder:
                 self.known.update((r, packed[size * a : size * b]) for r, a, b in zip(runs, [0, *ends], ends))
             else:
                 self.known.update((r, self._ids(r.decode())) for r in runs)
-        self.known.update((word, self.known[run] + self.marks[marks]) for word, run, marks in marked)
+        for word, run in marked:
+            marks = word[len(run) :]
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks.decode())
+            self.known[word] = self.known[run] + self.marks[marks]
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text, without special tokens, as an array of type ``kind``."""
         words = text.split()
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) > self.most:
-                self.known, new = {}, set(words)
-            self._learn(list(new))
+            if self.held > self.most:
+                self.held, self.known, new = 0, {}, set(words)
+            self.held += len(new) + sum(map(len, new)) // 64
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
