@@ -36,6 +36,12 @@ def test_embedded_json_and_non_json():
     assert hits2 == 0 and text2 == raw
 
 
+def test_embedded_text_without_credentials_stays_as_it_is():
+    raw = json.dumps({"CloudTrailEvent": '{ "a": 1,\n "b": [ ] }', "sessionToken": "made up"})
+    text, hits = redact_text(raw, KEYS, EMB)
+    assert hits == 1 and json.loads(text)["CloudTrailEvent"] == json.loads(raw)["CloudTrailEvent"]
+
+
 def test_escaped_key_is_found():
     raw = '{"session\\u0054oken": "x"}'
     text, hits = redact_text(raw, KEYS, EMB)

@@ -6,7 +6,8 @@ import json
 from trailhead.plans.reports import archive_gaps
 from trailhead.plans.resume import archive_run, office_audit_backfill, published_marks, run_incremental, stored_events
 from trailhead.session import new_run_dir
-from trailhead.streaming.archive import ARCHIVE_SCHEMA, stream_archive, streamed_events
+from trailhead.streaming.archive import ARCHIVE_SCHEMA, stream_archive
+from trailhead.streaming import store
 from trailhead.streaming.dedupe import new_events
 
 MARCH = dt.datetime(2024, 3, 1)
@@ -36,7 +37,7 @@ def test_stream_writes_an_id_once_whatever_its_day(spark):
     for k, row in enumerate([entry("111111111111", 5, 5, "a"), entry("111111111111", 5, 6, "a", "2024-03-06T00:00:00Z")]):
         spark.createDataFrame([row], ARCHIVE_SCHEMA).write.parquet(f"{base}/landing/{k}")
         stream_archive(spark, f"{base}/landing/*", f"{base}/out", f"{base}/checkpoint").awaitTermination()
-    assert streamed_events(spark, f"{base}/out").count() == 1
+    assert store.stored_events(spark, f"{base}/out").count() == 1
 
 
 def test_stream_dedupe_keeps_new_ids_that_land_late(spark):

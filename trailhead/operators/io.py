@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from trailhead.functions.time import utc_day
+from trailhead.session import new_run_dir
 
 EVENT_FIELDS = ("id", "source", "type", "actor", "timestamp", "org", "payload")
 # RFC 3339 in UTC with six fraction digits (Spark's default would cut to milliseconds).
@@ -77,3 +78,21 @@ def write_event_table(events: DataFrame, path: str, mode: str = "append") -> Non
         .partitionBy("source", "day")
         .parquet(path)
     )
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared checkpoint folder, and read back.
+
+    Steps that use a table several times then read its rows instead of computing them again.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such folder. A table that can't be read is an error."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)

@@ -80,17 +80,18 @@ def _value_end(text: str, at: int) -> int:
 
 
 def _redact_embedded(token: str, keys: frozenset[str], embedded: frozenset[str]) -> tuple[str, int]:
-    """A string token that holds a record as text, redacted. JSON is written compactly; other text stays as it is."""
+    """A string token that holds a record as text, redacted. Text without a credential stays as it is, spaces included;
+    JSON with one is written compactly."""
     inner = _unquoted(token)
-    if inner is None:
+    red, hits = (None, 0) if inner is None else redact_text(inner, keys, embedded)
+    if not hits:
         return token, 0
-    red, hits = redact_text(inner, keys, embedded)
     try:
         json.loads(inner)
     except RecursionError:
         pass
     except ValueError:
-        return (_quoted(red), hits) if hits else (token, 0)
+        return _quoted(red), hits
     return _quoted(_STRING_OR_SPACE.sub(lambda m: m[1] or "", red)), hits
 
 

@@ -16,6 +16,7 @@ from trailhead.operators.io import read_events, write_event_table, write_events
 from trailhead.operators.marks import blob_high_water, event_high_water, file_high_water, select_new_blobs
 from trailhead.operators.sets import keep_one, union_sources
 from trailhead.plans.common import one_per_id, run_folder, run_time, table
+from trailhead.plans.rejects import SKIPPED
 from trailhead.sources.archive import list_trail_files, read_trail_archive
 from trailhead.sources.azure import normalize_azure
 from trailhead.sources.cloudtrail import normalize_cloudtrail, trail_log_entries
@@ -248,12 +249,8 @@ def mercury_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     A transaction seen pending and later posted keeps one id; the earliest landed version is kept.
     """
-    from trailhead.operators.filters import time_rejects
-    from trailhead.sources.ledger import stage_mercury
-
-    out = run_folder(spark, "mercury")
-    rejects = time_rejects(stage_mercury(table(spark, folder, "ledger_txns")), "mercury")
-    rejects.write.mode("error").parquet(f"{out}/rejects")
+    rejects = SKIPPED["mercury"](table(spark, folder, "ledger_txns"))
+    rejects.write.mode("error").parquet(f"{run_folder(spark, 'mercury')}/rejects")
     return mercury_events(spark, folder).select(
         "id", "org", "actor", "timestamp", "amount", "direction", "status", "kind"
     )

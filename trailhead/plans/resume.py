@@ -13,18 +13,17 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trailhead.functions.json import jstr, parse_object
 from trailhead.functions.time import as_of_col, parse_rfc3339, utc_day
-from trailhead.operators.filters import time_rejects
+from trailhead.operators.io import materialize, read_if_exists
 from trailhead.operators.marks import event_high_water, file_high_water, filter_since, resolve_floors
 from trailhead.operators.sets import dedupe_events, keep_one
 from trailhead.plans import ingest
 from trailhead.plans.common import run_folder, table
+from trailhead.plans.rejects import SKIPPED
 from trailhead.sources.archive import list_trail_files, read_trail_archive, select_trail_entries
 from trailhead.sources.azure import normalize_azure
 from trailhead.sources.cloudtrail import normalize_cloudtrail, normalize_cloudtrail_lookup
@@ -32,13 +31,7 @@ from trailhead.sources.cloudwatch import normalize_cloudwatch
 from trailhead.sources.gcp import normalize_gcp
 from trailhead.sources.github import entry_time, normalize_github
 from trailhead.sources.guardduty import normalize_guardduty
-from trailhead.sources.ledger import (
-    normalize_coinbase,
-    normalize_mercury,
-    select_wallets,
-    stage_coinbase,
-    stage_mercury,
-)
+from trailhead.sources.ledger import normalize_coinbase, normalize_mercury, select_wallets
 from trailhead.sources.m365 import AUDIT_CONTENT_TYPES
 from trailhead.sources.okta import normalize_okta
 from trailhead.sources.registry import normalize_registry
@@ -57,16 +50,9 @@ STORED_SCHEMA = ("id string, source string, type string, actor string, timestamp
                  "scope string, ordinal int, ts_reliable boolean, ingested_at timestamp, place array<bigint>")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def stored_events(spark: SparkSession, out: str) -> DataFrame | None:
     """Events of all runs into ``out``, or None before the first."""
-    return _read_or_none(spark, f"{out}/events", STORED_SCHEMA)
+    return read_if_exists(spark, f"{out}/events", STORED_SCHEMA)
 
 
 def published_marks(spark: SparkSession, out: str) -> DataFrame | None:
@@ -76,7 +62,7 @@ def published_marks(spark: SparkSession, out: str) -> DataFrame | None:
     time of an account's archive files, and ``blob`` marks the last blob read of a tenant's content type (``stream``).
     Marks never go back, so the largest is the latest.
     """
-    marks = _read_or_none(spark, f"{out}/marks")
+    marks = read_if_exists(spark, f"{out}/marks")
     if marks is None:
         return None
     latest = marks.where("kind != 'run'").groupBy("source", "scope", "kind", "stream").agg(
@@ -91,7 +77,7 @@ def _marks_of(spark: SparkSession, out: str, source: str, kind: str) -> DataFram
 
 
 def _has_run(spark: SparkSession, out: str, source: str) -> bool:
-    marks = _read_or_none(spark, f"{out}/marks")
+    marks = read_if_exists(spark, f"{out}/marks")
     return marks is not None and not marks.where(F.col("source") == source).isEmpty()
 
 
@@ -129,7 +115,7 @@ class Feed:
     ``events(landed, as_of, other, resumed)`` normalizes landed rows; ``other`` is a second table the feed needs.
     ``scope`` names a landed row's mark. ``time`` is a landed row's event time, by which rows are chosen before they
     are normalized; None where a landed row is a page of many records. ``read`` gives the scopes and times of
-    records that the feed keeps although they may yield no event. ``staged`` gives rows for the rejects table.
+    records that the feed keeps although they may yield no event.
     """
 
     table: str
@@ -138,7 +124,6 @@ class Feed:
     events: Callable[[DataFrame, object, DataFrame | None, bool], DataFrame]
     other: str | None = None
     read: Callable[[DataFrame], DataFrame] | None = None
-    staged: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _decisions(pages: DataFrame) -> DataFrame:
@@ -180,11 +165,10 @@ FEEDS = {
                     lambda rows, as_of, other, resumed: normalize_registry(rows)),
     # One run covers all accounts of a ledger, so each ledger has one mark. A first run skips empty wallets.
     "mercury": Feed("ledger_txns", lambda: F.lit(""), _time("record", "postedAt", "createdAt"),
-                    lambda rows, as_of, other, resumed: normalize_mercury(rows, other), "ledger_accounts",
-                    staged=stage_mercury),
+                    lambda rows, as_of, other, resumed: normalize_mercury(rows, other), "ledger_accounts"),
     "coinbase": Feed("ledger_txns", lambda: F.lit(""), _time("record", "created_at"),
                      lambda rows, as_of, other, resumed: normalize_coinbase(rows, select_wallets(other, resumed)),
-                     "ledger_accounts", staged=stage_coinbase),
+                     "ledger_accounts"),
 }
 LEDGERS = ("mercury", "coinbase")
 
@@ -213,17 +197,13 @@ def run_incremental(spark: SparkSession, source: str, landed: DataFrame, out: st
         recent = filter_since(timed, floors, scope_col="_scope").select(landed.columns)
     events = feed.events(recent, as_of, other, resumed)
     events = events.withColumn("scope", F.lit("") if source in LEDGERS else F.col("org"))
-    # The batch feeds both the appended rows and the next marks; keeping it for the run parses it once.
-    batch = filter_since(events, floors).select(*STORED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if feed.staged is not None:
-            rejects = time_rejects(feed.staged(recent), source)
-            rejects.write.mode("overwrite").parquet(f"{out}/rejects/run={source}-{run_id}")
-        appended = dedupe_events(batch, seen=_stored_ids(spark, out, source))
-        next_marks = event_high_water(batch if feed.read is None else feed.read(recent), mine)
-        return _publish(spark, out, run_id, source, appended, next_marks.drop("source"))
-    finally:
-        batch.unpersist()
+    # The batch gives the appended rows, the ids to compare and the next marks, so it is written before they are.
+    batch = materialize(filter_since(events, floors).select(*STORED_COLUMNS), "batch")
+    if source in SKIPPED:
+        SKIPPED[source](recent).write.mode("overwrite").parquet(f"{out}/rejects/run={source}-{run_id}")
+    appended = dedupe_events(batch, seen=_stored_ids(spark, out, source))
+    next_marks = event_high_water(batch if feed.read is None else feed.read(recent), mine)
+    return _publish(spark, out, run_id, source, appended, next_marks.drop("source"))
 
 
 def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=None,
@@ -242,8 +222,8 @@ def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=No
     manifest = list_trail_files(trail, as_of=as_of, since=days_from, mark=file_marks)
     entries = read_trail_archive(trail, selected=select_trail_entries(trail, as_of=as_of, since=days_from,
                                                                       mark=file_marks))
-    events = normalize_cloudtrail(entries, since=since, as_of=as_of)
-    appended = dedupe_events(events, seen=_stored_ids(spark, out, "aws")).select(*STORED_COLUMNS)
+    events = materialize(normalize_cloudtrail(entries, since=since, as_of=as_of).select(*STORED_COLUMNS), "batch")
+    appended = dedupe_events(events, seen=_stored_ids(spark, out, "aws"))
     nxt = file_high_water(manifest, file_marks).select(F.col("account").alias("scope"), "mark_ts")
     return _publish(spark, out, run_id, "aws", appended, nxt, kind="file_time")
 

@@ -17,7 +17,9 @@ from trailhead.operators.envelope import event_id, seed_or, seed_text
 from trailhead.operators.marks import select_new_blobs as pick_blobs
 from trailhead.operators.redact import redact_column
 from trailhead.operators.tabular import read_query_tables as bind
+from trailhead.operators.sets import union_sources
 from trailhead.plans.common import run_folder, run_time, table
+from trailhead.plans.rejects import SKIPPED
 from trailhead.sources import azure as AZ
 from trailhead.sources import gcp as GC
 from trailhead.sources import okta as OK
@@ -27,7 +29,6 @@ from trailhead.sources.archive import read_trail_archive as read_archive
 from trailhead.sources.archive import select_trail_entries
 from trailhead.sources.cloudtrail import actor_of, path_account, trail_log_entries
 from trailhead.sources.ledger import select_wallets as pick_wallets
-from trailhead.sources.ledger import stage_coinbase, stage_mercury
 from trailhead.sources.m365 import AUDIT_CONTENT_TYPES
 from trailhead.sources.registry import REGISTRY_OPTIONAL, REGISTRY_REQUIRED, registry_rows
 from trailhead.plans.sql_text import (
@@ -40,33 +41,24 @@ from trailhead.plans.sql_text import (
 )
 
 
-# The earliest day a backfill lists when neither a since nor a mark is given.
-BACKFILL_SINCE = "0001-01-01T00:00:00Z"
-
-
-def list_trail_files(spark: SparkSession, folder: str, since=None, mark=None, as_of=None,
-                     backfill: bool = True) -> DataFrame:
+def list_trail_files(spark: SparkSession, folder: str, since=None, mark=None, as_of=None) -> DataFrame:
     """Manifest of archive log files to read: account, region, day and modification time.
 
-    With neither ``since`` nor ``mark``, a backfill lists every day folder up to ``as_of``; without
-    ``backfill`` only ``as_of``'s own day is listed, as a first scheduled run would.
+    Day folders are listed from ``since``, else from the day of ``mark``, else from ``as_of``'s own day as a first
+    scheduled run does, up to ``as_of``.
     """
     trail = table(spark, folder, "trail_records")
     as_of = run_time(spark, folder, as_of, "trail_records")
-    if backfill and since is None and mark is None:
-        since = BACKFILL_SINCE
     return list_files(trail, as_of=as_of, since=since, mark=mark).select(
         "path", "account", "region", "day", "file_modified"
     )
 
 
-def read_trail_archive(spark: SparkSession, folder: str, since=None, mark=None, as_of=None,
-                       backfill: bool = True) -> DataFrame:
-    """One row per entry of each selected archive log file, with the account taken from the path."""
+def read_trail_archive(spark: SparkSession, folder: str, since=None, mark=None, as_of=None) -> DataFrame:
+    """One row per entry of each archive log file that ``list_trail_files`` lists, with the account taken from the path."""
     trail = table(spark, folder, "trail_records")
     as_of = run_time(spark, folder, as_of, "trail_records")
-    days_from = BACKFILL_SINCE if backfill and since is None and mark is None else since
-    selected = select_trail_entries(trail, as_of=as_of, since=days_from, mark=mark)
+    selected = select_trail_entries(trail, as_of=as_of, since=since, mark=mark)
     return read_archive(trail, since=since, selected=selected).select(
         "path", "pos", "account", "event_id", "event_time", "record"
     )
@@ -220,23 +212,8 @@ def read_query_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_invalid(spark: SparkSession, folder: str) -> DataFrame:
     """Reject rows of the feeds whose policy skips records without a parseable time; written to their own table."""
-    txns = table(spark, folder, "ledger_txns")
-    merc = stage_mercury(txns)
-    _, r1 = FL.split_invalid(merc, "mercury", F.lit("mercury"), F.coalesce(F.col("tx_id"), F.lit("")),
-                             J.jstr(F.col("_rec"), "postedAt"), J.jstr(F.col("_rec"), "createdAt"))
-    coin = stage_coinbase(txns)
-    _, r2 = FL.split_invalid(coin, "coinbase", F.lit("coinbase"), F.coalesce(F.col("tx_id"), F.lit("")),
-                             J.jstr(F.col("_rec"), "created_at"))
-    pages = table(spark, folder, "workspace_pages")
-    page_loc = F.concat_ws(":", "page_id", F.col("row").cast("string"))
-    sec = SL.decision_lines(pages)
-    _, r3 = FL.split_invalid(sec, "loganalytics", F.col("workspace"), page_loc, F.col("TimeGenerated"))
-    reg = FL.filter_scope(registry_rows(pages), "acrpush").withColumn("_ts", parse_rfc3339(F.col("TimeGenerated")))
-    _, r4 = FL.split_invalid(reg, "acrpush", F.col("workspace"), page_loc, F.col("TimeGenerated"))
-    okta = OK.stage_okta(table(spark, folder, "okta_logs"))
-    _, r5 = FL.split_invalid(okta, "okta", F.col("org_domain"), F.coalesce(F.col("o_uuid"), F.lit("")),
-                             F.col("o_time"))
-    rejects = r1.unionByName(r2).unionByName(r3).unionByName(r4).unionByName(r5)
+    landed = {"mercury": "ledger_txns", "coinbase": "ledger_txns", "loganalytics": "workspace_pages", "acrpush": "workspace_pages"}
+    rejects = union_sources(*[SKIPPED[source](table(spark, folder, name)) for source, name in landed.items()])
     out = run_folder(spark, "rejects")
     rejects.write.mode("error").parquet(out)
     return spark.read.parquet(out)

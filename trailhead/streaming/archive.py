@@ -1,25 +1,19 @@
 """The audit-trail archive as a stream of landed files.
 
 New archive parts are picked up as they land (a file stream over a folder of Parquet parts with the archive's
-columns), normalized with the same job as the batch ingest, and appended per micro-batch. Ids already written are
-dropped against all stored events, so an event delivered again never appears twice, whatever time it then carries,
-and a late file with old events is still taken. The query's checkpoint makes a restarted stream resume without adding
-anything twice; a micro-batch that is replayed after a failure overwrites its own output.
+columns), normalized with the same job as the batch ingest, and appended to an event table (``streaming.store``), in
+which an event delivered again never appears twice, whatever time it then carries. A late file with old events is still
+taken. The query's checkpoint makes a restarted stream resume without adding anything twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import SparkSession
 
-from trailhead.functions.time import utc_day
-from trailhead.operators.io import write_events
-from trailhead.operators.sets import dedupe_events
 from trailhead.sources.cloudtrail import normalize_cloudtrail, trail_log_entries
+from trailhead.streaming.store import append_events
 
 ARCHIVE_SCHEMA = "path string, file_modified timestamp, pos int, record string"
-STORED = ["id", "source", "type", "actor", "timestamp", "org", "payload", "ingested_at"]
 
 
 def file_stream(spark: SparkSession, files_per_trigger: int | None):
@@ -29,22 +23,7 @@ def file_stream(spark: SparkSession, files_per_trigger: int | None):
 
 
 def _batch_writer(out: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = dedupe_events(normalize_cloudtrail(trail_log_entries(batch)))
-        events = events.select(*STORED).withColumn("day", utc_day(F.col("timestamp")))
-        try:
-            stored = spark.read.parquet(f"{out}/events").where(F.col("batch") != F.lit(batch_id))
-        except AnalysisException:
-            stored = None
-        if stored is not None:
-            events = dedupe_events(events, seen=stored)
-        target = f"{out}/events/batch={batch_id}"
-        events.write.mode("overwrite").partitionBy("day").parquet(target)
-        written = spark.read.schema(events.schema).parquet(target)
-        write_events(written, f"{out}/lines/batch={batch_id}", mode="overwrite")
-
-    return write_batch
+    return lambda batch, batch_id: append_events(normalize_cloudtrail(trail_log_entries(batch)), out, "archive", batch_id)
 
 
 def stream_archive(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int | None = None,
@@ -56,11 +35,6 @@ def stream_archive(spark: SparkSession, landing: str, out: str, checkpoint: str,
     return writer.start()
 
 
-def streamed_events(spark: SparkSession, out: str) -> DataFrame:
-    """Every event the stream has written so far."""
-    return spark.read.parquet(f"{out}/events").drop("batch", "day")
-
-
 def stream_archive_files(spark: SparkSession, root: str, out: str, checkpoint: str, files_per_trigger: int | None = None,
                          available_now: bool = True):
     """Start the archive stream straight from a tree of gzipped log files under ``root``.

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from trailhead.operators.io import materialize, read_if_exists
 from trailhead.operators.sets import dedupe_events
 from trailhead.sources.okta import normalize_okta
 from trailhead.streaming.archive import file_stream
@@ -37,13 +37,10 @@ def stream_okta(spark: SparkSession, landing: str, out: str, checkpoint: str, as
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            stored = batch.sparkSession.read.parquet(out).where(F.col("batch") != batch_id)
-        except AnalysisException:
-            stored = None
-        events = new_events(normalize_okta(batch, as_of=as_of), stored, horizon)
-        written = events.select("id", "org", "type", "timestamp", "ingested_at")
-        written.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        stored = read_if_exists(batch.sparkSession, out)
+        stored = None if stored is None else stored.where(F.col("batch") != batch_id)
+        records = normalize_okta(batch, as_of=as_of).select("id", "org", "type", "timestamp", "ingested_at")
+        new_events(materialize(records, "batch"), stored, horizon).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     records = file_stream(spark, files_per_trigger).schema(OKTA_SCHEMA).parquet(landing)
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
