@@ -26,7 +26,7 @@ from trailhead.sources.github import normalize_github
 from trailhead.sources.guardduty import normalize_guardduty
 from trailhead.sources.ledger import normalize_coinbase, normalize_mercury, select_wallets
 from trailhead.sources.m365 import AUDIT_CONTENT_TYPES, normalize_m365
-from trailhead.sources.okta import normalize_okta
+from trailhead.sources.okta import OWN_RULE, OwnRule, normalize_okta
 from trailhead.sources.registry import normalize_registry
 from trailhead.sources.security_log import normalize_security_log
 from trailhead.plans.sql_text import FINDING_VERSIONS_SQL, sql_string, sql_time
@@ -126,9 +126,13 @@ def m365_records_of(spark: SparkSession, folder: str, selected: DataFrame) -> Da
     return records.dropDuplicates(["tenant_id", "content_id", "pos"]).withColumn("record", checked)
 
 
-def office_audit_events(spark: SparkSession, folder: str, selected: DataFrame, as_of) -> DataFrame:
-    """Events of the selected blobs, one per id: of the blob listed first (``place`` is the listing position)."""
-    events = normalize_m365(m365_records_of(spark, folder, selected), as_of=as_of)
+def office_audit_events(spark: SparkSession, folder: str, selected: DataFrame, as_of, landed: bool = False) -> DataFrame:
+    """Events of the selected blobs, one per id: of the blob listed first (``place`` is the listing position).
+
+    With ``landed``, each has its record as it landed (``landed_record``), credentials included.
+    """
+    records = m365_records_of(spark, folder, selected).withColumn("landed_record", F.col("record"))
+    events = normalize_m365(records, as_of=as_of, keep=["landed_record"] if landed else [])
     placed = events.withColumn("place", F.array("seq", F.col("pos").cast("long")))
     return keep_one(placed, "id", [F.col("place")])
 
@@ -162,6 +166,24 @@ def okta_log_ingest(spark: SparkSession, folder: str, since=None, as_of=None) ->
     return okta_events(spark, folder, since, as_of).select(*EVENT_COLUMNS)
 
 
+# Successful sign-ons and push responses count as failures by the built-in rules; policy updates as disabled MFA.
+SIGN_ON_RULES = (
+    OwnRule("user.authentication.sso", "SUCCESS", "login_success"),
+    OwnRule("user.authentication.verify_push_response", "SUCCESS", "login_success"),
+    OwnRule("policy.lifecycle.update", "", "setting_update"),
+)
+
+
+def own_rules_ingest(spark: SparkSession, folder: str, rules: tuple[OwnRule, ...] = SIGN_ON_RULES,
+                     as_of="2024-04-01T00:00:00Z") -> DataFrame:
+    """Identity provider events by an organization's own mapping rules where they match, else by the built-in ones.
+
+    ``own_rule`` tells which decided. A rule changes an event's type and payload, never its id, actor, org or time.
+    """
+    events = one_per_id(normalize_okta(table(spark, folder, "okta_logs"), as_of=as_of, own_rules=tuple(rules)))
+    return events.select("id", "type", "actor", "org", "timestamp", F.col("rule_id").startswith(OWN_RULE).alias("own_rule"))
+
+
 def github_events(spark: SparkSession, folder: str, since=None, as_of=None, dedupe: bool = True) -> DataFrame:
     as_of = run_time(spark, folder, as_of, "github_audit")
     entries = table(spark, folder, "github_audit").withColumnRenamed("landed_at", "ingested_at")

@@ -8,6 +8,8 @@ JSON counts as absent. The Cosmos DB SQL role assignment rules yield two events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -223,18 +225,19 @@ def classify_azure(entries: DataFrame) -> DataFrame:
     return classify(extract_fields(redact_and_parse(entries, "record")), rules(), default_emit())
 
 
-def normalize_azure(entries: DataFrame, as_of, since=None) -> DataFrame:
+def normalize_azure(entries: DataFrame, as_of, since=None, keep: Sequence[str] = ()) -> DataFrame:
     """Activity log entries to events (not yet deduplicated).
 
     ``entries`` has ``subscription_id``, ``landed_at`` and ``record``. Entries whose time is before ``since`` are
-    dropped; entries with a missing or malformed time keep ``as_of`` as their time, flagged unreliable.
+    dropped; entries with a missing or malformed time keep ``as_of`` as their time, flagged unreliable. Columns named in
+    ``keep`` go along with each event.
     """
     staged = extract_fields(redact_and_parse(entries, "record"))
     staged = staged.withColumn("_ts", parse_rfc3339(F.col("az_time")))
-    keep = None
+    wanted = None
     if since is not None:
-        keep = F.col("_ts").isNull() | (F.col("_ts") >= as_of_col(since))
-    classified = classify(staged, rules(), default_emit(), keep=keep)
+        wanted = F.col("_ts").isNull() | (F.col("_ts") >= as_of_col(since))
+    classified = classify(staged, rules(), default_emit(), keep=wanted)
     ts, reliable = stamp(F.col("_ts"), as_of)
     org = F.col("subscription_id")
     seed = seed_or("azure:", F.col("az_id"), seed_text("azure:", org, ":", F.col("az_op"), ":", F.col("record")))
@@ -249,4 +252,5 @@ def normalize_azure(entries: DataFrame, as_of, since=None) -> DataFrame:
         raw=F.col("_raw"),
         scope=org,
         ingested_at=F.col("landed_at"),
+        extra={name: F.col(name) for name in keep},
     )

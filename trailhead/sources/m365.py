@@ -7,6 +7,8 @@ per-content-type blob mark.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -181,11 +183,12 @@ def default_emit() -> list[Emit]:
     ])]
 
 
-def normalize_m365(records: DataFrame, as_of) -> DataFrame:
+def normalize_m365(records: DataFrame, as_of, keep: Sequence[str] = ()) -> DataFrame:
     """Audit records to events (not yet deduplicated).
 
     ``records`` has ``tenant_id``, ``content_id``, ``pos``, ``record`` and ``ingested_at`` (the blob's listing
-    time). Zone-less ``CreationTime`` is UTC; a missing or bad time falls back to ``as_of``.
+    time). Zone-less ``CreationTime`` is UTC; a missing or bad time falls back to ``as_of``. Columns named in ``keep`` go
+    along with each event.
     """
     staged = extract_fields(redact_and_parse(records, "record"))
     staged = staged.withColumn("_ts", parse_rfc3339_or_zoneless(F.col("m_time")))
@@ -207,5 +210,5 @@ def normalize_m365(records: DataFrame, as_of) -> DataFrame:
         raw=F.col("_raw"),
         scope=org,
         ingested_at=F.col("ingested_at"),
-        extra={n: F.col(n) for n in ("content_id", "seq", "pos") if n in records.columns},
+        extra={n: F.col(n) for n in ("content_id", "seq", "pos", *keep) if n in records.columns},
     )

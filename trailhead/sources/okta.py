@@ -6,12 +6,16 @@ type, even when its display name is empty.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhead.functions import json as J
 from trailhead.functions.text import non_empty, or_empty
 from trailhead.functions.time import as_of_col, parse_rfc3339, stamp
+from trailhead.schema import CANONICAL_TYPES
 from trailhead.session import session_cached
 from trailhead.operators.classify import Emit, Rule, always, classify, fixed, put, put_many
 from trailhead.operators.envelope import finish_events, redact_and_parse, seed_or, seed_text
@@ -21,6 +25,24 @@ TARGET_TYPES = ("AppRole", "Role", "UserGroup", "AppInstance", "Policy", "User",
                 "Token", "PolicyRule")
 
 
+# Events that a caller's rule decided have this rule id, followed by the rule's number.
+OWN_RULE = "own-"
+
+
+@dataclass(frozen=True)
+class OwnRule:
+    """A caller's mapping rule: records of ``event_type`` (exact) with ``outcome`` as their result (in any case; empty for
+    every record) become events of ``type``, which must be a canonical one."""
+
+    event_type: str
+    outcome: str
+    type: str
+
+    def __post_init__(self):
+        if self.type not in CANONICAL_TYPES:
+            raise ValueError(f"{self.type!r} is not a canonical event type")
+
+
 def _first_of_type(targets: Column, typ: str) -> Column:
     hits = F.filter(targets, lambda t: J.jstr(t, "type") == F.lit(typ))
     return F.try_element_at(hits, F.lit(1))
@@ -141,6 +163,19 @@ def rules() -> list[Rule]:
     ]
 
 
+@session_cached
+def rules_with(own_rules: tuple[OwnRule, ...]) -> list[Rule]:
+    """A caller's rules, then the built-in ones."""
+    made = []
+    for number, rule in enumerate(own_rules):
+        when = F.col("o_op") == rule.event_type
+        if rule.outcome:
+            when &= F.upper("o_result") == rule.outcome.upper()
+        fields = [always("action", F.col("o_op")), put("ip", F.col("o_ip")), put("reason", F.col("o_reason"))]
+        made.append(Rule(f"{OWN_RULE}{number}", when, [Emit(rule.type, fields)]))
+    return made + rules()
+
+
 @session_cached
 def default_emit() -> list[Emit]:
     return [Emit("cloud_other", [always("action", F.col("o_op"))])]
@@ -153,17 +188,18 @@ def stage_okta(records: DataFrame) -> DataFrame:
     return staged.withColumn("o_T_first_id", first_id).withColumn("_ts", parse_rfc3339(F.col("o_time")))
 
 
-def normalize_okta(records: DataFrame, as_of, since=None) -> DataFrame:
+def normalize_okta(records: DataFrame, as_of, since=None, keep: Sequence[str] = (), own_rules: tuple[OwnRule, ...] = ()) -> DataFrame:
     """System log records to events (not yet deduplicated).
 
     ``records`` has ``org_domain``, ``landed_at`` and ``record``. Records before ``since`` are dropped; a missing
-    or bad time falls back to ``as_of``, flagged unreliable, and such rows always pass the ``since`` filter.
+    or bad time falls back to ``as_of``, flagged unreliable, and such rows always pass the ``since`` filter. Columns named in
+    ``keep`` go along with each event. ``own_rules`` are tried before the built-in ones, in their order.
     """
     staged = stage_okta(records)
-    keep = None
+    wanted = None
     if since is not None:
-        keep = F.col("_ts").isNull() | (F.col("_ts") >= as_of_col(since))
-    classified = classify(staged, rules(), default_emit(), keep=keep)
+        wanted = F.col("_ts").isNull() | (F.col("_ts") >= as_of_col(since))
+    classified = classify(staged, rules_with(own_rules) if own_rules else rules(), default_emit(), keep=wanted)
     ts, reliable = stamp(F.col("_ts"), as_of)
     org = F.col("org_domain")
     seed = seed_or("okta:uuid:", F.col("o_uuid"), seed_text("okta:", org, ":", F.col("o_op"), ":", F.col("record")))
@@ -178,4 +214,5 @@ def normalize_okta(records: DataFrame, as_of, since=None) -> DataFrame:
         raw=F.col("_raw"),
         scope=org,
         ingested_at=F.col("landed_at"),
+        extra={name: F.col(name) for name in keep},
     )
