@@ -186,6 +186,15 @@ def test_personal_data_places(spark, nothing):
     assert rows[2]["spans"] == rows[3]["spans"] == "" and find_personal_data(nothing).count() == 0
 
 
+def test_a_shared_instruction_is_no_leak(spark):
+    opening = "read the following question with care and then give one short answer to it"
+    body = lambda k, n=5: " ".join(f"{random.Random(k).choice(WORDS)}{k}x{j}" if j % 2 else random.Random(k + j).choice(WORDS) for j in range(12)) + f" {n} times"
+    items = spark.createDataFrame([(k, f"{opening} {body(k)}") for k in range(300)], "item_id long, text string")
+    rows = [(k, f"Please {opening} thanks") for k in range(50)] + [(900, f"Please {opening} {body(7, 9)}")]
+    found = benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert [(r["doc_id"], r["item_id"], r["changed"]) for r in found] == [(900, 7, True)]
+
+
 def test_benchmark_items_are_found_with_other_numbers_only_if_slots_agree(spark, nothing):
     item = "a train leaves the old station with 12 passengers and after 12 minutes it has passed 3 small towns on the way"
     other = item.replace("12", "40").replace(" 3 ", " 7 ")
