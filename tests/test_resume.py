@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from trailhead.plans.reports import archive_gaps
 from trailhead.plans.resume import archive_run, office_audit_backfill, published_marks, run_incremental, stored_events
 from trailhead.session import new_run_dir
@@ -66,7 +68,8 @@ def test_ledger_run_appends_only_new_transactions(spark):
     assert [(m["source"], m["scope"], m["kind"], m["mark_ts"].day) for m in mark] == [("mercury", "", "event_time", 9)]
 
 
-def test_office_audit_backfill_reads_every_blob_once(spark, tmp_path):
+@pytest.mark.parametrize("blobs_per_run", [1, 2, 100])
+def test_office_audit_backfill_reads_every_blob_once(spark, tmp_path, blobs_per_run):
     blobs = [(k, "t", "Audit.General", f"b{k}", MARCH + dt.timedelta(days=d)) for k, d in ((1, 0), (2, 1), (3, 5))]
     spark.createDataFrame(blobs, "seq long, tenant_id string, content_type string, content_id string, created timestamp") \
         .write.parquet(f"{tmp_path}/m365_blobs.parquet")
@@ -76,10 +79,12 @@ def test_office_audit_backfill_reads_every_blob_once(spark, tmp_path):
         .write.parquet(f"{tmp_path}/m365_records.parquet")
     out = new_run_dir(spark, "test_backfill")
     for _ in range(2):
-        events = office_audit_backfill(spark, str(tmp_path), out).collect()
+        events = office_audit_backfill(spark, str(tmp_path), out, blobs_per_run=blobs_per_run).collect()
         assert sorted(e["actor"] for e in events) == ["first", "u"]
         assert stored_events(spark, out).count() == 2
     assert [(m["stream"], m["mark_id"]) for m in published_marks(spark, out).collect()] == [("Audit.General", "b3")]
+    # The second backfill starts from the marks, so it reads no blob again.
+    assert spark.read.parquet(f"{out}/marks").where("kind = 'blob'").count() == {1: 3, 2: 2, 100: 1}[blobs_per_run]
 
 
 def test_archive_gaps_are_polled_events_without_a_log_entry(spark, tmp_path):

@@ -39,6 +39,8 @@ from trailhead.sources.security_log import decision_lines, normalize_security_lo
 
 STORED_COLUMNS = ["id", "source", "type", "actor", "timestamp", "org", "payload", "scope", "ordinal", "ts_reliable",
                   "ingested_at"]
+# How far a run has read the listing of office audit blobs.
+READ_TO = "struct<created: timestamp, seq: bigint>"
 MARK_COLUMNS = ["source", "scope", "kind", "stream", "mark_ts", "mark_id"]
 # Stands in for missing event times in backfills, and dates the quiet-scope report, unless the caller names a time.
 RUN_TIME = "2024-04-01T00:00:00Z"
@@ -88,7 +90,7 @@ def _publish(spark: SparkSession, out: str, run_id: str, source: str, appended:
     appended.write.mode("overwrite").parquet(f"{out}/events/{run}")
     written = spark.read.parquet(f"{out}/events/{run}")
     default = {"stream": F.lit(""), "mark_ts": F.lit(None).cast("timestamp"), "mark_id": F.lit(""),
-               "seq": F.lit(None).cast("long")}
+               "seq": F.lit(None).cast("long"), "read_to": F.lit(None).cast(READ_TO)}
     full = marks.withColumns({n: c for n, c in default.items() if n not in marks.columns}).select(
         F.lit(source).alias("source"), "scope", F.lit(kind).alias("kind"), *default
     )
@@ -228,37 +230,53 @@ def archive_run(spark: SparkSession, trail: DataFrame, out: str, as_of, since=No
     return _publish(spark, out, run_id, "aws", appended, nxt, kind="file_time")
 
 
-def office_audit_run(spark: SparkSession, folder: str, out: str, first: dt.date, end: dt.date, as_of) -> DataFrame:
-    """One run over the office audit blobs listed from day ``first`` up to, not including, day ``end``.
+def office_audit_run(spark: SparkSession, folder: str, out: str, end: dt.date, as_of) -> DataFrame:
+    """One run over the office audit blobs that were listed after those of the last run and before day ``end``.
 
-    Of records that share an id, the one whose blob is listed first stays, also across runs: a run appends a record
-    unless the same or an earlier one is stored. The last blob per tenant and content type is published afterwards.
+    Blobs are read in order of their listing time and position, from where the last run stopped for their tenant and
+    content type. Of records that share an id, the one whose blob is listed first stays, also across runs: a run appends a
+    record unless the same or an earlier one is stored. The last blob read is published afterwards.
     """
-    day = utc_day(F.col("created"))
+    stream = [F.col("tenant_id").alias("scope"), F.col("content_type").alias("stream")]
     listing = table(spark, folder, "m365_blobs").where(F.col("content_type").isin(*AUDIT_CONTENT_TYPES))
-    selected = listing.where((day >= F.lit(first)) & (day < F.lit(end)))
+    selected = listing.where(F.col("created") < F.lit(end).cast("timestamp")).withColumn("_place", F.struct("created", "seq"))
+    marks = read_if_exists(spark, f"{out}/marks")
+    if marks is not None:
+        read = marks.where("source = 'm365' and read_to is not null").groupBy(
+            F.col("scope").alias("tenant_id"), F.col("stream").alias("content_type")
+        ).agg(F.max("read_to").alias("_read"))
+        selected = selected.join(read, ["tenant_id", "content_type"], "left").where("_read is null or _place > _read").drop("_read")
     events = ingest.office_audit_events(spark, folder, selected, as_of)
     stored = stored_events(spark, out)
     if stored is not None:
         known = stored.where("source = 'm365'").groupBy("id").agg(F.min("place").alias("_known"))
         events = events.join(known, "id", "left").where("_known is null or place < _known").drop("_known")
-    marks = selected.groupBy(F.col("tenant_id").alias("scope"), F.col("content_type").alias("stream")).agg(
-        F.max_by("content_id", "seq").alias("mark_id"), F.max("seq").cast("long").alias("seq")
+    marks = selected.groupBy(*stream).agg(
+        F.max_by("content_id", "seq").alias("mark_id"), F.max("seq").cast("long").alias("seq"), F.max("_place").alias("read_to")
     )
     return _publish(spark, out, uuid.uuid4().hex[:12], "m365", events.select(*STORED_COLUMNS, "place"), marks, "blob")
 
 
-def office_audit_backfill(spark: SparkSession, folder: str, out: str | None = None, as_of=RUN_TIME) -> DataFrame:
-    """Office audit events of every listed audit blob, by one run for each day on which blobs were listed.
+def office_audit_backfill(spark: SparkSession, folder: str, out: str | None = None, as_of=RUN_TIME,
+                          blobs_per_run: int = 20_000) -> DataFrame:
+    """Office audit events of every listed audit blob, by runs of whole days that carry their marks on.
 
-    The feed's regular run only reaches back 24 hours. A stopped backfill can be run again into the same ``out``:
-    what is stored is not appended twice. ``as_of`` fills in missing times.
+    The feed's regular run only reaches back 24 hours. Days with few blobs share a run, as each run reads the table of
+    records. A stopped backfill can be run again into the same ``out``: it goes on after the last finished run. ``as_of``
+    fills in missing times.
     """
     out = out or run_folder(spark, "office_audit_backfill")
     listing = table(spark, folder, "m365_blobs").where(F.col("content_type").isin(*AUDIT_CONTENT_TYPES))
-    days = [r["day"] for r in listing.select(utc_day(F.col("created")).alias("day")).distinct().orderBy("day").collect()]
-    for day in days or [dt.date(1970, 1, 1)]:
-        office_audit_run(spark, folder, out, day, day + dt.timedelta(days=1), as_of)
+    held, ends = 0, []
+    for day, blobs in listing.groupBy(utc_day(F.col("created")).alias("day")).count().orderBy("day").collect():
+        if ends and held + blobs <= blobs_per_run:
+            ends.pop()
+        else:
+            held = 0
+        held += blobs
+        ends.append(day + dt.timedelta(days=1))
+    for end in ends or [dt.date(1970, 1, 1)]:
+        office_audit_run(spark, folder, out, end, as_of)
     every = stored_events(spark, out).where("source = 'm365'")
     return keep_one(every, "id", [F.col("place")]).select(*ingest.EVENT_COLUMNS)
 
@@ -280,7 +298,7 @@ def next_starting_points(spark: SparkSession, folder: str) -> DataFrame:
     """The marks of every feed after a complete first run, read back from its output folder."""
     out = first_run(spark, folder, POLLED)
     archive_run(spark, table(spark, folder, "trail_records"), out, as_of="9999-12-31T00:00:00Z")
-    office_audit_run(spark, folder, out, dt.date(1900, 1, 1), dt.date(9999, 12, 31), RUN_TIME)
+    office_audit_run(spark, folder, out, dt.date(9999, 12, 31), RUN_TIME)
     return published_marks(spark, out)
 
 
