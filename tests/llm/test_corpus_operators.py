@@ -274,6 +274,13 @@ def test_languages_by_text_declaration_and_host(spark, nothing):
     assert identify_document_languages(nothing).count() == 0
 
 
+def test_junk_languages_count_as_undeclared(spark):
+    en = "the cat and the dog went to the house"
+    rows = [(i, en, ["en", "en-GB", "EN_us", f"junk{i}", "xx", "e"][i % 6], "h") for i in range(600)]
+    found = identify_document_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {(r["language"], r["declared"]) for r in found.collect()} == {("en", "en"), ("en", None)}
+
+
 def test_rare_and_unknown_languages_are_not_taken_for_random_text(spark):
     en, el = "the cat and the dog went to the house", "η γάτα και ο σκύλος πήγαν στο σπίτι"
     pl, noise = "wszyscy ludzie rodzą się wolni i równi pod względem swej godności", "xq7Zk vJw0q zXkQ9 wvqJx kZ3xq jjQwx 8vKzq " * 3

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.llm.tables import limit_batches, stored
@@ -89,6 +89,13 @@ def fit_text_model(read: DataFrame, fit_rows: int) -> tuple[list[str], np.ndarra
     return languages, np.log(0.9 * share * GRAMS + 0.1).astype(np.float32)
 
 
+def language_code(declared: Column, spark: SparkSession) -> Column:
+    """The two-letter ISO 639 code that a declared language begins with, such as ``en`` of ``en-GB``; null for any other
+    text. There are under 200 codes, which bounds the model, whatever pages declare."""
+    code = F.regexp_extract(F.lower(F.trim(declared.cast("string"))), r"^([a-z]{2})(?:$|[-_])", 1)
+    return F.when(code.isin(*spark._jvm.java.util.Locale.getISOLanguages()), code)
+
+
 def _fold(values: list[Column]) -> Column:
     return F.array(*values) if values else F.array().cast("array<double>")
 
@@ -104,13 +111,14 @@ def identify_languages(
     gives a prior: the languages of its other documents, smoothed by those of its address ``suffix``, and these by
     the whole corpus; the sums are grouped aggregates over all documents. ``language`` is "und", and the document
     fit to be rejected, if it has no letters, or if no declared language explains it and it looks random. It is "mis"
-    if none explains it but it is written in some language. Evidence that is null or empty counts for nothing. Null
+    if none explains it but it is written in some language. Evidence that is null or empty, or
+    declares no ISO 639 code, counts for nothing. Null
     and repeated ids keep their rows; no rows give none.
     """
     limit_batches(docs.sparkSession)
     read = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
-        F.lower(F.nullif(F.trim(declared.cast("string")), F.lit(""))).alias("declared"),
+        language_code(declared, docs.sparkSession).alias("declared"),
         F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(suffix, F.lit("")).alias("suffix"),
     )
     languages, model = fit_text_model(read, fit_rows)
@@ -200,7 +208,7 @@ def identify_page_languages(pages: DataFrame) -> DataFrame:
     """
     hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
-    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]+)""", 1)
+    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z_-]+)""", 1)
     read = pages.select("page_id", F.regexp_replace("html", hidden, " ").alias("text"), declared.alias("lang"), host.alias("host"))
     suffix = F.regexp_extract("host", r"\.([a-z]+)$", 1)
     return identify_languages(read, F.col("lang"), F.col("host"), suffix, id_col="page_id")
