@@ -186,6 +186,18 @@ def test_personal_data_places(spark, nothing):
     assert rows[2]["spans"] == rows[3]["spans"] == "" and find_personal_data(nothing).count() == 0
 
 
+def test_added_personal_data_passes_the_digit_checks(spark):
+    """All numbers are made up. Enough plain spans, right and wrong, let the model learn what right ones look like."""
+    right = ["host 10.1.2.3 up", "card 4111 1111 1111 1111 ok", "call +1 555 010 9999 now", "mail a.b@mail.example.com today"]
+    wrong = ["sum 300.1.2.999 off", "code 4111 1111 1111 1112 no"]
+    rows = [(i, (right * 3 + wrong)[i % 14]) for i in range(700)]
+    rows += [(900, "host 10[.]20[.]30[.]40 up"), (901, "host 999[.]999[.]999[.]999 up"), (902, "card 4111.1111.1111.1112 ok"),
+             (903, "card 4111.1111.1111.1111 ok")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), precision=0.5)
+    spans = {r["doc_id"]: r["spans"] for r in found.where("doc_id >= 900").collect()}
+    assert spans == {900: "ip:5:22", 901: "", 902: "", 903: "card:5:24"}
+
+
 def test_a_shared_instruction_is_no_leak(spark):
     opening = "read the following question with care and then give one short answer to it"
     body = lambda k, n=5: " ".join(f"{random.Random(k).choice(WORDS)}{k}x{j}" if j % 2 else random.Random(k + j).choice(WORDS) for j in range(12)) + f" {n} times"

@@ -71,7 +71,7 @@ def described(spans: DataFrame) -> DataFrame:
     found, digits = F.col("found"), F.regexp_replace("found", "[^0-9]", "")
     loose_kind = F.when(found.rlike("[A-Za-z]"), 0).when(found.contains("["), 1).when(F.length(digits) == 16, 2).otherwise(3)
     kind = F.when(F.col("generator") < len(KINDS), F.col("generator")).otherwise(loose_kind)
-    parts = F.split(found, r"\.")
+    parts = F.split(F.translate(found, "[]", ""), r"\.")
     small = F.forall(parts, lambda p: p.rlike("^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"))
     size = F.length(digits)
     valid = (
@@ -91,7 +91,7 @@ def described(spans: DataFrame) -> DataFrame:
 
 
 def added_spans(spans: DataFrame, precision: float) -> DataFrame:
-    """Spans of the last generator that the model accepts (same columns), learning from those with a check.
+    """Spans of the last generator that pass their kind's check and that the model accepts (same columns).
 
     Spans of the plain generators, grouped by equal features, teach the trees what valid ones look like; a fifth of
     the documents is held out. Each kind's threshold is the lowest score from which held-out spans are valid with the
@@ -117,7 +117,7 @@ def added_spans(spans: DataFrame, precision: float) -> DataFrame:
     upward = Window.partitionBy("kind").orderBy(F.desc("step"))
     exact = steps.withColumn("precision", F.sum("good").over(upward) / F.sum("n").over(upward))
     thresholds = exact.where(F.col("precision") >= precision).groupBy("kind").agg((F.min("step") / 100).alias("least"))
-    other = scored(spans.where(F.col("generator") == len(KINDS)))
+    other = scored(spans.where((F.col("generator") == len(KINDS)) & F.col("valid")))
     return other.join(thresholds, "kind").where("score >= least").select(*spans.columns)
 
 
