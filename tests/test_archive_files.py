@@ -41,7 +41,8 @@ def test_unreadable_log_file_fails(spark, tmp_path):
 
 
 def test_file_stream_takes_late_files_once(spark, tmp_path):
-    from trailhead.streaming.archive import stream_archive_files, streamed_events
+    from trailhead.streaming.archive import stream_archive_files
+    from trailhead.streaming.store import stored_events
 
     land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
 
@@ -57,5 +58,5 @@ def test_file_stream_takes_late_files_once(spark, tmp_path):
     log(5, "late", ["e2", "e4"])
     stream_archive_files(spark, land, out, ck).awaitTermination()
     stream_archive_files(spark, land, out, ck).awaitTermination()
-    ids = [r["id"] for r in streamed_events(spark, out).collect()]
+    ids = [r["id"] for r in stored_events(spark, out).collect()]
     assert len(ids) == len(set(ids)) == 4

@@ -126,13 +126,7 @@ def jarr(v: Column, keys) -> Column:
 def jtext(v: Column, keys=None) -> Column:
     """Compact JSON text of the value at a path; the text ``null`` when absent.
 
-    Matches how a typed nil subtree serializes in the original mappers: an absent subtree still prints
-    as ``null``.
+    Payload fields that hold a whole subtree are always written, so an absent subtree still prints as ``null``.
     """
     x = v if keys is None else node(v, keys)
     return F.coalesce(F.to_json(x), F.lit("null"))
-
-
-def elem_str(x: Column, key: str) -> Column:
-    """Text under ``key`` of an array element held as VARIANT (NULL unless a JSON string)."""
-    return jstr(x, [key])

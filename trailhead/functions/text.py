@@ -34,11 +34,6 @@ def first_bytes(s: Column, n: int) -> Column:
     return F.when(F.octet_length(s) <= n, s).otherwise(F.make_valid_utf8(cut.cast("string")))
 
 
-def sha256_hex(s: Column) -> Column:
-    """Lower-case hex SHA-256 of UTF-8 text."""
-    return F.sha2(s, 256)
-
-
 def event_id(seed: Column, ordinal: Column) -> Column:
     """Replay-stable event id: SHA-256 of the seed for ordinal 0, of ``seed:i`` for ordinal i."""
     return F.when(ordinal == 0, F.sha2(seed, 256)).otherwise(

@@ -77,6 +77,3 @@ def with_rank(events: DataFrame, descending: bool = False) -> DataFrame:
         .withColumn("rank", F.col("_offset") + (F.col("_local") - F.col("_start")) + F.lit(1))
         .drop("_pid", "_local", "_offset", "_start")
     )
-
-
-one_per_key = keep_one
