@@ -47,3 +47,19 @@ def test_equals_a_plain_loop(spark, cuts):
     assert set(map(tuple, silence_alerts(spark, f"{base}/alerts").collect())) == expected(rows, 24 * HOUR)
     raised = spark.read.parquet(f"{base}/alerts").groupBy("scope", "silent_from", "resumed_at").count()
     assert raised.where("count > 1").count() == 0
+
+
+def test_silence_of_exactly_the_gap_is_none_and_equal_times_may_be_cut_apart(spark):
+    base, at = new_run_dir(spark, "test_silence"), MARCH + 30 * HOUR
+    tick = dt.timedelta(milliseconds=1)
+    parts = [[("okta", "a", MARCH), ("okta", "b", at)], [("okta", "a", at), ("okta", "c", at + tick)],
+             [("", "", at + 24 * HOUR)], [("", "", at + 24 * HOUR + tick)]]
+    open_alerts = []
+    for number, part in enumerate(parts):
+        spark.createDataFrame(part, SCHEMA).coalesce(1).write.parquet(f"{base}/landing/{number}")
+        landings = file_stream(spark, None).schema(SCHEMA).parquet(f"{base}/landing/*")
+        watch_silence(landings, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+        alerts = silence_alerts(spark, f"{base}/alerts").collect()
+        open_alerts.append(sorted(r["scope"] for r in alerts if r["resumed_at"] is None))
+    assert ("okta", "a", MARCH, at) in set(map(tuple, alerts))
+    assert open_alerts == [["a"], [], [], ["a", "b"]]

@@ -42,7 +42,8 @@ class SilenceWatch(StatefulProcessor):
             last = time if last is None else max(last, time)
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer if isinstance(timer, int) else timer[0])
-        self.handle.registerTimer((last + self.gap) // 1000 + 1)
+        # The watermark is a millisecond behind the latest landing, so this is when that landing is past the gap.
+        self.handle.registerTimer((last + self.gap) // 1000)
         self.last.update((last,))
         yield self._alerts(ends)
 
@@ -63,12 +64,13 @@ def watch_silence(
 ) -> StreamingQuery:
     """Start to watch a stream of landings (``source, scope, landed_at``) for scopes that land nothing for over ``max_gap``.
 
-    Time passes with the landings of all scopes. A row with an empty source is a tick of the clock, which lets time pass
+    Landings come in the order of their times; those of one time may be cut apart. Time passes with the landings of all
+    scopes. A row with an empty source is a tick of the clock, which lets time pass
     when nothing lands. Alerts are appended to ``out`` while a scope is still silent, and again when it is back
     (``silence_alerts``). The checkpoint makes a restarted stream repeat none.
     """
     spark = landings.sparkSession
-    timed = landings.withColumn("micros", F.unix_micros("landed_at")).withWatermark("landed_at", "0 seconds")
+    timed = landings.withColumn("micros", F.unix_micros("landed_at")).withWatermark("landed_at", "1 millisecond")
     watched = timed.groupBy("source", "scope").transformWithStateInPandas(
         SilenceWatch(max_gap), "source string, scope string, silent_from long, resumed_at long", "Append", "EventTime"
     )
