@@ -199,12 +199,31 @@ def test_added_personal_data_passes_the_digit_checks(spark):
 
 
 def test_a_shared_instruction_is_no_leak(spark):
+    """It is no leak of a whole item, but found for each item that has it, with its small share of the item."""
     opening = "read the following question with care and then give one short answer to it"
     body = lambda k, n=5: " ".join(f"{random.Random(k).choice(WORDS)}{k}x{j}" if j % 2 else random.Random(k + j).choice(WORDS) for j in range(12)) + f" {n} times"
     items = spark.createDataFrame([(k, f"{opening} {body(k)}") for k in range(300)], "item_id long, text string")
     rows = [(k, f"Please {opening} thanks") for k in range(50)] + [(900, f"Please {opening} {body(7, 9)}")]
     found = benchmark_passages(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
-    assert [(r["doc_id"], r["item_id"], r["changed"]) for r in found] == [(900, 7, True)]
+    told = [(r["doc_id"], r["item_id"], r["changed"], r["share"] > 0.5) for r in found]
+    everywhere = [(d, k, False, False) for d in [*range(50), 900] for k in range(300) if (d, k) != (900, 7)]
+    assert sorted(told) == sorted([*everywhere, (900, 7, True, True)])
+
+
+def test_a_question_that_many_items_share_is_found_without_their_answers(spark):
+    question = "which of the rivers that cross the old border valley reaches the northern sea before the others do"
+    answers = lambda k: " ".join(f"{random.Random(k).choice(WORDS)}{k}x{j}" for j in range(12))
+    items = spark.createDataFrame([(k, f"{question} {answers(k)}") for k in range(20)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"They asked {question} today")], "doc_id long, text string")
+    found = benchmark_passages(docs, items).collect()
+    assert sorted((r["item_id"], r["words"], r["changed"]) for r in found) == [(k, 18, False) for k in range(20)]
+
+
+def test_items_are_found_where_only_names_and_numbers_fall_into_a_window(spark):
+    item = "we know that all 1 2 3 4 5 6 7 8 are in the box"
+    docs = spark.createDataFrame([(1, "So " + item.replace("1 2 3 4 5 6 7 8", "11 12 13 14 15 16 17 18"))], "doc_id long, text string")
+    found = benchmark_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r["item_id"], r["changed"]) for r in found] == [(1, True)]
 
 
 def test_benchmark_items_are_found_with_other_numbers_only_if_slots_agree(spark, nothing):
