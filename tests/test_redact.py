@@ -8,7 +8,9 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from trailhead.operators.redact import CREDENTIAL_KEYS, EMBEDDED_KEYS, REDACTED, redact_column, redact_text
+from pyspark.sql import functions as F
+
+from trailhead.operators.redact import CREDENTIAL_KEYS, EMBEDDED_KEYS, REDACTED, redact_column, redact_text, screen
 
 KEYS = frozenset(CREDENTIAL_KEYS)
 EMB = frozenset(k.lower() for k in EMBEDDED_KEYS)
@@ -105,3 +107,11 @@ def test_deep_and_cut_off_records_keep_no_credential_and_numbers_stay():
         assert hits == 1 and "s3cr" not in text
     text, _ = redact_text('{"n":1e400,"m":0.12345678901234567890123,"sessionToken":5}', KEYS, EMB)
     assert text == '{"n":1e400,"m":0.12345678901234567890123,"sessionToken":"[REDACTED]"}'
+
+
+def test_records_without_credentials_are_told_by_plain_searches(spark):
+    """A regular expression that ignores case took a third of the time of every feed. The record is made up."""
+    rows = spark.createDataFrame([('{"a": {"SECRETaccessKEY": "made up"}}',), ('{"a": 1}',), (None,)], "record string")
+    flagged = rows.select("record", screen(F.col("record")).alias("hit"))
+    assert [r["hit"] for r in flagged.collect()] == [True, False, False]
+    assert "rlike" not in flagged._jdf.queryExecution().toString().lower()
