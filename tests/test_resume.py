@@ -5,6 +5,8 @@ import json
 
 import pytest
 
+from trailhead.operators.marks import filter_since
+from trailhead.plans import resume
 from trailhead.plans.reports import archive_gaps
 from trailhead.plans.resume import archive_run, office_audit_backfill, published_marks, run_incremental, stored_events
 from trailhead.session import new_run_dir
@@ -94,3 +96,13 @@ def test_archive_gaps_are_polled_events_without_a_log_entry(spark, tmp_path):
     spark.createDataFrame(polled, "region string, account_id string, landed_at timestamp, event string") \
         .write.parquet(f"{tmp_path}/lookup_events.parquet")
     assert [(r["event_id"], r["event_name"]) for r in archive_gaps(spark, str(tmp_path)).collect()] == [("lost", "n1")]
+
+
+def test_a_first_run_compares_no_record_with_a_floor(spark, monkeypatch):
+    """The records are made up."""
+    record = json.dumps({"uuid": "a", "eventType": "user.session.start", "published": "2024-03-02T00:00:00Z"})
+    landed = spark.createDataFrame([("example.org", MARCH, record)], "org_domain string, landed_at timestamp, record string")
+    out, compared = new_run_dir(spark, "test_first_run"), []
+    monkeypatch.setattr(resume, "filter_since", lambda rows, *a, **k: compared.append(1) or filter_since(rows, *a, **k))
+    assert run_incremental(spark, "okta", landed, out, MARCH).count() == 1 and not compared
+    assert run_incremental(spark, "okta", landed, out, MARCH).count() == 0 and compared
