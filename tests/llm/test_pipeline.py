@@ -40,6 +40,13 @@ def test_benchmark_leaks_go_by_row(spark, tmp_path):
     assert found.columns == SCHEMA.replace(",", "").split()[::2]
 
 
+def test_documents_with_a_question_of_many_items_are_dropped(spark, tmp_path):
+    items = [(f"q{k}", f"{ITEM} {prose(k, 12)}") for k in range(20)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = table(spark, [(1, prose(91)), (2, f"Well, {ITEM}")])
+    assert [r["doc_id"] for r in pipeline.drop_benchmark_leaks(spark, rows, str(tmp_path)).collect()] == [1]
+
+
 def test_languages_go_by_row(spark):
     noise = "12345 !!"
     rows = [(i, prose(i)) for i in range(300)]
