@@ -7,7 +7,6 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
 from trailhead.operators.redact import CREDENTIAL_KEYS, EMBEDDED_KEYS, REDACTED, redact_column, redact_text, screen
