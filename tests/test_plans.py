@@ -7,6 +7,7 @@ import re
 from trailhead.plans.common import table
 from trailhead.plans.reports import account_type_summary
 from trailhead.plans.steps import resolve_actors
+from trailhead.session import prepare
 from trailhead.sources.okta import normalize_okta
 from trailhead.sources.registry import registry_rows
 
@@ -43,3 +44,7 @@ def test_payloads_and_records_are_not_shuffled_where_they_are_not_needed(spark,
         shuffles = shuffled_columns(job(spark, folder))
         assert shuffles
         assert not {"payload", "record"} & {c for columns in shuffles for c in columns}
+
+
+def test_the_jvm_compiles_every_generated_method(spark):
+    assert int(prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
