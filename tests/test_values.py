@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from trailhead.functions import json as J
 from trailhead.operators.filters import filter_scope, split_invalid
 from trailhead.operators.marks import file_high_water
 from trailhead.operators.sets import union_sources
@@ -103,3 +104,16 @@ def test_new_actors_by_the_events(spark, folder):
     since = T(2024, 3, 25)
     want = {(*who, *min(own), len(own)) for who, own in seen.items() if min(own)[0] >= since}
     assert set(map(tuple, reports.new_actors(spark, folder).collect())) == want and want
+
+
+def test_members_of_an_object_are_read_in_one_pass(spark):
+    texts = ['{"a":"x","b":{"c":1,"d":null},"z":0}', '{"a":7,"b":"no object"}', '{"b":{"c":{"e":[1]}}}', "{}", "[1]", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    read = rows.withColumn("o", J.members(F.try_parse_json("text"), "a", ("b", "c", "d")))
+    shown = read.select(
+        F.col("o").isNotNull(), J.as_str(F.col("o.a")), F.to_json("o.a"), F.to_json("o.b.c"), F.to_json("o.b.d")
+    )
+    assert [tuple(r) for r in shown.orderBy("i").collect()] == [
+        (True, "x", '"x"', "1", "null"), (True, None, "7", None, None), (True, None, None, '{"e":[1]}', None),
+        (True, None, None, None, None), (False, None, None, None, None), (False, None, None, None, None),
+    ]
