@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +37,14 @@ def test_rerun_takes_files_of_any_day_and_new_accounts_in_full(spark):
     assert sorted(r["timestamp"].day for r in added) == [2, 5, 27]
 
 
+def test_marks_are_read_while_another_feed_still_writes_its_own(spark):
+    out = new_run_dir(spark, "test_marks")
+    Path(f"{out.removeprefix('file:')}/marks/run=okta-1/_temporary").mkdir(parents=True)
+    assert published_marks(spark, out).count() == 0
+    archive_run(spark, spark.createDataFrame([entry("111111111111", 25, 25, "a")], ARCHIVE_SCHEMA), out, "2024-03-31T00:00:00Z")
+    assert [r["scope"] for r in published_marks(spark, out).collect()] == ["111111111111"]
+
+
 def test_stream_writes_an_id_once_whatever_its_day(spark):
     base = new_run_dir(spark, "test_stream")
     for k, row in enumerate([entry("111111111111", 5, 5, "a"), entry("111111111111", 5, 6, "a", "2024-03-06T00:00:00Z")]):

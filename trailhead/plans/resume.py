@@ -11,8 +11,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ STORED_COLUMNS = ["id", "source", "type", "actor", "timestamp", "org", "payload"
                   "ingested_at"]
 # How far a run has read the listing of office audit blobs.
 READ_TO = "struct<created: timestamp, seq: bigint>"
+MARKS_SCHEMA = ("source string, scope string, kind string, stream string, mark_ts timestamp, mark_id string, seq bigint, "
+                f"read_to {READ_TO}")
 MARK_COLUMNS = ["source", "scope", "kind", "stream", "mark_ts", "mark_id"]
 # Stands in for missing event times in backfills, and dates the quiet-scope report, unless the caller names a time.
 RUN_TIME = "2024-04-01T00:00:00Z"
@@ -64,7 +68,7 @@ def published_marks(spark: SparkSession, out: str) -> DataFrame | None:
     time of an account's archive files, and ``blob`` marks the last blob read of a tenant's content type (``stream``).
     Marks never go back, so the largest is the latest.
     """
-    marks = read_if_exists(spark, f"{out}/marks")
+    marks = read_if_exists(spark, f"{out}/marks", MARKS_SCHEMA)
     if marks is None:
         return None
     latest = marks.where("kind != 'run'").groupBy("source", "scope", "kind", "stream").agg(
@@ -79,7 +83,7 @@ def _marks_of(spark: SparkSession, out: str, source: str, kind: str) -> DataFram
 
 
 def _has_run(spark: SparkSession, out: str, source: str) -> bool:
-    marks = read_if_exists(spark, f"{out}/marks")
+    marks = read_if_exists(spark, f"{out}/marks", MARKS_SCHEMA)
     return marks is not None and not marks.where(F.col("source") == source).isEmpty()
 
 
@@ -243,7 +247,7 @@ def office_audit_run(spark: SparkSession, folder: str, out: str, end: dt.date, a
     stream = [F.col("tenant_id").alias("scope"), F.col("content_type").alias("stream")]
     listing = table(spark, folder, "m365_blobs").where(F.col("content_type").isin(*AUDIT_CONTENT_TYPES))
     selected = listing.where(F.col("created") < F.lit(end).cast("timestamp")).withColumn("_place", F.struct("created", "seq"))
-    marks = read_if_exists(spark, f"{out}/marks")
+    marks = read_if_exists(spark, f"{out}/marks", MARKS_SCHEMA)
     if marks is not None:
         read = marks.where("source = 'm365' and read_to is not null").groupBy(
             F.col("scope").alias("tenant_id"), F.col("stream").alias("content_type")
@@ -284,13 +288,29 @@ def office_audit_backfill(spark: SparkSession, folder: str, out: str | None = No
     return keep_one(every, "id", [F.col("place")]).select(*ingest.EVENT_COLUMNS)
 
 
-def first_run(spark: SparkSession, folder: str, sources: tuple[str, ...], as_of=RUN_TIME) -> str:
-    """A first resumable run of some feeds over everything landed; returns the output folder."""
+# How many feeds run at the same time: enough that one's tasks fill the cores that another leaves idle.
+FEEDS_AT_ONCE = 4
+
+
+def first_run(spark: SparkSession, folder: str, sources: tuple[str, ...], as_of=RUN_TIME,
+              others: tuple[Callable[[str], DataFrame], ...] = ()) -> str:
+    """A first resumable run of some feeds over everything landed; returns the output folder.
+
+    ``others`` are further runs into that folder. Feeds share no events or marks, so several run at the same time. If one
+    fails, so does this, once the rest are done; each publishes its own marks only after its events.
+    """
     out = run_folder(spark, "first_run")
-    for source in sources:
+
+    def run(source: str) -> DataFrame:
         other = FEEDS[source].other
-        run_incremental(spark, source, table(spark, folder, FEEDS[source].table), out, as_of,
-                        other=None if other is None else table(spark, folder, other))
+        return run_incremental(spark, source, table(spark, folder, FEEDS[source].table), out, as_of,
+                               other=None if other is None else table(spark, folder, other))
+
+    with ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), out) for job in others]
+        runs += [pool.submit(inheritable_thread_target(spark)(run), source) for source in sources]
+    for done in runs:
+        done.result()
     return out
 
 
@@ -299,9 +319,10 @@ POLLED = tuple(s for s in FEEDS if s != "aws")
 
 def next_starting_points(spark: SparkSession, folder: str) -> DataFrame:
     """The marks of every feed after a complete first run, read back from its output folder."""
-    out = first_run(spark, folder, POLLED)
-    archive_run(spark, table(spark, folder, "trail_records"), out, as_of="9999-12-31T00:00:00Z")
-    office_audit_run(spark, folder, out, dt.date(9999, 12, 31), RUN_TIME)
+    out = first_run(spark, folder, POLLED, others=(
+        lambda out: archive_run(spark, table(spark, folder, "trail_records"), out, as_of="9999-12-31T00:00:00Z"),
+        lambda out: office_audit_run(spark, folder, out, dt.date(9999, 12, 31), RUN_TIME),
+    ))
     return published_marks(spark, out)
 
 
