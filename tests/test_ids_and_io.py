@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from trailhead.functions.text import event_id
-from trailhead.operators.io import read_events, write_events
+from trailhead.operators.io import event_lines, read_events, write_events
 from trailhead.session import new_run_dir
 
 
@@ -40,3 +40,16 @@ def test_jsonl_round_trip(spark):
     assert back["i1"]["timestamp"] == dt.datetime(2024, 3, 1, 1, 2, 3, 456789)
     assert json.loads(back["i1"]["payload"]) == {"raw": {"k": "<v>&"}, "n": 1}
     assert back["i1"]["actor"] == "" and back["i2"]["actor"] == "bob"
+
+
+def test_event_lines_keep_payloads_as_written_and_stay_one_object_a_line(spark):
+    # Payloads made up for the test: some are no JSON, or more than one value.
+    payloads = {
+        '{"n":1.10,"b":2}': '{"n":1.10,"b":2}', '{"a":\n "it\'s"}': '{"a":"it\'s"}', "{'a':1}": "{}", "": "{}", None: "{}",
+        '{"a":': "{}", "5": "5", '{"a":"x]"}': '{"a":"x]"}', '{"a":1}}': '{"a":1}', '{"a":"\tb"}': "{}",
+    }
+    event = ["'i' AS id", "'s' AS source", "'t' AS type", "'a' AS actor", "TIMESTAMP '2024-03-01' AS timestamp", "'o' AS org"]
+    events = spark.createDataFrame([(p,) for p in payloads], "payload string").selectExpr(*event, "payload")
+    lines = [r["value"] for r in event_lines(events).collect()]
+    assert all(len(json.loads(line)) == 7 and "\n" not in line for line in lines)
+    assert [line.split(',"payload":')[1][:-1] for line in lines] == list(payloads.values())
