@@ -114,3 +114,11 @@ def test_records_without_credentials_are_told_by_plain_searches(spark):
     flagged = rows.select("record", screen(F.col("record")).alias("hit"))
     assert [r["hit"] for r in flagged.collect()] == [True, False, False]
     assert "rlike" not in flagged._jdf.queryExecution().toString().lower()
+
+
+def test_screen_takes_whole_keys_in_any_case_only(spark):
+    # Records made up for the test; their values are no credentials.
+    texts = {'{"SESSIONtoken":1}': True, '{"secretAccessKey":1}': True, '{"cloudTrailEvent":""}': True, '{"accessKeyId":1}': False,
+             '{"token":"key"}': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(screen(F.col("text")).alias("flagged")).collect()
+    assert [r["flagged"] for r in rows] == list(texts.values())
